@@ -8,16 +8,25 @@ fault-tolerant location -- never on a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints, without a trailing slash."""
+    """The shared folder configured for checkpoints, without a trailing slash.
+
+    On a cluster it must be configured.  A single-machine (``local``) session
+    without one gets a fresh folder of its own, which is then registered as
+    the checkpoint folder, since there the local disk is all the storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cumulus-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
