@@ -16,7 +16,7 @@ def ipv4_to_long(ip: Column | str) -> Column:
     """
     c = F.col(ip) if isinstance(ip, str) else ip
     parts = F.split(c, r"\.")
-    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     valid = c.rlike(_LOOSE_IPV4)
     for o in octets:
         valid = valid & (o <= 255)

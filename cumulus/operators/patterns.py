@@ -88,3 +88,54 @@ def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     runs = marked.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"), F.count(F.lit(1)).alias("_rows"))
     return runs.groupBy(*keys).agg(F.coalesce(F.max("_len"), F.lit(0)).cast("int").alias(out_col),
                                    F.sum("_rows").cast("bigint").alias("games"))
+
+
+def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target: str, *,
+                      min_hits: int = 100, day: Column | None = None) -> DataFrame:
+    """Per ``step`` value: how often a hit is followed the same day by the user reaching ``target``.
+
+    Candidates are distinct (user, time, step) hits that have a strictly
+    later hit of the same user on the same day; a candidate converts when one
+    of those later hits is ``target``.  Instead of a quadratic self-join, the
+    last hit and last target hit per (user, day) are aggregated (map-side
+    combined, so a hyperactive user stays cheap) and joined back.  Keeps
+    steps with a positive rate and more than ``min_hits`` candidates.
+    """
+    from cumulus.functions.dates import utc_date
+
+    d = day if day is not None else utc_date(ts)
+    hits = events.filter(F.col(user).isNotNull()).select(user, ts, step, d.alias("_day"))
+    per_day = hits.groupBy(user, "_day").agg(
+        F.max(ts).alias("_last"), F.max(F.when(F.col(step) == F.lit(target), F.col(ts))).alias("_last_target"))
+    cands = hits.select(user, ts, step, "_day").distinct()
+    j = cands.join(per_day, [user, "_day"]).filter(F.col(ts) < F.col("_last"))
+    converted = F.coalesce(F.col(ts) < F.col("_last_target"), F.lit(False))
+    out = (j.groupBy(step)
+           .agg(F.count(F.lit(1)).alias("hits"), F.avg(F.when(converted, 1.0).otherwise(0.0)).alias("conversion_rate")))
+    return out.filter((F.col("conversion_rate") > 0) & (F.col("hits") > min_hits))
+
+
+def rolling_metrics(daily: DataFrame, keys: Sequence[str], day: str, count_col: str = "count", *,
+                    min_total: int = 500, week: int = 7) -> DataFrame:
+    """Month, running and overall totals, trailing-week counts and shares per key series.
+
+    ``daily`` has one row per (key, day).  Weekly frames count rows: this row
+    and up to ``week - 1`` before it, and rows ``2*week - 1`` to ``week - 1``
+    before (NULL when there are none).  Keeps series whose total exceeds
+    ``min_total``.  Windows are partitioned by the series key, so each task
+    holds whole series, bounded by the number of days.
+    """
+    base = Window.partitionBy(*keys)
+    ordered = base.orderBy(day)
+    month = Window.partitionBy(*keys, F.trunc(day, "month"))
+    c = F.col(count_col)
+    out = (daily
+           .withColumn("monthly_cumulative_sum", F.sum(c).over(month))
+           .withColumn("rolling_cumulative_sum", F.sum(c).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("total_cumulative_sum", F.sum(c).over(base))
+           .withColumn("weekly_rolling_count", F.sum(c).over(ordered.rowsBetween(1 - week, 0)))
+           .withColumn("previous_weekly_rolling_count",
+                       F.sum(c).over(ordered.rowsBetween(1 - 2 * week, 1 - week))))
+    out = (out.withColumn("pct_of_month", F.try_divide(c.cast("double"), F.col("monthly_cumulative_sum")))
+           .withColumn("pct_of_total", F.try_divide(c.cast("double"), F.col("total_cumulative_sum"))))
+    return out.filter(F.col("total_cumulative_sum") > min_total)
