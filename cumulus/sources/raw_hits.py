@@ -27,7 +27,7 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def parse_hits(raw: DataFrame) -> DataFrame:
+def parse_hits(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per message with its fields, parsed event time, validity and sorted reasons.
 
     A payload that is not a JSON object gets ``['malformed_json']`` and NULL
@@ -50,7 +50,7 @@ def parse_hits(raw: DataFrame) -> DataFrame:
     )))
     reasons = F.when(F.col("_obj"), reasons).otherwise(F.array(F.lit("malformed_json")))
     return p.select(
-        *[c for c in raw.columns if c != "payload"],
+        *[c for c in raw.columns if keep_payload or c != "payload"],
         parsed.alias("event_time"),
         F.col("_p.url").alias("url"), F.col("_p.host").alias("host"), F.col("_p.ip").alias("ip"),
         F.col("_p.referrer").alias("referrer"),
