@@ -138,7 +138,9 @@ def team_best_90_game_stretch(spark: SparkSession, data_dir: str, n: int = 90) -
 def player_longest_scoring_streak(spark: SparkSession, data_dir: str, min_points: float = 10.0) -> DataFrame:
     """For every player, the longest run of consecutive games with more than ``min_points``."""
     j = _details_with_games(spark, data_dir)
-    return patterns.longest_streak(j, ["player_id"], _game_order(), F.col("pts") > F.lit(min_points))
+    # A player listed for two teams in one game has two rows there; team_id orders them.
+    order = [*_game_order(), F.col("team_id").asc()]
+    return patterns.longest_streak(j, ["player_id"], order, F.col("pts") > F.lit(min_points))
 
 
 def game_details_team_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

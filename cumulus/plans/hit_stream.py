@@ -66,3 +66,22 @@ def processed_hits_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = ingested_pipeline(spark, data_dir, "processed_hits_publish")
     pipe.run_publish()
     return pipe.published().select("topic_partition", "msg_offset", "msg_key", "value")
+
+
+def window_counts_cycle(spark: SparkSession, landing: str, root: str, ip_ranges: DataFrame, *,
+                        name: str = "host_window_counts", keys=tuple(HOST_KEYS),
+                        end_of_input: bool = False) -> DataFrame | None:
+    """One start-process-stop cycle of the windowed host counts over the messages landed so far.
+
+    Checkpoints under ``root`` keep offsets, the carried watermark and the
+    window state between cycles, so a restart resumes after the last
+    committed batch without losing or recounting a message.  With
+    ``end_of_input`` the still-open windows are closed and every window is
+    returned.
+    """
+    pipe = HitStreamPipeline(spark, root, ip_ranges)
+    pipe.run_ingest(read_hits_files(spark, landing))
+    pipe.run_window_counts(name, list(keys))
+    if end_of_input:
+        return pipe.close_windows(name, list(keys)).select("window_start", *keys, "num_hits")
+    return None

@@ -14,13 +14,14 @@ RAW_SCHEMA = StructType([
 
 
 def read_hits_files(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+                    max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                    recursive: bool = True) -> DataFrame:
     """Messages landing as files in ``folder`` (optionally only names matching ``file_glob``).
 
-    Files are taken in arrival (modification) order; ``max_files_per_trigger``
-    bounds each micro-batch.
+    Files are taken in arrival (modification) order, also from sub-folders
+    when ``recursive``; ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
+    reader = spark.readStream.schema(RAW_SCHEMA).format(fmt).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
