@@ -6,6 +6,7 @@ import pytest
 
 from cumulus.plans import (actors, experiments, games, hit_stream, matches, players, raw_hits, reference_sql,
                            web_activity, web_analytics)
+from cumulus.operators.validate import ContractViolation
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -25,4 +26,9 @@ def job(name):
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_reference_sql(spark, name, dataset):
     d = data_dir(dataset)
+    if dataset == "odd" and hasattr(players, name):
+        # The odd tables hold a player season with two differing rows, which must stop player jobs.
+        with pytest.raises(ContractViolation):
+            job(name)(spark, d)
+        return
     assert_same_rows(job(name)(spark, d), d, SQL[name])
