@@ -220,3 +220,23 @@ class HitStreamPipeline:
 
     def published(self, name: str = "published") -> DataFrame:
         return self.spark.read.parquet(self._sink(name))
+
+    # -- database sink -------------------------------------------------------------------------------
+    def run_jdbc_sink(self, url: str, table: str, name: str = "jdbc", **properties: str):
+        """Append processed events to a database table through JDBC.
+
+        At least once: a batch replayed after a failure is appended again, so
+        every row carries its ``batch_id`` and source offsets for removing
+        replays downstream.
+        """
+        def write(batch: DataFrame, batch_id: int) -> None:
+            (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("append").jdbc(url, table, properties=properties))
+
+        rows = self._processed_stream().select(
+            "topic_partition", "msg_offset", "ip", F.col("event_time").alias("event_timestamp"), "referrer", "host",
+            "url", "geodata")
+        q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", self._checkpoint(name))
+             .trigger(availableNow=True).start())
+        self._await(q)
+        return q

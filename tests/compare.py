@@ -35,6 +35,17 @@ def norm(v):
     return v
 
 
+def norm_duck(v, is_map: bool):
+    """Like ``norm`` for DuckDB values, where structs and maps both arrive as dicts."""
+    if isinstance(v, dict):
+        if is_map:
+            return tuple(sorted(((norm(k), norm_duck(x, False)) for k, x in v.items()), key=repr))
+        return tuple(norm_duck(x, False) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm_duck(x, False) for x in v)
+    return norm(v)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -43,7 +54,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    maps = [str(d[1]).upper().startswith("MAP") for d in rel.description]
+    return cols, [tuple(norm_duck(v, m) for v, m in zip(r, maps)) for r in rel.fetchall()]
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
