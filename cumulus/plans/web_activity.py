@@ -251,17 +251,19 @@ def monthly_hits_slot_sums(spark: SparkSession, data_dir: str, ds: dt.date = SLO
 
 # --- growth accounting -------------------------------------------------------------------------
 
-def _growth_backfill(spark: SparkSession, data_dir: str, with_dates: bool = True) -> DataFrame:
+def _active_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date, dt.date]:
     ev = web_events(spark, data_dir)
-    _, last = event_date_bounds(ev)
-    lists = act.datelist_backfill(ev, ["user_id"], utc_date("event_time"))
-    return gr.growth_accounting_backfill(lists, "user_id", last, with_dates=with_dates)
+    first, last = event_date_bounds(ev)
+    active = ev.filter(F.col("user_id").isNotNull()).select("user_id", utc_date("event_time").alias("d"))
+    return active, first, last
 
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily lifecycle table for every user and day, written partitioned by date."""
     work = new_work_dir(spark, "growth_accounting")
-    return table_load(_growth_backfill(spark, data_dir), f"{work}/users_growth_accounting", partition_by=["date"])
+    active, _, last = _active_days(spark, data_dir)
+    table = gr.growth_accounting_backfill(active, "user_id", "d", last)
+    return table_load(table, f"{work}/users_growth_accounting", partition_by=["date"])
 
 
 def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,17 +282,17 @@ def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_state_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per date in each daily and weekly lifecycle state."""
-    return gr.growth_state_counts(_growth_backfill(spark, data_dir, with_dates=False))
+    active, first, last = _active_days(spark, data_dir)
+    return gr.growth_state_counts(active, "user_id", "d", first, last)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of users in an active state by days since first activity."""
-    return gr.retention_curve(_growth_backfill(spark, data_dir, with_dates=False))
+    active, _, last = _active_days(spark, data_dir)
+    return gr.retention_curve(active, "user_id", "d", last)
 
 
 def active_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """DAU, WAU (7 days) and MAU (30 days) for every date of the event span."""
-    ev = web_events(spark, data_dir)
-    _, last = event_date_bounds(ev)
-    lists = act.datelist_backfill(ev, ["user_id"], utc_date("event_time"))
-    return gr.active_user_counts(lists, "user_id", last)
+    active, first, last = _active_days(spark, data_dir)
+    return gr.active_user_counts(active, "user_id", "d", first, last)

@@ -29,9 +29,9 @@ def ts(minutes: float) -> dt.datetime:
 def test_growth_states_for_each_gap(spark):
     # One user active on day 0 and then after gaps of 1, 2, 7, 8 and 9 days.
     active = [0, 1, 3, 10, 18, 27]
-    lists = spark.createDataFrame([(1, [D0 + dt.timedelta(days=d) for d in active])], "user_id int, dates_active array<date>")
+    days = spark.createDataFrame([(1, D0 + dt.timedelta(days=d)) for d in active], "user_id int, d date")
     end = D0 + dt.timedelta(days=40)
-    rows = {r.date: r for r in gr.growth_accounting_backfill(lists, "user_id", end).collect()}
+    rows = {r.date: r for r in gr.growth_accounting_backfill(days, "user_id", "d", end).collect()}
     day = lambda n: rows[D0 + dt.timedelta(days=n)]
     assert (day(0).daily_active_state, day(0).weekly_active_state) == ("New", "New")
     assert (day(1).daily_active_state, day(1).weekly_active_state) == ("Retained", "Retained")
@@ -54,8 +54,7 @@ def test_growth_step_equals_backfill_day_by_day(spark):
         day = D0 + dt.timedelta(days=n)
         prev = gr.growth_accounting_step(prev, events.filter(F.col("d") == day), "user_id", day).checkpoint()
     last = D0 + dt.timedelta(days=19)
-    lists = act.datelist_backfill(events, ["user_id"], "d")
-    back = gr.growth_accounting_backfill(lists, "user_id", last).filter(F.col("date") == last)
+    back = gr.growth_accounting_backfill(events, "user_id", "d", last).filter(F.col("date") == last)
     assert sorted(map(tuple, prev.collect())) == sorted(map(tuple, back.select(prev.columns).collect()))
 
 
