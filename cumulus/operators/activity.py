@@ -59,23 +59,44 @@ def datelist_backfill(events: DataFrame, keys: Sequence[str], date: Column | str
     return pairs.groupBy(*keys).agg(F.array_sort(F.collect_list("_d")).alias(dates_col))
 
 
-def bitmask_activity(df: DataFrame, dates_col: str, as_of: dt.date, width: int = 32) -> DataFrame:
-    """Bit mask of the trailing ``width`` days plus the standard activity flags.
+def bitmask_flags(df: DataFrame, mask_col: str, as_of: dt.date, width: int = 32) -> DataFrame:
+    """Activity flags of a ``width``-day mask whose top bit is ``as_of``.
 
-    Bit ``width - 1`` is ``as_of``.  l32 counts active days in the mask, l7 the
-    top seven bits (the last week); the previous week is the seven bits below.
+    l32 counts active days in the mask, l7 the top seven bits (the last
+    week); the previous week is the seven bits below.
     """
-    mask = datelist_bitmask(dates_col, lit_date(as_of), width)
     hi = width - 1
-    return (df.withColumn("datelist_int", mask)
-            .withColumn("l32", active_days("datelist_int", hi, 0))
-            .withColumn("l7", active_days("datelist_int", hi, hi - 6))
+    return (df.withColumn("l32", active_days(mask_col, hi, 0))
+            .withColumn("l7", active_days(mask_col, hi, hi - 6))
             .withColumn("monthly_active", F.col("l32") > 0)
             .withColumn("weekly_active", F.col("l7") > 0)
-            .withColumn("weekly_active_previous_week", active_days("datelist_int", hi - 7, hi - 13) > 0)
+            .withColumn("weekly_active_previous_week", active_days(mask_col, hi - 7, hi - 13) > 0)
             .withColumn("date", lit_date(as_of)))
 
 
+def bitmask_activity(df: DataFrame, dates_col: str, as_of: dt.date, width: int = 32) -> DataFrame:
+    """Bit mask of a date-list column (bit ``width - 1`` is ``as_of``) and the standard flags."""
+    return bitmask_flags(df.withColumn("datelist_int", datelist_bitmask(dates_col, lit_date(as_of), width)),
+                         "datelist_int", as_of, width)
+
+
+def activity_bitmask(events: DataFrame, keys: Sequence[str], date: Column | str, as_of: dt.date,
+                     width: int = 32, mask_col: str = "datelist_int") -> DataFrame:
+    """The trailing-days mask straight from day-level facts, as one aggregation.
+
+    Every fact on or before ``as_of`` contributes its day's bit (or nothing
+    when older than the window) to a bitwise OR per key.  OR ignores
+    repeats, so no dedupe is needed, and the partial aggregation leaves one
+    value per key and task however many facts a key has.
+    """
+    d = F.col(date) if isinstance(date, str) else date
+    src = events.filter(_not_null(keys)).select(*keys, d.alias("_d")).filter(F.col("_d") <= lit_date(as_of))
+    ago = F.datediff(lit_date(as_of), F.col("_d"))
+    bit = F.when(ago <= width - 1, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(width - 1) - ago)) \
+        .otherwise(F.lit(0).cast("bigint"))
+    return src.select(*keys, bit.alias("_bit")).groupBy(*keys).agg(F.bit_or("_bit").alias(mask_col))
+
+
 def datelist_map(labelled: DataFrame, key: str, category: str, date: str, *,
                  map_col: str = "device_activity_datelist") -> DataFrame:
     """Per key, a map from category to its ascending distinct dates.

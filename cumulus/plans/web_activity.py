@@ -80,10 +80,8 @@ def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_bitmask(spark: SparkSession, data_dir: str, as_of: dt.date = BITMASK_AS_OF) -> DataFrame:
     """Last 32 days of activity as one integer (bit 31 = as_of) and the derived flags."""
     ev = web_events(spark, data_dir)
-    lists = act.datelist_backfill(ev.filter(F.col("event_time") < F.lit(
-        dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc))),
-        ["user_id"], utc_date("event_time"))
-    out = act.bitmask_activity(lists, "dates_active", as_of)
+    masks = act.activity_bitmask(ev, ["user_id"], utc_date("event_time"), as_of)
+    out = act.bitmask_flags(masks, "datelist_int", as_of)
     return out.select("user_id", "datelist_int", "l32", "l7", "monthly_active", "weekly_active",
                       "weekly_active_previous_week", "date")
 

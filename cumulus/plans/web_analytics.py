@@ -88,10 +88,12 @@ def url_funnel_conversion(spark: SparkSession, data_dir: str, target: str = CONV
 def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits by (OS, device, browser) and by each alone, labelled, written as the dashboard table."""
     work = new_work_dir(spark, "device_grouping_sets_dashboard")
-    dev = distinct_devices(spark, data_dir)
-    j = web_events(spark, data_dir).join(dev, "device_id", "inner").select(
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")])
-    out = patterns.grouping_sets(j, DASHBOARD_SETS, [F.count(F.lit(1)).alias("number_of_hits")],
+    # Hits are counted per device first, so the device join sees one row per device, not per hit.
+    per_device = web_events(spark, data_dir).groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
+    dev = distinct_devices(spark, data_dir).select("device_id", "os_type", "device_type", "browser_type")
+    j = per_device.join(dev, "device_id", "inner").select(
+        "hits", *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")])
+    out = patterns.grouping_sets(j, DASHBOARD_SETS, [F.sum("hits").cast("bigint").alias("number_of_hits")],
                                  rolled_up=F.lit("(overall)"))
     out = out.select("aggregation_level", "os_type", "device_type", "browser_type", "number_of_hits")
     return table_load(out, f"{work}/dashboard")
@@ -105,11 +107,16 @@ def referrer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_url_rolling_metrics(spark: SparkSession, data_dir: str, min_total: int = 500) -> DataFrame:
     """Daily hits per (channel, URL) with month, running and overall totals and weekly counts."""
-    dev = distinct_devices(spark, data_dir).select("device_id")
-    j = web_events(spark, data_dir).join(dev, "device_id", "inner")
-    daily = (j.groupBy(classify_by_pattern("referrer").alias("referrer"), "url",
-                       utc_date("event_time").alias("event_date"))
-             .agg(F.count(F.lit(1)).alias("count")))
+    # Each hit counts once per distinct device row of its device; hits are pre-counted per
+    # (channel, url, day, device) so the join sees those groups instead of single hits.
+    dev_rows = distinct_devices(spark, data_dir).groupBy("device_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_device = (web_events(spark, data_dir)
+                  .groupBy(classify_by_pattern("referrer").alias("referrer"), "url",
+                           utc_date("event_time").alias("event_date"), "device_id")
+                  .agg(F.count(F.lit(1)).alias("_hits")))
+    daily = (per_device.join(dev_rows, "device_id", "inner")
+             .groupBy("referrer", "url", "event_date")
+             .agg(F.sum(F.col("_hits") * F.col("_rows")).cast("bigint").alias("count")))
     out = patterns.rolling_metrics(daily.filter(F.col("referrer").isNotNull()), ["referrer", "url"], "event_date",
                                    min_total=min_total)
     return out.select("referrer", "url", "event_date", "count", "monthly_cumulative_sum", "rolling_cumulative_sum",
