@@ -59,9 +59,12 @@ def bucketed_write(df: DataFrame, table: str, path: str, key: str, n: int = 16,
     """Hash-bucket ``df`` on ``key`` into ``n`` sorted buckets as an external table.
 
     Joins between tables bucketed alike on the join key read matching buckets
-    directly, without shuffling either side.
+    directly, without shuffling either side.  Rows are first hash-partitioned
+    on the key into ``n`` tasks -- the same hash the bucketing uses -- so each
+    task writes exactly one bucket (one file per output partition) instead of
+    a file for every bucket it happens to hold.
     """
-    w = df.write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path)
+    w = df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(table)
