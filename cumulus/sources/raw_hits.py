@@ -36,24 +36,29 @@ def parse_hits(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     missing_host / missing_url / missing_ip (absent, NULL or empty).
     Stateless and column-only, so it serves batch and streaming alike.
     """
-    is_object = F.json_object_keys("payload").isNotNull()
-    p = raw.withColumn("_obj", is_object).withColumn(
-        "_p", F.when(F.col("_obj"), F.from_json("payload", PAYLOAD_SCHEMA)))
-    et_text = F.col("_p.event_time")
+    # The payload is parsed once: ``inline`` hands the parsed fields on as columns, which also keeps
+    # later filters from being pushed into (and re-running) the JSON parse.
+    keep = [c for c in raw.columns if keep_payload or c != "payload"]
+    parsed_once = F.struct(F.json_object_keys("payload").isNotNull().alias("_obj"),
+                           F.from_json("payload", PAYLOAD_SCHEMA).alias("_p"))
+    p = raw.select(*raw.columns, F.inline_outer(F.array(parsed_once)))
+    obj = F.col("_obj")
+    field = {n: F.when(obj, F.col("_p")[n]) for n in ("url", "host", "ip", "referrer", "event_time")}
+    et_text = field["event_time"]
     parsed = parse_event_time(et_text)
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(_blank(et_text), F.lit("missing_event_time")),
         F.when(~_blank(et_text) & parsed.isNull(), F.lit("bad_event_time")),
-        F.when(_blank(F.col("_p.host")), F.lit("missing_host")),
-        F.when(_blank(F.col("_p.url")), F.lit("missing_url")),
-        F.when(_blank(F.col("_p.ip")), F.lit("missing_ip")),
+        F.when(_blank(field["host"]), F.lit("missing_host")),
+        F.when(_blank(field["url"]), F.lit("missing_url")),
+        F.when(_blank(field["ip"]), F.lit("missing_ip")),
     )))
-    reasons = F.when(F.col("_obj"), reasons).otherwise(F.array(F.lit("malformed_json")))
+    reasons = F.when(obj, reasons).otherwise(F.array(F.lit("malformed_json")))
     return p.select(
-        *[c for c in raw.columns if keep_payload or c != "payload"],
+        *keep,
         parsed.alias("event_time"),
-        F.col("_p.url").alias("url"), F.col("_p.host").alias("host"), F.col("_p.ip").alias("ip"),
-        F.col("_p.referrer").alias("referrer"),
+        field["url"].alias("url"), field["host"].alias("host"), field["ip"].alias("ip"),
+        field["referrer"].alias("referrer"),
         reasons.alias("reasons"),
     ).withColumn("is_valid", F.size("reasons") == 0)
 
