@@ -34,6 +34,17 @@ def broadcast_star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequenc
     return out
 
 
+def bucket_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Sort-merge join of two tables bucketed alike on ``key``.
+
+    The merge hint keeps the planner from broadcasting a small side, so the
+    bucketed layout is what makes the join shuffle-free: matching buckets
+    are read side by side.  Join on the bucket key alone; extra equality
+    keys would make Spark re-partition both sides.
+    """
+    return left.hint("merge").join(right, key, how)
+
+
 def enrich_left(facts: DataFrame, dim: DataFrame, key: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Left join that keeps unmatched facts (NULL attributes) and renames attributes."""
     out = facts.join(dim, key, "left")

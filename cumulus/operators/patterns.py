@@ -76,18 +76,46 @@ def best_rolling_stretch(df: DataFrame, keys: Sequence[str], order: Sequence[Col
 
 
 def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[Column], predicate: Column,
-                   out_col: str = "longest_streak") -> DataFrame:
+                   out_col: str = "longest_streak", chunk: Column | None = None) -> DataFrame:
     """Longest run of consecutive rows where ``predicate`` holds; NULL breaks a run.
 
-    The running count of failures numbers the runs; one aggregation then
-    measures them.
+    Rows are ordered per key by ``order``.  ``chunk`` (for example the year of
+    a date that leads the order) splits each key's sequence into ordered
+    pieces: runs are measured inside each piece with a window over
+    (key, chunk), each piece is summarised as (rows, leading run, trailing
+    run, best run, all true), and the summaries are folded per key in chunk
+    order.  So a key holding a large share of the rows is spread over many
+    tasks, and only one small summary per chunk meets per key.  ``chunk`` must
+    not decrease along ``order``.
     """
     ok = F.coalesce(predicate, F.lit(False))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = df.withColumn("_ok", ok).withColumn("_run", F.sum(F.when(F.col("_ok"), 0).otherwise(1)).over(w))
-    runs = marked.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"), F.count(F.lit(1)).alias("_rows"))
-    return runs.groupBy(*keys).agg(F.coalesce(F.max("_len"), F.lit(0)).cast("int").alias(out_col),
-                                   F.sum("_rows").cast("bigint").alias("games"))
+    piece = chunk if chunk is not None else F.lit(0)
+    x = df.select("*", ok.alias("_ok"), piece.alias("_chunk"))
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_fails", F.sum(F.when(F.col("_ok"), 0).otherwise(1)).over(w))
+    runs = (x.groupBy(*keys, "_chunk", "_fails")
+            .agg(F.count_if("_ok").alias("_len"), F.count(F.lit(1)).alias("_rows")))
+    last_fail = F.max("_fails").over(Window.partitionBy(*keys, "_chunk"))
+    runs = runs.withColumn("_last_fail", last_fail)
+    pieces = (runs.groupBy(*keys, "_chunk")
+              .agg(F.sum("_rows").alias("n"),
+                   F.max("_len").alias("best"),
+                   F.max(F.when(F.col("_fails") == 0, F.col("_len"))).alias("lead"),
+                   F.max(F.when(F.col("_fails") == F.col("_last_fail"), F.col("_len"))).alias("trail"),
+                   (F.max("_fails") == 0).alias("all_ok")))
+    folded = pieces.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("_chunk", "n", "best", "lead", "trail", "all_ok"))).alias("_p"),
+        F.sum("n").cast("bigint").alias("games"))
+    zero = F.struct(F.lit(0).cast("bigint").alias("best"), F.lit(0).cast("bigint").alias("cur"))
+
+    def step(acc: Column, p: Column) -> Column:
+        best = F.greatest(acc["best"], acc["cur"] + p["lead"], p["best"])
+        return F.when(p["all_ok"], F.struct(F.greatest(acc["best"], acc["cur"] + p["n"]).alias("best"),
+                                            (acc["cur"] + p["n"]).alias("cur"))) \
+            .otherwise(F.struct(best.alias("best"), p["trail"].cast("bigint").alias("cur")))
+
+    longest = F.aggregate("_p", zero, step, lambda acc: F.greatest(acc["best"], acc["cur"]))
+    return folded.select(*keys, longest.cast("int").alias(out_col), "games")
 
 
 def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target: str, *,
@@ -116,16 +144,26 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
 
 
 def rolling_metrics(daily: DataFrame, keys: Sequence[str], day: str, count_col: str = "count", *,
-                    min_total: int = 500, week: int = 7) -> DataFrame:
+                    min_total: int = 500, week: int = 7, frame: str = "rows") -> DataFrame:
     """Month, running and overall totals, trailing-week counts and shares per key series.
 
-    ``daily`` has one row per (key, day).  Weekly frames count rows: this row
-    and up to ``week - 1`` before it, and rows ``2*week - 1`` to ``week - 1``
-    before (NULL when there are none).  Keeps series whose total exceeds
-    ``min_total``.  Windows are partitioned by the series key, so each task
-    holds whole series, bounded by the number of days.
+    ``daily`` has one row per (key, day).  With ``frame="rows"`` weekly
+    frames count rows: this row and up to ``week - 1`` before it, and rows
+    ``2*week - 1`` to ``week - 1`` before (NULL when there are none).  With
+    ``frame="days"`` they cover calendar days ``-(week-1)..0`` and
+    ``-(2*week-1)..-week``, however many days had rows.  Keeps series whose
+    total exceeds ``min_total``.  Windows are partitioned by the series key,
+    so each task holds whole series, bounded by the number of days.
     """
     base = Window.partitionBy(*keys)
+    if frame == "rows":
+        ordered = base.orderBy(day)
+        this_week, last_week = ordered.rowsBetween(1 - week, 0), ordered.rowsBetween(1 - 2 * week, 1 - week)
+    elif frame == "days":
+        ordered = base.orderBy(F.unix_date(F.col(day)))
+        this_week, last_week = ordered.rangeBetween(1 - week, 0), ordered.rangeBetween(1 - 2 * week, -week)
+    else:
+        raise ValueError(f"unknown frame {frame!r}")
     ordered = base.orderBy(day)
     month = Window.partitionBy(*keys, F.trunc(day, "month"))
     c = F.col(count_col)
@@ -133,9 +171,8 @@ def rolling_metrics(daily: DataFrame, keys: Sequence[str], day: str, count_col:
            .withColumn("monthly_cumulative_sum", F.sum(c).over(month))
            .withColumn("rolling_cumulative_sum", F.sum(c).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
            .withColumn("total_cumulative_sum", F.sum(c).over(base))
-           .withColumn("weekly_rolling_count", F.sum(c).over(ordered.rowsBetween(1 - week, 0)))
-           .withColumn("previous_weekly_rolling_count",
-                       F.sum(c).over(ordered.rowsBetween(1 - 2 * week, 1 - week))))
+           .withColumn("weekly_rolling_count", F.sum(c).over(this_week))
+           .withColumn("previous_weekly_rolling_count", F.sum(c).over(last_week)))
     out = (out.withColumn("pct_of_month", F.try_divide(c.cast("double"), F.col("monthly_cumulative_sum")))
            .withColumn("pct_of_total", F.try_divide(c.cast("double"), F.col("total_cumulative_sum"))))
     return out.filter(F.col("total_cumulative_sum") > min_total)

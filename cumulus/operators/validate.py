@@ -57,3 +57,31 @@ def array_length_audit(df: DataFrame, group: Sequence[str], array_col: str) -> D
     """Histogram of array lengths per group; a sound monthly load has one length per month."""
     return (df.groupBy(*group, F.size(array_col).cast("int").alias("array_length"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def schema_contract(df: DataFrame, schema, required: Sequence[str] = ()) -> DataFrame:
+    """Cast ``df`` to a declared schema and flag each row that breaks it.
+
+    Columns are matched by name and converted with ``try_cast``.  A value
+    that is present but does not convert gives ``bad_<column>``; a required
+    column that is NULL (or absent from ``df``) gives ``missing_<column>``.
+    Adds ``reasons`` (sorted) and ``is_valid``; no row is dropped, so callers
+    can route invalid rows to a quarantine.
+    """
+    from pyspark.sql.types import StructType
+
+    assert isinstance(schema, StructType)
+    cols, checks = [], []
+    for f in schema.fields:
+        if f.name in df.columns:
+            src = F.col(f.name)
+            cast = src.try_cast(f.dataType)
+            checks.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f"bad_{f.name}")))
+        else:
+            cast = F.lit(None).cast(f.dataType)
+        if f.name in required:
+            checks.append(F.when(cast.isNull() & (src.isNull() if f.name in df.columns else F.lit(True)),
+                                 F.lit(f"missing_{f.name}")))
+        cols.append(cast.alias(f.name))
+    reasons = F.array_sort(F.array_compact(F.array(*checks))) if checks else F.array().cast("array<string>")
+    return df.select(*cols, reasons.alias("reasons")).withColumn("is_valid", F.size("reasons") == 0)

@@ -8,6 +8,6 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating what each job returns, keyed by job name, for tests against the raw tables."""
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from cumulus.functions.tiers import RATING_TIERS, classify_tiers
+from cumulus.functions.tiers import RATING_TIERS
 from cumulus.operators import dimensions as dim
 from cumulus.sources.sinks import table_load
 from cumulus.sources.snapshots import SnapshotTable

@@ -138,9 +138,11 @@ def team_best_90_game_stretch(spark: SparkSession, data_dir: str, n: int = 90) -
 def player_longest_scoring_streak(spark: SparkSession, data_dir: str, min_points: float = 10.0) -> DataFrame:
     """For every player, the longest run of consecutive games with more than ``min_points``."""
     j = _details_with_games(spark, data_dir)
-    # A player listed for two teams in one game has two rows there; team_id orders them.
+    # A player listed for two teams in one game has two rows there; team_id orders them.  Runs are
+    # measured per calendar year (undated games last) and joined up per player.
     order = [*_game_order(), F.col("team_id").asc()]
-    return patterns.longest_streak(j, ["player_id"], order, F.col("pts") > F.lit(min_points))
+    year = F.coalesce(F.year("game_date_est"), F.lit(9999))
+    return patterns.longest_streak(j, ["player_id"], order, F.col("pts") > F.lit(min_points), chunk=year)
 
 
 def game_details_team_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

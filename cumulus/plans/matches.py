@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import utc_date
-from cumulus.operators import patterns
+from cumulus.operators import joins, patterns
 from cumulus.operators.dedupe import dedupe_match_details
 from cumulus.sources.sinks import bucketed_write
 from cumulus.sources.tables import read_table
@@ -51,11 +51,11 @@ def matches_bucketed_join(spark: SparkSession, data_dir: str, buckets: int = BUC
               .groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct("player_gamertag", "_n")))
                                        .alias("_medals")))
     d = bd.select("match_id", "player_gamertag", "player_total_kills", "player_total_deaths")
-    with_medals = (d.hint("merge").join(medals, "match_id", "left")
+    with_medals = (joins.bucket_join(d, medals, "match_id", "left")
                    .withColumn("medals_earned", F.try_element_at("_medals", F.col("player_gamertag")))
                    .drop("_medals"))
-    joined = with_medals.hint("merge").join(
-        bm.select("match_id", "mapid", "playlist_id", "completion_date"), "match_id", "inner")
+    joined = joins.bucket_join(with_medals, bm.select("match_id", "mapid", "playlist_id", "completion_date"),
+                               "match_id", "inner")
     return joined.select("match_id", "player_gamertag", "mapid", "playlist_id", "completion_date",
                          "player_total_kills", "player_total_deaths",
                          F.coalesce("medals_earned", F.lit(0)).cast("bigint").alias("medals_earned"))

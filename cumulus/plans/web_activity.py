@@ -39,14 +39,31 @@ def event_date_bounds(events: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-class DailyHits:
-    """web_events staged partitioned by UTC event date, read one day at a time."""
+_STAGED_HITS: dict[tuple[str, str], tuple[str, dt.date, dt.date]] = {}
+
 
-    def __init__(self, spark: SparkSession, data_dir: str, work: str):
+def hits_by_date(spark: SparkSession, data_dir: str) -> tuple[str, dt.date, dt.date]:
+    """The hits as a table partitioned by UTC event date, written once per application.
+
+    Every incremental job reads its days from this table, so the fact table
+    is laid out once and shared instead of once per job.  Returns the
+    table's folder and the first and last event dates.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STAGED_HITS:
         events = web_events(spark, data_dir)
-        self.first, self.last = event_date_bounds(events)
-        path = f"{work}/hits_by_date"
+        first, last = event_date_bounds(events)
+        path = f"{new_work_dir(spark, 'hits_by_date')}/events"
         partitioned_write(events.withColumn("event_date", utc_date("event_time")), path, ["event_date"])
+        _STAGED_HITS[key] = (path, first, last)
+    return _STAGED_HITS[key]
+
+
+class DailyHits:
+    """The date-partitioned hits, read one day (one partition) at a time."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        path, self.first, self.last = hits_by_date(spark, data_dir)
         self.table = spark.read.parquet(path)
 
     def day(self, d: dt.date) -> DataFrame:
@@ -66,7 +83,7 @@ def user_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cumulative snapshots of each user's active dates, one partition per day."""
     work = new_work_dir(spark, "user_activity_datelist")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
     table = None
     for d in hits.days():
         prev = table.read(d - dt.timedelta(days=1)) if table is not None else None
@@ -117,7 +134,7 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the host date lists one day at a time from the latest stored snapshot."""
     work = new_work_dir(spark, "host_activity_datelist_incremental")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
     table = None
     for d in hits.days():
         latest = table.read(table.latest()) if table is not None else None
@@ -150,7 +167,7 @@ def _monthly_loads(hits: DailyHits, table: SnapshotTable | None, build, *, same_
 def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly per-user daily hit counts, upserted day by day (0 for idle days)."""
     work = new_work_dir(spark, "user_monthly_metric_arrays")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
 
     def build(prev, d):
         today = (hits.day(d).filter(F.col("user_id").isNotNull()).groupBy("user_id")
@@ -177,7 +194,7 @@ def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFr
 def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly per-user hit arrays with NULL for idle days, snapshotted daily."""
     work = new_work_dir(spark, "user_monthly_hit_arrays")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
 
     def build(prev, d):
         today = (hits.day(d).filter(F.col("user_id").isNotNull()).groupBy("user_id")
@@ -198,7 +215,7 @@ def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (month, host) daily hit and exact distinct-visitor arrays, upserted day by day."""
     work = new_work_dir(spark, "host_activity_reduced")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
 
     def build(prev, d):
         today = hits.day(d).groupBy("host").agg(F.count(F.lit(1)).alias("_hits"),
@@ -267,7 +284,7 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle table loaded day by day; returns the last day's rows."""
     work = new_work_dir(spark, "growth_accounting_step")
-    hits = DailyHits(spark, data_dir, work)
+    hits = DailyHits(spark, data_dir)
     table = None
     for d in hits.days():
         prev = table.read(d - dt.timedelta(days=1)) if table is not None else None

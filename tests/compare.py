@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparing Spark results with DuckDB expected SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -71,5 +71,5 @@ def assert_same_rows(df: DataFrame, data_dir: str, sql: str) -> None:
     if a != b:
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
-        raise AssertionError(f"{len(a)} spark rows vs {len(b)} reference rows;\n"
-                             f"only in spark: {only_a}\nonly in reference: {only_b}")
+        raise AssertionError(f"{len(a)} spark rows vs {len(b)} expected rows;\n"
+                             f"only in spark: {only_a}\nonly in expected: {only_b}")

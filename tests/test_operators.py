@@ -196,3 +196,44 @@ def test_lookup_enrich_falls_back_when_resolver_fails(spark):
     assert got == {"a": ("A", True), "missing": ("?", False), None: (None, None)}
     bad = spark.createDataFrame([("boom",)], "k string")
     assert lookup_enrich(bad, "k", resolver, schema, {"kind": "?"}).first().lookup_ok is False
+
+
+def test_schema_contract_flags_bad_casts_and_missing_fields(spark):
+    from pyspark.sql.types import LongType, StructType, TimestampType
+    from cumulus.operators.validate import schema_contract
+
+    df = spark.createDataFrame([("1", "2023-01-01 00:00:00"), ("x", None), (None, "not a time")], "uid string, t string")
+    schema = StructType([StructField("uid", LongType()), StructField("t", TimestampType()),
+                         StructField("host", StringType())])
+    got = [(r.uid, r.is_valid, r.reasons) for r in schema_contract(df, schema, required=["uid", "host"]).collect()]
+    assert got == [(1, False, ["missing_host"]), (None, False, ["bad_uid", "missing_host"]),
+                   (None, False, ["bad_t", "missing_host", "missing_uid"])]
+
+
+def test_rolling_metrics_row_and_day_frames(spark):
+    days = [D0 + dt.timedelta(days=d) for d in (0, 1, 5, 8, 9, 20)]
+    df = spark.createDataFrame([("r", "/", d, 1) for d in days], "referrer string, url string, event_date date, count bigint")
+    rows = {r.event_date: r for r in patterns.rolling_metrics(df, ["referrer", "url"], "event_date", min_total=0).collect()}
+    assert rows[days[-1]].weekly_rolling_count == 6 and rows[days[-1]].rolling_cumulative_sum == 6
+    assert rows[days[0]].previous_weekly_rolling_count is None
+    cal = {r.event_date: r for r in
+           patterns.rolling_metrics(df, ["referrer", "url"], "event_date", min_total=0, frame="days").collect()}
+    assert cal[days[3]].weekly_rolling_count == 2          # day 8 looks at days 2..8: days 5 and 8
+    assert cal[days[-1]].weekly_rolling_count == 1
+    assert cal[days[3]].previous_weekly_rolling_count == 2  # days -5..1 -> days 0 and 1
+
+
+def test_longest_streak_chunked_equals_single_pass(spark):
+    rng = random.Random(9)
+    rows = [(k, i, rng.choice([3, 11, 12, None, 15])) for k in range(4) for i in range(rng.randint(0, 60))]
+    df = spark.createDataFrame(rows, "k int, o int, pts int")
+    plain = patterns.longest_streak(df, ["k"], [F.col("o")], F.col("pts") > 10)
+    chunked = patterns.longest_streak(df, ["k"], [F.col("o")], F.col("pts") > 10, chunk=F.floor(F.col("o") / 7))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, chunked.collect()))
+    for k in range(4):
+        best = cur = 0
+        for _, _, p in sorted(r for r in rows if r[0] == k):
+            cur = cur + 1 if p is not None and p > 10 else 0
+            best = max(best, cur)
+        got = [r for r in chunked.collect() if r.k == k]
+        assert (got[0].longest_streak if got else 0) == best

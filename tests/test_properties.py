@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cumulus.plans import actors, players, raw_hits, reference_sql, web_analytics
+from cumulus.plans import actors, players, raw_hits, expected_sql, web_analytics
 from tests.compare import duckdb_rows, norm
 from tests.conftest import data_dir
 
@@ -38,7 +38,7 @@ def test_approximate_visitors_within_tolerance(spark):
     d = data_dir("sf0.01")
     approx = {(r.host, r.event_date): r.approx_visitors for r in
               web_analytics.host_daily_visitors_approx(spark, d).collect()}
-    _, exact = duckdb_rows(d, reference_sql()["host_daily_visitors_exact"])
+    _, exact = duckdb_rows(d, expected_sql()["host_daily_visitors_exact"])
     assert len(approx) == len(exact)
     for host, day, _, n in exact:
         est = approx[(host, day)]
