@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class ContractViolation(ValueError):
@@ -59,7 +60,7 @@ def array_length_audit(df: DataFrame, group: Sequence[str], array_col: str) -> D
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def schema_contract(df: DataFrame, schema, required: Sequence[str] = ()) -> DataFrame:
+def schema_contract(df: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
     """Cast ``df`` to a declared schema and flag each row that breaks it.
 
     Columns are matched by name and converted with ``try_cast``.  A value
@@ -68,9 +69,6 @@ def schema_contract(df: DataFrame, schema, required: Sequence[str] = ()) -> Data
     Adds ``reasons`` (sorted) and ``is_valid``; no row is dropped, so callers
     can route invalid rows to a quarantine.
     """
-    from pyspark.sql.types import StructType
-
-    assert isinstance(schema, StructType)
     cols, checks = [], []
     for f in schema.fields:
         if f.name in df.columns:

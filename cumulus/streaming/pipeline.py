@@ -185,6 +185,11 @@ class HitStreamPipeline:
         q = (agg.writeStream.outputMode("append").format("parquet").option("path", self._sink(name))
              .option("checkpointLocation", self._checkpoint(name)).trigger(availableNow=True).start())
         self._await(q)
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                      for p in q.recentProgress for op in p.get("stateOperators", []))
+        if dropped:
+            raise RuntimeError(f"{dropped} messages arrived more than {self.session_delay_seconds} s late and were "
+                               "left out of their sessions; raise session_delay_seconds")
         return q
 
     def close_sessions(self, name: str = "sessions") -> DataFrame:
