@@ -105,8 +105,13 @@ def referrer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("referrer", classify_by_pattern("referrer").alias("channel"), "hits")
 
 
-def referrer_url_rolling_metrics(spark: SparkSession, data_dir: str, min_total: int = 500) -> DataFrame:
-    """Daily hits per (channel, URL) with month, running and overall totals and weekly counts."""
+def referrer_url_rolling_metrics(spark: SparkSession, data_dir: str, min_total: int = 500,
+                                 frame: str = "rows") -> DataFrame:
+    """Daily hits per (channel, URL) with month, running and overall totals and weekly counts.
+
+    ``frame="rows"`` counts the weeks as the last 7 and the 8 rows before;
+    ``frame="days"`` as calendar days -6..0 and -13..-7.
+    """
     # Each hit counts once per distinct device row of its device; hits are pre-counted per
     # (channel, url, day, device) so the join sees those groups instead of single hits.
     dev_rows = distinct_devices(spark, data_dir).groupBy("device_id").agg(F.count(F.lit(1)).alias("_rows"))
@@ -118,12 +123,17 @@ def referrer_url_rolling_metrics(spark: SparkSession, data_dir: str, min_total:
              .groupBy("referrer", "url", "event_date")
              .agg(F.sum(F.col("_hits") * F.col("_rows")).cast("bigint").alias("count")))
     out = patterns.rolling_metrics(daily.filter(F.col("referrer").isNotNull()), ["referrer", "url"], "event_date",
-                                   min_total=min_total)
+                                   min_total=min_total, frame=frame)
     return out.select("referrer", "url", "event_date", "count", "monthly_cumulative_sum", "rolling_cumulative_sum",
                       "total_cumulative_sum", "weekly_rolling_count", "previous_weekly_rolling_count",
                       "pct_of_month", "pct_of_total")
 
 
+def referrer_url_rolling_metrics_days(spark: SparkSession, data_dir: str, min_total: int = 500) -> DataFrame:
+    """The rolling metrics with calendar-week frames: days -6..0 and -13..-7, however many days had hits."""
+    return referrer_url_rolling_metrics(spark, data_dir, min_total, frame="days")
+
+
 def host_daily_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Hits and HyperLogLog++ distinct visitors per host and day."""
     return (web_events(spark, data_dir)
