@@ -40,7 +40,8 @@ def _year_bounds(films: DataFrame) -> tuple[int, int]:
 def actors_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly cumulative actor table, one partition per year built from the previous one."""
     work = new_work_dir(spark, "actors_cumulative")
-    films = table_load(actor_films(spark, data_dir), f"{work}/input")
+    # The input is laid out by year, so each yearly run reads only its own year.
+    films = table_load(actor_films(spark, data_dir), f"{work}/input", partition_by=["year"])
     first, last = _year_bounds(films)
     names = table_load(actor_names(films), f"{work}/names")
     table = None

@@ -58,7 +58,8 @@ def players_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     season's partition and that season's rows; every snapshot is returned.
     """
     work = new_work_dir(spark, "players_cumulative")
-    ps = table_load(validated_seasons(spark, data_dir), f"{work}/input")
+    # The input is laid out by season, so each yearly run reads only its own season.
+    ps = table_load(validated_seasons(spark, data_dir), f"{work}/input", partition_by=["season"])
     first, last = _season_bounds(ps)
     table = None
     for season in range(first, last + 1):

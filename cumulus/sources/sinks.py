@@ -18,8 +18,7 @@ def table_load(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def partitioned_write(df: DataFrame, path: str, by: Sequence[str]) -> None:
