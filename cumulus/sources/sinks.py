@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_load(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:
+def table_load(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and scan it back.
 
-    ``mode`` is ``overwrite`` or ``append``.  Reading back gives a short lineage
-    for whatever consumes the table next.
+    ``mode`` is a Spark save mode: by default an existing table is an error;
+    ``append`` adds rows and ``overwrite`` replaces the table.  Reading back
+    gives a short lineage for whatever consumes the table next.
     """
     w = df.write.mode(mode)
     if partition_by:
@@ -22,13 +23,16 @@ def table_load(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def partitioned_write(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write partitioned by ``by``; a rerun replaces only the partitions it holds."""
+    """Write partitioned by ``by``; a rerun replaces only the partitions present in ``df``.
+
+    Partitions of ``path`` that ``df`` does not touch are left as they are.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def sorted_write(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str],
-                 n: int | None = None, scope: str = "local") -> None:
+                 n: int | None = None, scope: str = "local", mode: str = "errorifexists") -> None:
     """Cluster rows so each file holds sorted runs of ``sort_by``, for better compression.
 
     ``scope="local"`` range-partitions on the sort key (plus the remaining
@@ -47,14 +51,14 @@ def sorted_write(df: DataFrame, path: str, partition_by: Sequence[str], sort_by:
         out = df
     else:
         raise ValueError(f"unknown scope {scope!r}")
-    w = out.write.mode("overwrite")
+    w = out.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def bucketed_write(df: DataFrame, table: str, path: str, key: str, n: int = 16,
-                   partition_by: Sequence[str] = ()) -> DataFrame:
+                   partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
     """Hash-bucket ``df`` on ``key`` into ``n`` sorted buckets as an external table.
 
     Joins between tables bucketed alike on the join key read matching buckets
@@ -63,7 +67,7 @@ def bucketed_write(df: DataFrame, table: str, path: str, key: str, n: int = 16,
     task writes exactly one bucket (one file per output partition) instead of
     a file for every bucket it happens to hold.
     """
-    w = df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path)
+    w = df.repartition(n, key).write.mode(mode).bucketBy(n, key).sortBy(key).option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(table)
