@@ -20,19 +20,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_range(ts: Column | str, day: dt.date) -> Column:
-    """``ts`` falls on UTC ``day``; a range predicate that Parquet can push down."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return (ts >= F.lit(start)) & (ts < F.lit(end))
-
-
-def month_start(d: Column | str) -> Column:
-    d = F.col(d) if isinstance(d, str) else d
-    return F.trunc(d, "month")
-
-
 def lit_date(d: dt.date) -> Column:
     return F.lit(d).cast("date")
 

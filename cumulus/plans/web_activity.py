@@ -74,11 +74,6 @@ class DailyHits:
         return date_range(self.first, self.last)
 
 
-def user_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = web_events(spark, data_dir)
-    return act.datelist_backfill(ev, ["user_id"], utc_date("event_time"))
-
-
 # --- date lists ---------------------------------------------------------------------------
 
 def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
