@@ -61,3 +61,20 @@ def test_ingest_rerun_replaces_only_loaded_dates(spark):
     out = web_analytics.web_events_ingest(spark, data_dir("sf0.01"))
     assert out.count() == out.select("event_date").count()
     assert "event_date" in out.columns
+
+
+def test_daily_runs_read_only_their_partition(spark, capsys):
+    import datetime as dt
+
+    from cumulus.plans.web_activity import DailyHits
+
+    hits = DailyHits(spark, data_dir("sf0.01"))
+    text = plan_text(hits.day(dt.date(2023, 2, 1)), capsys)
+    assert "PartitionFilters: [isnotnull(event_date" in text and "2023-02-01" in text
+
+
+def test_no_cartesian_products_in_pair_edges(spark, capsys):
+    from cumulus.plans import games
+
+    text = plan_text(games.player_player_edges(spark, data_dir("sf0.01")), capsys)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

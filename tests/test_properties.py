@@ -61,3 +61,30 @@ def test_session_quantiles_within_rank_tolerance(spark):
             tol = max(1, int(0.01 * n))
             lo, hi = max(1, rank - tol), min(n, rank + tol)
             assert values[lo - 1] <= got <= values[hi - 1], (host, p)
+
+
+def test_scd_versions_do_not_overlap_and_cover_every_season(spark):
+    hist = players.players_scd_backfill(spark, data_dir("sf0.01")).collect()
+    by_player: dict = {}
+    for r in hist:
+        by_player.setdefault(r.player_name, []).append((r.start_season, r.end_season))
+    for versions in by_player.values():
+        versions.sort()
+        for (s1, e1), (s2, _) in zip(versions, versions[1:]):
+            assert e1 + 1 == s2
+        assert all(s <= e for s, e in versions)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    from cumulus.operators import patterns
+    from cumulus.operators.sessions import sessionize
+    from cumulus.sources.raw_hits import valid_hits
+
+    raw = spark.read.parquet(data_dir("sf0.01") + "/raw_hits.parquet")
+    a = sessionize(valid_hits(raw), ["ip", "host"], "event_time")
+    b = sessionize(valid_hits(raw.repartition(7, "payload")), ["ip", "host"], "event_time")
+    assert rows(a) == rows(b)
+    ev = spark.read.parquet(data_dir("sf0.01") + "/web_events.parquet")
+    f1 = patterns.funnel_conversion(ev, "user_id", "event_time", "url", "/api/v1/user", min_hits=0)
+    f2 = patterns.funnel_conversion(ev.repartition(5, "url"), "user_id", "event_time", "url", "/api/v1/user", min_hits=0)
+    assert rows(f1) == rows(f2)
