@@ -37,6 +37,19 @@ def _year_bounds(films: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+def load_actors_year(spark: SparkSession, films: DataFrame, names: DataFrame, table_path: str, year: int) -> None:
+    """One yearly run: the snapshot of ``year`` from the stored snapshot of the year before and that
+    year's films; rerunning a year replaces its partition."""
+    table = SnapshotTable(spark, table_path, "current_year", IntegerType())
+    prev = table.read(year - 1)
+    if prev is not None:
+        prev = prev.drop("actor")
+    snap = dim.cumulate_grouped_step(prev, films.filter(F.col("year") == year), ["actorid"], year, FILM_FIELDS,
+                                     "rating", RATING_TIERS, history_col="films", tier_col="quality_class",
+                                     period_col="current_year")
+    table.write(snap.join(names, "actorid", "left").select(*SNAPSHOT_COLUMNS), year)
+
+
 def actors_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly cumulative actor table, one partition per year built from the previous one."""
     work = new_work_dir(spark, "actors_cumulative")
@@ -44,20 +57,10 @@ def actors_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     films = table_load(actor_films(spark, data_dir), f"{work}/input", partition_by=["year"])
     first, last = _year_bounds(films)
     names = table_load(actor_names(films), f"{work}/names")
-    table = None
     for year in range(first, last + 1):
-        prev = table.read(year - 1) if table is not None else None
-        if prev is not None:
-            prev = prev.drop("actor")
-        facts = films.filter(F.col("year") == year)
-        snap = dim.cumulate_grouped_step(prev, facts, ["actorid"], year, FILM_FIELDS, "rating", RATING_TIERS,
-                                         history_col="films", tier_col="quality_class", period_col="current_year")
-        snap = snap.join(names, "actorid", "left").select(*SNAPSHOT_COLUMNS)
-        if table is None:
-            table = SnapshotTable(spark, f"{work}/actors", "current_year", IntegerType(),
-                                  snap.drop("current_year").schema)
-        table.write(snap, year)
-    return table.read_all().select(*SNAPSHOT_COLUMNS)
+        load_actors_year(spark, films, names, f"{work}/actors", year)
+    return SnapshotTable(spark, f"{work}/actors", "current_year", IntegerType()).read_all().select(
+        *SNAPSHOT_COLUMNS)
 
 
 def yearly_activity(films: DataFrame, end: int) -> DataFrame:

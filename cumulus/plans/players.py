@@ -51,6 +51,17 @@ def player_scoring_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.select("player_name", "season", "pts", classify_tiers("pts", POINTS_TIERS).alias("scoring_class"))
 
 
+def load_players_season(spark: SparkSession, seasons: DataFrame, table_path: str, season: int) -> None:
+    """One yearly run: the snapshot of ``season`` from the stored snapshot of the season before and
+    that season's rows of the validated ``seasons``; rerunning a season replaces its partition."""
+    table = SnapshotTable(spark, table_path, "current_season", IntegerType())
+    prev = table.read(season - 1)
+    cur = seasons.filter(F.col("season") == season)
+    snap = dim.cumulate_step(prev, cur, KEYS, season, STATIC, SEASON_FIELDS, classify_tiers("pts", POINTS_TIERS),
+                             history_col="seasons", tier_col="scoring_class", period_col="current_season")
+    table.write(snap.select(*SNAPSHOT_COLUMNS), season)
+
+
 def players_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly cumulative player table, built one season at a time.
 
@@ -61,19 +72,10 @@ def players_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     # The input is laid out by season, so each yearly run reads only its own season.
     ps = table_load(validated_seasons(spark, data_dir), f"{work}/input", partition_by=["season"])
     first, last = _season_bounds(ps)
-    table = None
     for season in range(first, last + 1):
-        prev = table.read(season - 1) if table is not None else None
-        cur = ps.filter(F.col("season") == season)
-        snap = dim.cumulate_step(prev, cur, KEYS, season, STATIC, SEASON_FIELDS,
-                                 classify_tiers("pts", POINTS_TIERS), history_col="seasons",
-                                 tier_col="scoring_class", period_col="current_season")
-        snap = snap.select(*SNAPSHOT_COLUMNS)
-        if table is None:
-            data_schema = snap.drop("current_season").schema
-            table = SnapshotTable(spark, f"{work}/players", "current_season", IntegerType(), data_schema)
-        table.write(snap, season)
-    return table.read_all().select(*SNAPSHOT_COLUMNS)
+        load_players_season(spark, ps, f"{work}/players", season)
+    return SnapshotTable(spark, f"{work}/players", "current_season", IntegerType()).read_all().select(
+        *SNAPSHOT_COLUMNS)
 
 
 def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,27 @@ def event_date_bounds(events: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-_STAGED_HITS: dict[tuple[str, str], tuple[str, dt.date, dt.date]] = {}
+_STAGED_HITS: dict[tuple[str, str], "DailyHits"] = {}
 
 
-def hits_by_date(spark: SparkSession, data_dir: str) -> tuple[str, dt.date, dt.date]:
-    """The hits as a table partitioned by UTC event date, written once per application.
+class DailyHits:
+    """The hits as a table partitioned by UTC event date, read one day (one partition) at a time."""
+
+    def __init__(self, table: DataFrame, first: dt.date, last: dt.date):
+        self.table, self.first, self.last = table, first, last
+
+    def day(self, d: dt.date) -> DataFrame:
+        return self.table.filter(F.col("event_date") == lit_date(d))
+
+    def days(self) -> list[dt.date]:
+        return date_range(self.first, self.last)
+
+
+def daily_hits(spark: SparkSession, data_dir: str) -> DailyHits:
+    """The date-partitioned hits, written once per application and shared by every incremental job.
 
-    Every incremental job reads its days from this table, so the fact table
-    is laid out once and shared instead of once per job.  Returns the
-    table's folder and the first and last event dates.
+    Laying the fact table out by date once -- instead of once per job -- is
+    what lets each daily run read only its own partition.
     """
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _STAGED_HITS:
@@ -56,38 +68,29 @@ def hits_by_date(spark: SparkSession, data_dir: str) -> tuple[str, dt.date, dt.d
         first, last = event_date_bounds(events)
         path = f"{new_work_dir(spark, 'hits_by_date')}/events"
         partitioned_write(events.withColumn("event_date", utc_date("event_time")), path, ["event_date"])
-        _STAGED_HITS[key] = (path, first, last)
+        _STAGED_HITS[key] = DailyHits(spark.read.parquet(path), first, last)
     return _STAGED_HITS[key]
 
 
-class DailyHits:
-    """The date-partitioned hits, read one day (one partition) at a time."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        path, self.first, self.last = hits_by_date(spark, data_dir)
-        self.table = spark.read.parquet(path)
-
-    def day(self, d: dt.date) -> DataFrame:
-        return self.table.filter(F.col("event_date") == lit_date(d))
+# --- date lists ---------------------------------------------------------------------------
 
-    def days(self) -> list[dt.date]:
-        return date_range(self.first, self.last)
+def load_user_activity_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily run of the user date-list table.
 
+    The snapshot of ``day`` comes from the stored snapshot of the day before
+    and the day's hits; rerunning a day replaces its partition.
+    """
+    table = SnapshotTable(spark, table_path, "date", DateType())
+    prev = table.read(day - dt.timedelta(days=1))
+    table.write(act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["user_id"], day), day)
 
-# --- date lists ---------------------------------------------------------------------------
 
 def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cumulative snapshots of each user's active dates, one partition per day."""
-    work = new_work_dir(spark, "user_activity_datelist")
-    hits = DailyHits(spark, data_dir)
-    table = None
-    for d in hits.days():
-        prev = table.read(d - dt.timedelta(days=1)) if table is not None else None
-        snap = act.datelist_step(prev, hits.day(d), ["user_id"], d)
-        if table is None:
-            table = SnapshotTable(spark, f"{work}/users_cumulated", "date", DateType(), snap.schema)
-        table.write(snap, d)
-    return table.read_all()
+    path = f"{new_work_dir(spark, 'user_activity_datelist')}/users_cumulated"
+    for d in daily_hits(spark, data_dir).days():
+        load_user_activity_day(spark, data_dir, path, d)
+    return SnapshotTable(spark, path, "date", DateType()).read_all()
 
 
 def user_activity_bitmask(spark: SparkSession, data_dir: str, as_of: dt.date = BITMASK_AS_OF) -> DataFrame:
@@ -127,54 +130,63 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("n_days", F.size("host_activity_datelist").cast("int"))
 
 
+def load_host_activity_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily run of the host date lists: from the latest stored snapshot, add ``day`` for hosts
+    with hits and add new hosts; the snapshot is stored under ``day``.  A rerun adds nothing twice."""
+    table = SnapshotTable(spark, table_path, "current_date", DateType())
+    latest = table.latest()
+    prev = table.read(latest) if latest is not None else None
+    snap = act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["host"], day,
+                             dates_col="host_activity_datelist")
+    table.write(snap, day)
+
+
 def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advance the host date lists one day at a time from the latest stored snapshot."""
-    work = new_work_dir(spark, "host_activity_datelist_incremental")
-    hits = DailyHits(spark, data_dir)
-    table = None
+    """Advance the host date lists one day at a time; returns the last day's snapshot."""
+    path = f"{new_work_dir(spark, 'host_activity_datelist_incremental')}/hosts_cumulated"
+    hits = daily_hits(spark, data_dir)
     for d in hits.days():
-        latest = table.read(table.latest()) if table is not None else None
-        snap = act.datelist_step(latest, hits.day(d), ["host"], d, dates_col="host_activity_datelist")
-        if table is None:
-            table = SnapshotTable(spark, f"{work}/hosts_cumulated", "current_date", DateType(), snap.schema)
-        table.write(snap, d)
+        load_host_activity_day(spark, data_dir, path, d)
+    table = SnapshotTable(spark, path, "current_date", DateType())
     return table.read(hits.last).withColumn("current_date", lit_date(hits.last))
 
 
 # --- monthly arrays ---------------------------------------------------------------------------
 
-def _monthly_loads(hits: DailyHits, table: SnapshotTable | None, build, *, same_month_prev: str):
-    """Drive a day-by-day monthly load; returns the table and each month's last loaded day."""
+def _month_so_far(table: SnapshotTable, day: dt.date) -> DataFrame | None:
+    """The stored rows of ``day``'s month as of the day before (None on the month's first day)."""
+    prev_day = day - dt.timedelta(days=1)
+    return table.read(prev_day) if prev_day.month == day.month else None
+
+
+def _month_end_rows(table: SnapshotTable, days: list[dt.date]) -> DataFrame:
+    """The rows stored under each month's last loaded day."""
     last_of_month: dict[dt.date, dt.date] = {}
-    for d in hits.days():
-        month = d.replace(day=1)
-        prev_day = d - dt.timedelta(days=1)
-        prev = None
-        if table is not None and prev_day >= month and prev_day in table.written:
-            prev = table.read(prev_day)
-        out = build(prev, d)
-        if table is None:
-            table = SnapshotTable(hits.table.sparkSession, f"{same_month_prev}", "ds", DateType(), out.schema)
-        table.write(out, d)
-        last_of_month[month] = d
-    return table, sorted(last_of_month.values())
+    for d in days:
+        last_of_month[d.replace(day=1)] = d
+    return table.read_all().filter(F.col("ds").isin(sorted(last_of_month.values())))
 
 
-def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly per-user daily hit counts, upserted day by day (0 for idle days)."""
-    work = new_work_dir(spark, "user_monthly_metric_arrays")
-    hits = DailyHits(spark, data_dir)
+def load_metric_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily upsert of the monthly metric arrays: every row of the month gets slot
+    ``dayofmonth(day)`` (0 without hits) and new users get a row; stored as version ``day``."""
+    table = SnapshotTable(spark, table_path, "ds", DateType())
+    prev = _month_so_far(table, day)
+    today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
+    p = prev.select("user_id", "metric_array") if prev is not None else None
+    out = act.slot_arrays_step(p, today, ["user_id"], day, {"metric_array": "_hits"}, fill=0)
+    table.write(out.select("user_id", F.lit(day.replace(day=1)).cast("date").alias("month_start"),
+                           F.lit("site_hits").alias("metric_name"), "metric_array"), day)
 
-    def build(prev, d):
-        today = (hits.day(d).filter(F.col("user_id").isNotNull()).groupBy("user_id")
-                 .agg(F.count(F.lit(1)).alias("_hits")))
-        p = prev.select("user_id", "metric_array") if prev is not None else None
-        out = act.slot_arrays_step(p, today, ["user_id"], d, {"metric_array": "_hits"}, fill=0)
-        return out.select("user_id", F.lit(d.replace(day=1)).cast("date").alias("month_start"),
-                          F.lit("site_hits").alias("metric_name"), "metric_array")
 
-    table, last_days = _monthly_loads(hits, None, build, same_month_prev=f"{work}/array_metrics")
-    return table.read_all().filter(F.col("ds").isin(last_days)).drop("ds")
+def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly per-user daily hit counts, upserted day by day (0 for idle days)."""
+    path = f"{new_work_dir(spark, 'user_monthly_metric_arrays')}/array_metrics"
+    days = daily_hits(spark, data_dir).days()
+    for d in days:
+        load_metric_arrays_day(spark, data_dir, path, d)
+    return _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days).drop("ds")
 
 
 def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,43 +199,51 @@ def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFr
     return out.select("user_id", "month_start", F.lit("site_hits").alias("metric_name"), "metric_array")
 
 
-def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly per-user hit arrays with NULL for idle days, snapshotted daily."""
-    work = new_work_dir(spark, "user_monthly_hit_arrays")
-    hits = DailyHits(spark, data_dir)
+def load_hit_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily snapshot of the monthly hit arrays (NULL for idle days), from the day before's."""
+    table = SnapshotTable(spark, table_path, "ds", DateType())
+    prev = _month_so_far(table, day)
+    today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
+    p = prev.select("user_id", "hit_array", "first_found_date") if prev is not None else None
+    found = F.least(F.col("first_found_date") if prev is not None else F.lit(None).cast("date"),
+                    F.when(F.col("_hits").isNotNull(), lit_date(day)))
+    out = act.slot_arrays_step(p, today, ["user_id"], day, {"hit_array": "_hits"}, fill=None,
+                               grow_all=False, extra={"first_found_date": found})
+    table.write(out.select("user_id", "hit_array", F.lit(day.replace(day=1)).cast("date").alias("month_start"),
+                           "first_found_date"), day)
 
-    def build(prev, d):
-        today = (hits.day(d).filter(F.col("user_id").isNotNull()).groupBy("user_id")
-                 .agg(F.count(F.lit(1)).alias("_hits")))
-        p = prev.select("user_id", "hit_array", "first_found_date") if prev is not None else None
-        found = F.least(F.col("first_found_date") if prev is not None else F.lit(None).cast("date"),
-                        F.when(F.col("_hits").isNotNull(), lit_date(d)))
-        out = act.slot_arrays_step(p, today, ["user_id"], d, {"hit_array": "_hits"}, fill=None,
-                                   grow_all=False, extra={"first_found_date": found})
-        return out.select("user_id", "hit_array", F.lit(d.replace(day=1)).cast("date").alias("month_start"),
-                          "first_found_date")
 
-    table, last_days = _monthly_loads(hits, None, build, same_month_prev=f"{work}/monthly_user_site_hits")
-    return (table.read_all().filter(F.col("ds").isin(last_days))
-            .withColumnRenamed("ds", "date_partition"))
+def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly per-user hit arrays with NULL for idle days, snapshotted daily."""
+    path = f"{new_work_dir(spark, 'user_monthly_hit_arrays')}/monthly_user_site_hits"
+    days = daily_hits(spark, data_dir).days()
+    for d in days:
+        load_hit_arrays_day(spark, data_dir, path, d)
+    rows = _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days)
+    return rows.withColumnRenamed("ds", "date_partition")
+
+
+def load_host_activity_reduced_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily upsert of the per-(month, host) hit and distinct-visitor arrays."""
+    table = SnapshotTable(spark, table_path, "ds", DateType())
+    prev = _month_so_far(table, day)
+    today = daily_hits(spark, data_dir).day(day).groupBy("host").agg(
+        F.count(F.lit(1)).alias("_hits"), F.count_distinct("user_id").alias("_visitors"))
+    p = prev.select("host", "hit_array", "unique_visitors_array") if prev is not None else None
+    out = act.slot_arrays_step(p, today, ["host"], day,
+                               {"hit_array": "_hits", "unique_visitors_array": "_visitors"}, fill=0)
+    table.write(out.select(F.lit(day.replace(day=1)).cast("date").alias("month"), "host", "hit_array",
+                           "unique_visitors_array"), day)
 
 
 def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (month, host) daily hit and exact distinct-visitor arrays, upserted day by day."""
-    work = new_work_dir(spark, "host_activity_reduced")
-    hits = DailyHits(spark, data_dir)
-
-    def build(prev, d):
-        today = hits.day(d).groupBy("host").agg(F.count(F.lit(1)).alias("_hits"),
-                                                F.count_distinct("user_id").alias("_visitors"))
-        p = prev.select("host", "hit_array", "unique_visitors_array") if prev is not None else None
-        out = act.slot_arrays_step(p, today, ["host"], d,
-                                   {"hit_array": "_hits", "unique_visitors_array": "_visitors"}, fill=0)
-        return out.select(F.lit(d.replace(day=1)).cast("date").alias("month"), "host", "hit_array",
-                          "unique_visitors_array")
-
-    table, last_days = _monthly_loads(hits, None, build, same_month_prev=f"{work}/host_activity_reduced")
-    return table.read_all().filter(F.col("ds").isin(last_days)).drop("ds")
+    path = f"{new_work_dir(spark, 'host_activity_reduced')}/host_activity_reduced"
+    days = daily_hits(spark, data_dir).days()
+    for d in days:
+        load_host_activity_reduced_day(spark, data_dir, path, d)
+    return _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days).drop("ds")
 
 
 def metric_array_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,18 +296,20 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_load(table, f"{work}/users_growth_accounting", partition_by=["date"])
 
 
+def load_growth_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
+    """One daily run of the lifecycle table from the day before's rows and the day's hits."""
+    table = SnapshotTable(spark, table_path, "date", DateType())
+    prev = table.read(day - dt.timedelta(days=1))
+    table.write(gr.growth_accounting_step(prev, daily_hits(spark, data_dir).day(day), "user_id", day), day)
+
+
 def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle table loaded day by day; returns the last day's rows."""
-    work = new_work_dir(spark, "growth_accounting_step")
-    hits = DailyHits(spark, data_dir)
-    table = None
+    path = f"{new_work_dir(spark, 'growth_accounting_step')}/users_growth_accounting"
+    hits = daily_hits(spark, data_dir)
     for d in hits.days():
-        prev = table.read(d - dt.timedelta(days=1)) if table is not None else None
-        rows = gr.growth_accounting_step(prev, hits.day(d), "user_id", d).drop("date")
-        if table is None:
-            table = SnapshotTable(spark, f"{work}/users_growth_accounting", "date", DateType(), rows.schema)
-        table.write(rows, d)
-    return table.read(hits.last).withColumn("date", lit_date(hits.last))
+        load_growth_day(spark, data_dir, path, d)
+    return SnapshotTable(spark, path, "date", DateType()).read(hits.last).withColumn("date", lit_date(hits.last))
 
 
 def growth_state_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

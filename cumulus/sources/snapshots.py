@@ -4,50 +4,69 @@ An incremental job stores one partition per period (day, season, year).  A
 run reads the partition(s) it depends on, computes the next one and
 overwrites exactly that partition, so rerunning a period replaces it and
 never duplicates rows.  Each partition is written to its own folder, which
-keeps every write atomic per period and lets readers prune partitions.
+keeps every write atomic per period and lets readers prune partitions.  The
+table keeps no state of its own: what is stored is what the folder holds, so
+each period can run as its own scheduled job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType
 
 
 class SnapshotTable:
     """A Parquet table partitioned by one column, written one partition at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str, partition_type: DataType,
-                 schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, partition_type: DataType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
         self.partition_type = partition_type
-        self.schema = schema  # schema of the data columns, without the partition column
-        self.written: list = []
+
+    def _text(self, value) -> str:
+        return value.isoformat() if isinstance(value, dt.date) else str(value)
+
+    def _value(self, text: str):
+        if isinstance(self.partition_type, DateType):
+            return dt.date.fromisoformat(text)
+        if isinstance(self.partition_type, (IntegerType, LongType)):
+            return int(text)
+        return text
 
     def _folder(self, value) -> str:
-        text = value.isoformat() if isinstance(value, dt.date) else str(value)
-        return f"{self.path}/{self.partition_col}={text}"
+        return f"{self.path}/{self.partition_col}={self._text(value)}"
 
     def write(self, df: DataFrame, value) -> None:
-        """Overwrite the partition ``value`` with ``df`` (data columns only)."""
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._folder(value))
-        if value not in self.written:
-            self.written.append(value)
+        """Overwrite the partition ``value`` with ``df`` (without the partition column)."""
+        df.drop(self.partition_col).write.mode("overwrite").parquet(self._folder(value))
 
     def read(self, value) -> DataFrame | None:
-        """Data columns of one stored partition, or None if it was never written."""
-        if value not in self.written:
+        """One stored partition (without the partition column), or None if it was never written."""
+        try:
+            return self.spark.read.parquet(self._folder(value))
+        except AnalysisException:
             return None
-        return self.spark.read.schema(self.schema).parquet(self._folder(value))
 
-    def read_all(self) -> DataFrame:
-        """Every stored partition, with the partition column appended."""
-        full = StructType(list(self.schema.fields) + [StructField(self.partition_col, self.partition_type)])
-        return self.spark.read.schema(full).option("basePath", self.path).parquet(
-            *[self._folder(v) for v in sorted(self.written)])
+    def partitions(self) -> list:
+        """The stored partition values, ascending (from the file listing; no data is read)."""
+        try:
+            files = self.spark.read.parquet(self.path).inputFiles()
+        except AnalysisException:
+            return []
+        marker = f"/{self.partition_col}="
+        values = {self._value(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+        return sorted(values)
 
     def latest(self):
-        return max(self.written) if self.written else None
+        parts = self.partitions()
+        return parts[-1] if parts else None
+
+    def read_all(self) -> DataFrame:
+        """Every stored partition, with the partition column appended."""
+        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        return df.withColumn(self.partition_col, F.col(self.partition_col).cast(self.partition_type))

@@ -66,9 +66,9 @@ def test_ingest_rerun_replaces_only_loaded_dates(spark):
 def test_daily_runs_read_only_their_partition(spark, capsys):
     import datetime as dt
 
-    from cumulus.plans.web_activity import DailyHits
+    from cumulus.plans.web_activity import daily_hits
 
-    hits = DailyHits(spark, data_dir("sf0.01"))
+    hits = daily_hits(spark, data_dir("sf0.01"))
     text = plan_text(hits.day(dt.date(2023, 2, 1)), capsys)
     assert "PartitionFilters: [isnotnull(event_date" in text and "2023-02-01" in text
 
