@@ -40,7 +40,7 @@ def _year_bounds(films: DataFrame) -> tuple[int, int]:
 def load_actors_year(spark: SparkSession, films: DataFrame, names: DataFrame, table_path: str, year: int) -> None:
     """One yearly run: the snapshot of ``year`` from the stored snapshot of the year before and that
     year's films; rerunning a year replaces its partition."""
-    table = SnapshotTable(spark, table_path, "current_year", IntegerType())
+    table = SnapshotTable.at(spark, table_path, "current_year", IntegerType())
     prev = table.read(year - 1)
     if prev is not None:
         prev = prev.drop("actor")
@@ -59,7 +59,7 @@ def actors_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     names = table_load(actor_names(films), f"{work}/names")
     for year in range(first, last + 1):
         load_actors_year(spark, films, names, f"{work}/actors", year)
-    return SnapshotTable(spark, f"{work}/actors", "current_year", IntegerType()).read_all().select(
+    return SnapshotTable.at(spark, f"{work}/actors", "current_year", IntegerType()).read_all().select(
         *SNAPSHOT_COLUMNS)
 
 

@@ -54,7 +54,7 @@ def player_scoring_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_players_season(spark: SparkSession, seasons: DataFrame, table_path: str, season: int) -> None:
     """One yearly run: the snapshot of ``season`` from the stored snapshot of the season before and
     that season's rows of the validated ``seasons``; rerunning a season replaces its partition."""
-    table = SnapshotTable(spark, table_path, "current_season", IntegerType())
+    table = SnapshotTable.at(spark, table_path, "current_season", IntegerType())
     prev = table.read(season - 1)
     cur = seasons.filter(F.col("season") == season)
     snap = dim.cumulate_step(prev, cur, KEYS, season, STATIC, SEASON_FIELDS, classify_tiers("pts", POINTS_TIERS),
@@ -74,7 +74,7 @@ def players_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = _season_bounds(ps)
     for season in range(first, last + 1):
         load_players_season(spark, ps, f"{work}/players", season)
-    return SnapshotTable(spark, f"{work}/players", "current_season", IntegerType()).read_all().select(
+    return SnapshotTable.at(spark, f"{work}/players", "current_season", IntegerType()).read_all().select(
         *SNAPSHOT_COLUMNS)
 
 

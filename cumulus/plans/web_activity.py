@@ -80,7 +80,7 @@ def load_user_activity_day(spark: SparkSession, data_dir: str, table_path: str,
     The snapshot of ``day`` comes from the stored snapshot of the day before
     and the day's hits; rerunning a day replaces its partition.
     """
-    table = SnapshotTable(spark, table_path, "date", DateType())
+    table = SnapshotTable.at(spark, table_path, "date", DateType())
     prev = table.read(day - dt.timedelta(days=1))
     table.write(act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["user_id"], day), day)
 
@@ -90,7 +90,7 @@ def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'user_activity_datelist')}/users_cumulated"
     for d in daily_hits(spark, data_dir).days():
         load_user_activity_day(spark, data_dir, path, d)
-    return SnapshotTable(spark, path, "date", DateType()).read_all()
+    return SnapshotTable.at(spark, path, "date", DateType()).read_all()
 
 
 def user_activity_bitmask(spark: SparkSession, data_dir: str, as_of: dt.date = BITMASK_AS_OF) -> DataFrame:
@@ -133,7 +133,7 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_host_activity_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily run of the host date lists: from the latest stored snapshot, add ``day`` for hosts
     with hits and add new hosts; the snapshot is stored under ``day``.  A rerun adds nothing twice."""
-    table = SnapshotTable(spark, table_path, "current_date", DateType())
+    table = SnapshotTable.at(spark, table_path, "current_date", DateType())
     latest = table.latest()
     prev = table.read(latest) if latest is not None else None
     snap = act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["host"], day,
@@ -147,7 +147,7 @@ def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> Da
     hits = daily_hits(spark, data_dir)
     for d in hits.days():
         load_host_activity_day(spark, data_dir, path, d)
-    table = SnapshotTable(spark, path, "current_date", DateType())
+    table = SnapshotTable.at(spark, path, "current_date", DateType())
     return table.read(hits.last).withColumn("current_date", lit_date(hits.last))
 
 
@@ -170,7 +170,7 @@ def _month_end_rows(table: SnapshotTable, days: list[dt.date]) -> DataFrame:
 def load_metric_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily upsert of the monthly metric arrays: every row of the month gets slot
     ``dayofmonth(day)`` (0 without hits) and new users get a row; stored as version ``day``."""
-    table = SnapshotTable(spark, table_path, "ds", DateType())
+    table = SnapshotTable.at(spark, table_path, "ds", DateType())
     prev = _month_so_far(table, day)
     today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
@@ -186,7 +186,7 @@ def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily_hits(spark, data_dir).days()
     for d in days:
         load_metric_arrays_day(spark, data_dir, path, d)
-    return _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days).drop("ds")
+    return _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days).drop("ds")
 
 
 def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFr
 
 def load_hit_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily snapshot of the monthly hit arrays (NULL for idle days), from the day before's."""
-    table = SnapshotTable(spark, table_path, "ds", DateType())
+    table = SnapshotTable.at(spark, table_path, "ds", DateType())
     prev = _month_so_far(table, day)
     today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
@@ -220,13 +220,13 @@ def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily_hits(spark, data_dir).days()
     for d in days:
         load_hit_arrays_day(spark, data_dir, path, d)
-    rows = _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days)
+    rows = _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days)
     return rows.withColumnRenamed("ds", "date_partition")
 
 
 def load_host_activity_reduced_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily upsert of the per-(month, host) hit and distinct-visitor arrays."""
-    table = SnapshotTable(spark, table_path, "ds", DateType())
+    table = SnapshotTable.at(spark, table_path, "ds", DateType())
     prev = _month_so_far(table, day)
     today = daily_hits(spark, data_dir).day(day).groupBy("host").agg(
         F.count(F.lit(1)).alias("_hits"), F.count_distinct("user_id").alias("_visitors"))
@@ -243,7 +243,7 @@ def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily_hits(spark, data_dir).days()
     for d in days:
         load_host_activity_reduced_day(spark, data_dir, path, d)
-    return _month_end_rows(SnapshotTable(spark, path, "ds", DateType()), days).drop("ds")
+    return _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days).drop("ds")
 
 
 def metric_array_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +298,7 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_growth_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily run of the lifecycle table from the day before's rows and the day's hits."""
-    table = SnapshotTable(spark, table_path, "date", DateType())
+    table = SnapshotTable.at(spark, table_path, "date", DateType())
     prev = table.read(day - dt.timedelta(days=1))
     table.write(gr.growth_accounting_step(prev, daily_hits(spark, data_dir).day(day), "user_id", day), day)
 
@@ -309,7 +309,7 @@ def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = daily_hits(spark, data_dir)
     for d in hits.days():
         load_growth_day(spark, data_dir, path, d)
-    return SnapshotTable(spark, path, "date", DateType()).read(hits.last).withColumn("date", lit_date(hits.last))
+    return SnapshotTable.at(spark, path, "date", DateType()).read(hits.last).withColumn("date", lit_date(hits.last))
 
 
 def growth_state_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

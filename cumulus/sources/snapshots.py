@@ -6,7 +6,10 @@ overwrites exactly that partition, so rerunning a period replaces it and
 never duplicates rows.  Each partition is written to its own folder, which
 keeps every write atomic per period and lets readers prune partitions.  The
 table keeps no state of its own: what is stored is what the folder holds, so
-each period can run as its own scheduled job.
+each period can run as its own scheduled job.  ``SnapshotTable.at`` hands out
+one handle per table and Spark application, which lists the folder once and
+then tracks the partitions and schema it writes, so a loop over many periods
+does not re-list the table or re-infer its schema on every run.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StructType
+
+_HANDLES: dict[tuple[str, str], "SnapshotTable"] = {}
 
 
 class SnapshotTable:
@@ -27,6 +32,16 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.partition_col = partition_col
         self.partition_type = partition_type
+        self._schema: StructType | None = None
+        self._parts: set | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, partition_col: str, partition_type: DataType) -> "SnapshotTable":
+        """The handle of the table at ``path`` for this Spark application."""
+        key = (spark.sparkContext.applicationId, path.rstrip("/"))
+        if key not in _HANDLES:
+            _HANDLES[key] = cls(spark, path, partition_col, partition_type)
+        return _HANDLES[key]
 
     def _text(self, value) -> str:
         return value.isoformat() if isinstance(value, dt.date) else str(value)
@@ -43,24 +58,34 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, value) -> None:
         """Overwrite the partition ``value`` with ``df`` (without the partition column)."""
-        df.drop(self.partition_col).write.mode("overwrite").parquet(self._folder(value))
+        data = df.drop(self.partition_col)
+        parts = self._known()
+        data.write.mode("overwrite").parquet(self._folder(value))
+        self._schema = data.schema
+        parts.add(value)
 
     def read(self, value) -> DataFrame | None:
         """One stored partition (without the partition column), or None if it was never written."""
-        try:
-            return self.spark.read.parquet(self._folder(value))
-        except AnalysisException:
+        if value not in self._known():
             return None
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        df = reader.parquet(self._folder(value))
+        self._schema = self._schema or df.schema
+        return df
+
+    def _known(self) -> set:
+        if self._parts is None:
+            try:
+                files = self.spark.read.parquet(self.path).inputFiles()
+            except AnalysisException:
+                files = []
+            marker = f"/{self.partition_col}="
+            self._parts = {self._value(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+        return self._parts
 
     def partitions(self) -> list:
-        """The stored partition values, ascending (from the file listing; no data is read)."""
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except AnalysisException:
-            return []
-        marker = f"/{self.partition_col}="
-        values = {self._value(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
-        return sorted(values)
+        """The stored partition values, ascending."""
+        return sorted(self._known())
 
     def latest(self):
         parts = self.partitions()

@@ -237,3 +237,26 @@ def test_longest_streak_chunked_equals_single_pass(spark):
             best = max(best, cur)
         got = [r for r in chunked.collect() if r.k == k]
         assert (got[0].longest_streak if got else 0) == best
+
+
+def test_monthly_arrays_from_a_mid_month_start_equal_the_backfill(spark):
+    start = dt.date(2023, 1, 15)
+    facts = [(u, start + dt.timedelta(days=d), n) for u, d, n in
+             [(1, 0, 2), (1, 3, 1), (2, 2, 5), (1, 17, 4), (3, 20, 1)]]   # crosses into February
+    daily = spark.createDataFrame(facts, "user_id int, d date, hits bigint")
+    last = start + dt.timedelta(days=20)
+    back = {(r.user_id, r.month_start): r.a for r in
+            act.slot_arrays_backfill(daily, ["user_id"], "d", {"a": "hits"}, last, fill=0).collect()}
+    state = None
+    month_rows = {}
+    for n in range(21):
+        day = start + dt.timedelta(days=n)
+        if day.day == 1:
+            state = None
+        today = daily.filter(F.col("d") == day).select("user_id", "hits")
+        state = act.slot_arrays_step(state, today, ["user_id"], day, {"a": "hits"}, fill=0).checkpoint()
+        month_rows[day.replace(day=1)] = {r.user_id: r.a for r in state.collect()}
+    stepped = {(u, m): a for m, rows in month_rows.items() for u, a in rows.items()}
+    assert stepped == back
+    assert back[(1, dt.date(2023, 1, 1))][:14] == [0] * 14 and len(back[(1, dt.date(2023, 1, 1))]) == 31
+    assert len(back[(3, dt.date(2023, 2, 1))]) == 4
