@@ -78,3 +78,31 @@ def test_no_cartesian_products_in_pair_edges(spark, capsys):
 
     text = plan_text(games.player_player_edges(spark, data_dir("sf0.01")), capsys)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_csv_ingest_reads_header_and_empty_fields_as_null(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from cumulus.sources.ingest import csv_ingest
+
+    path = tmp_path / "hits.csv"
+    path.write_text("url,user_id,host\n/a,1,h\n/b,,h\n,3,\n")
+    schema = StructType([StructField("url", StringType()), StructField("user_id", LongType()),
+                         StructField("host", StringType())])
+    rows = [tuple(r) for r in csv_ingest(spark, str(path), schema).collect()]
+    assert rows == [("/a", 1, "h"), ("/b", None, "h"), (None, 3, None)]
+
+
+def test_table_load_refuses_to_replace_unless_asked(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from cumulus.sources.sinks import table_load
+
+    path = str(tmp_path / "t")
+    df = spark.range(3)
+    assert table_load(df, path).count() == 3
+    with pytest.raises(AnalysisException):
+        table_load(df, path)
+    assert table_load(df, path, mode="append").count() == 6
+    assert table_load(spark.range(1), path, mode="overwrite").count() == 1
