@@ -104,6 +104,11 @@ def growth_accounting_backfill(active: DataFrame, key: str, date: str, end: dt.d
     sliced from the user's sorted active days, which are bounded by the span.
     """
     seg = activity_segments(active, key, date, end)
+    if with_dates:
+        # Attach each user's sorted active days before expanding, so the join moves active days,
+        # not user-days.
+        lists = seg.groupBy(key).agg(F.array_sort(F.collect_list("active_date")).alias("_all"))
+        seg = seg.join(lists, key)
     x = seg.select("*", F.explode(F.sequence("active_date", "seg_end")).alias("date"))
     is_active = F.col("date") == F.col("active_date")
     gap = F.when(is_active, F.datediff("date", "prev")).otherwise(F.datediff("date", "active_date"))
@@ -111,8 +116,6 @@ def growth_accounting_backfill(active: DataFrame, key: str, date: str, end: dt.d
     cols = [key, F.col("first").alias("first_active_date"), F.col("active_date").alias("last_active_date"),
             daily.alias("daily_active_state"), weekly.alias("weekly_active_state")]
     if with_dates:
-        lists = (seg.groupBy(key).agg(F.array_sort(F.collect_list("active_date")).alias("_all")))
-        x = x.join(lists, key)
         cols.append(F.filter("_all", lambda v: v <= F.col("date")).alias("dates_active"))
     cols.append("date")
     return x.select(*cols)
