@@ -5,11 +5,13 @@ messages that arrived before it, minus the allowed delay.  A message is late
 when its window ends at or before that watermark.
 
 Computed as a distributed prefix maximum over arrival order: messages are
-grouped into arrival-time buckets (one second by default); the maximum of
-each bucket is taken map-side, a running maximum runs over the bucket
-maxima (one row per non-empty bucket, so bounded by the time span, not the
-data volume), and a running maximum within each bucket completes the
-prefix.  Nothing is ordered globally and no task sees more than one bucket.
+grouped into arrival-time buckets (one second by default) and buckets into
+groups of sixty; maxima are taken map-side per bucket and per group, a
+running maximum runs over the group maxima (one row per non-empty minute, so
+bounded by the time span, not the data volume), another over the buckets
+inside each group, and a running maximum within each bucket completes the
+prefix.  Only the per-minute maxima are ordered in one pass; no task holds
+more than one bucket of messages.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("kafka_ts", "topic_partition", "msg_offset")
+GROUP_BUCKETS = 60  # buckets per group in the two-level prefix maximum
 
 
 def window_start(ts: Column | str, size_seconds: int) -> Column:
@@ -39,19 +42,26 @@ def arrival_watermarks(valid: DataFrame, ts: str = "event_time", order: Sequence
     message of a stream has no watermark.
     """
     order = list(order)
-    bucket = F.floor(F.unix_micros(order[0]) / F.lit(bucket_seconds * 1_000_000))
-    x = valid.withColumn("_b", bucket)
-    prefix = (x.groupBy("_b").agg(F.max(ts).alias("_bmax"))
-              .withColumn("_before", F.max("_bmax").over(
-                  Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-              .select("_b", "_before"))
+    x = valid.withColumn("_b", F.floor(F.unix_micros(order[0]) / F.lit(bucket_seconds * 1_000_000)))
+    x = x.withColumn("_g", F.floor(F.col("_b") / F.lit(GROUP_BUCKETS)))
+    # Maxima per bucket, then a running maximum over groups of buckets (one row per group in a single
+    # ordered pass) and over the buckets inside each group.
+    per_bucket = x.groupBy("_g", "_b").agg(F.max(ts).alias("_bmax"))
+    per_group = (per_bucket.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
+                 .withColumn("_before_g", F.max("_gmax").over(
+                     Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1))))
+    prefix = (per_bucket
+              .withColumn("_before_b", F.max("_bmax").over(
+                  Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+              .join(per_group.select("_g", "_before_g"), "_g")
+              .select("_b", F.greatest("_before_g", "_before_b").alias("_before")))
     within = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_within", F.max(ts).over(within)).join(prefix, "_b", "left")
     carried = (F.timestamp_micros(F.lit(carried_max_micros).cast("bigint")) if carried_max_micros is not None
                else F.lit(None).cast("timestamp"))
     latest = F.greatest(F.col("_before"), F.col("_within"), carried)
     return (x.withColumn("watermark", latest - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-            .drop("_b", "_before", "_within"))
+            .drop("_b", "_g", "_before", "_within"))
 
 
 def flag_late(df: DataFrame, ts: str = "event_time", size_seconds: int = 300) -> DataFrame:
