@@ -260,3 +260,31 @@ def test_monthly_arrays_from_a_mid_month_start_equal_the_backfill(spark):
     assert stepped == back
     assert back[(1, dt.date(2023, 1, 1))][:14] == [0] * 14 and len(back[(1, dt.date(2023, 1, 1))]) == 31
     assert len(back[(3, dt.date(2023, 2, 1))]) == 4
+
+
+def test_weighted_assignment_is_stable_and_follows_shares(spark):
+    from cumulus.operators.experiments import experiment_assign
+
+    units = spark.range(2000).withColumnRenamed("id", "u")
+    weights = [("a", 2000), ("b", 3000), ("c", 5000)]
+    one = experiment_assign(units, "u", "exp", weights, {"color": {"a": "red", "b": "blue", "c": "green"}})
+    two = experiment_assign(units.repartition(7), "u", "exp", weights)
+    assert sorted((r.u, r.variant) for r in one.collect()) == sorted((r.u, r.variant) for r in two.collect())
+    counts = {r.variant: r["count"] for r in one.groupBy("variant").count().collect()}
+    assert abs(counts["a"] / 2000 - 0.2) < 0.05 and abs(counts["c"] / 2000 - 0.5) < 0.05
+    assert {(r.variant, r.color) for r in one.select("variant", "color").distinct().collect()} == {
+        ("a", "red"), ("b", "blue"), ("c", "green")}
+
+
+def test_star_join_broadcasts_small_dimensions_and_keeps_facts(spark):
+    from cumulus.operators.joins import broadcast_star_join, enrich_inner
+
+    facts = spark.createDataFrame([(1, 10, None), (2, 20, "r"), (None, 10, "s")], "k int, d int, ref string")
+    dim_k = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
+    dim_d = spark.createDataFrame([(10, "ten")], "d int, label string")
+    out = broadcast_star_join(facts, [(dim_k, ["k"], "left"), (dim_d, ["d"], "left")])
+    assert sorted(map(tuple, out.select("k", "name", "label").collect()), key=repr) == sorted(
+        [(1, "one", "ten"), (2, "two", None), (None, None, "ten")], key=repr)
+    strict = enrich_inner(facts, dim_k, "k", ["k"], defaults={"ref": "unknown"},
+                          transforms={"name": F.upper("name")})
+    assert sorted((r.k, r.name, r.ref) for r in strict.collect()) == [(1, "ONE", "unknown"), (2, "TWO", "r")]
