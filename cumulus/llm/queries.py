@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.decontamination import find_benchmark_passages
+from cumulus.llm.line_dedup import drop_repeated_lines
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.secrets import BASE, find_secrets
+from cumulus.llm.simhash import near_duplicates
 from cumulus.llm.spans import joined
 from cumulus.sources.tables import read_table
 
@@ -35,3 +38,25 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(_count(F.col("spans"), k) for k in kinds), _base_digest(F.col("spans"), kinds),
                         joined(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document over three-word shingles, and its group of near duplicates."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), shingle=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when lines of 40 characters in five documents stay only in the last of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
+    return drop_repeated_lines(counted, min_docs=5, min_chars=40, count_col="n_dropped").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items, and which items these are."""
+    found = find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
