@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.decontamination import find_benchmark_passages
 from cumulus.llm.line_dedup import drop_repeated_lines
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
+from cumulus.llm.quality import judge_quality
 from cumulus.llm.secrets import BASE, find_secrets
 from cumulus.llm.simhash import near_duplicates
 from cumulus.llm.spans import joined
@@ -60,3 +61,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality statistics of every document and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

@@ -7,6 +7,8 @@ both lengths are the starts and ends, counted in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from pyspark.sql import functions as F
 BLOCK = 256
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it, also within loops over arrays."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _short_running_sum(values: Column) -> Column:
     return F.aggregate(values, F.array().cast("array<int>"),
                        lambda sums, x: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + x)))
@@ -21,13 +28,14 @@ def _short_running_sum(values: Column) -> Column:
 
 def running_sum(values: Column) -> Column:
     """Inclusive running sums of an array of ints."""
-    blocks = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
-    part = lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK))
-    totals = F.transform(blocks, lambda b: F.aggregate(part(b), F.lit(0), lambda s, x: s + x))
-    long = F.flatten(F.transform(
-        F.arrays_zip(blocks.alias("b"), _short_running_sum(totals).alias("upto"), totals.alias("own")),
-        lambda z: F.transform(_short_running_sum(part(z["b"])), lambda s: s + z["upto"] - z["own"])))
-    return F.when(F.size(values) <= BLOCK, _short_running_sum(values)).otherwise(long)
+    def in_blocks(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
+                             lambda b: _short_running_sum(F.slice(values, b * BLOCK + 1, F.lit(BLOCK))))
+        return let(blocks, lambda own: F.flatten(F.zip_with(
+            own, _short_running_sum(F.transform(own, lambda sums: F.element_at(sums, -1))),
+            lambda sums, upto: F.transform(sums, lambda s: s + upto - F.element_at(sums, -1)))))
+
+    return let(values, lambda v: F.when(F.size(v) <= BLOCK, _short_running_sum(v)).otherwise(in_blocks(v)))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -42,14 +50,15 @@ def located(text: Column, pattern: str, found: Column, context: int = 0) -> Colu
     Ends are exclusive.  ``near`` is the text up to ``context`` code points
     before and after the match, without other matches of the pattern.
     """
-    gaps = F.split(text, pattern, -1)
-    ends = running_sum(F.transform(found, lambda m, i: F.length(m) + F.length(F.get(gaps, i))))
-    near = lambda i: (F.concat(F.right(F.get(gaps, i), F.lit(context)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(context)))
-                      if context else F.lit(""))
-    located_all = F.transform(F.arrays_zip(found.alias("m"), ends.alias("e")), lambda z, i: F.struct(
-        (z["e"] - F.length(z["m"])).alias("start"), z["e"].alias("end"), z["m"].alias("match"), near(i).alias("near")))
+    def place(gaps: Column) -> Column:
+        ends = running_sum(F.transform(found, lambda m, i: F.length(m) + F.length(F.get(gaps, i))))
+        near = lambda i: (F.concat(F.right(F.get(gaps, i), F.lit(context)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(context)))
+                          if context else F.lit(""))
+        return F.transform(F.arrays_zip(found.alias("m"), ends.alias("e")), lambda z, i: F.struct(
+            (z["e"] - F.length(z["m"])).alias("start"), z["e"].alias("end"), z["m"].alias("match"), near(i).alias("near")))
+
     none = F.array().cast("array<struct<start:int,end:int,match:string,near:string>>")
-    return F.when(F.size(found) > 0, located_all).otherwise(none)
+    return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), place)).otherwise(none)
 
 
 def joined(spans: Column) -> Column:
