@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cumulus.llm.bpe import encode_and_decode
 from cumulus.llm.decontamination import find_benchmark_passages
 from cumulus.llm.line_dedup import drop_repeated_lines
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
@@ -12,7 +16,16 @@ from cumulus.llm.quality import judge_quality
 from cumulus.llm.secrets import BASE, find_secrets
 from cumulus.llm.simhash import near_duplicates
 from cumulus.llm.spans import joined
+from cumulus.llm.token_files import read_tokens, write_tokens
 from cumulus.sources.tables import read_table
+from cumulus.workspace import ensure_checkpoint_dir, new_work_dir
+
+BYTE_BPE = "byte_bpe_50k.json"
+
+
+def tokenizer_definition(name: str = BYTE_BPE, folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def _count(spans: Column, kind: str) -> Column:
@@ -67,3 +80,23 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics of every document and whether it is kept."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the corpus as token files in the shared folder and describes every document as read from them."""
+    ensure_checkpoint_dir(spark)
+    path = new_work_dir(spark, "token-files")
+    write_tokens(read_table(spark, data_dir, "documents"), tokenizer_definition(), path)
+    read = read_tokens(spark, path).select("file", "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                                           F.crc32("ids").alias("ids_crc32")).checkpoint()
+    # One row per file: how many ids all files before it have.
+    files = read.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n")).select(
+        "file", (F.sum("n").over(Window.orderBy("first", "file")) - F.col("n")).alias("before"))
+    return read.join(files, "file").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that these decode to."""
+    found = encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_definition())
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
