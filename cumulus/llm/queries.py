@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.bpe import encode_and_decode
 from cumulus.llm.decontamination import find_benchmark_passages
+from cumulus.llm.language_model import score_texts
 from cumulus.llm.line_dedup import drop_repeated_lines
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.quality import judge_quality
@@ -100,3 +101,9 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     found = encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_definition())
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the others; a seventh is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_table(spark, data_dir, "documents"), held_out)
