@@ -1,17 +1,66 @@
-"""The corpus pipeline: documents go through the stages in order, each working on what the one before it kept."""
+"""From raw documents to token ids: each stage works on what the one before it kept.
+
+Quality rules and decontamination drop documents, line dedup cuts texts, near-
+duplicate search keeps one document per group, and the last stage encodes what
+is left.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cumulus.llm.bpe import encode_and_decode
+from cumulus.llm.decontamination import find_benchmark_passages
+from cumulus.llm.line_dedup import drop_repeated_lines
+from cumulus.llm.quality import judge_quality
+from cumulus.llm.queries import tokenizer_definition
+from cumulus.llm.simhash import near_duplicates
 from cumulus.sources.tables import read_table
 from cumulus.workspace import new_work_dir
 
-STAGES: list = []
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return _without(docs, judge_quality(docs).where("not kept"))
+
+
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the long lines that five or more have; each such line stays in one of them."""
+    return drop_repeated_lines(docs, min_docs=5, min_chars=40).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near duplicates."""
+    return _without(docs, near_duplicates(docs, shingle=3).where("doc_id != component_id"))
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that have no ten words in a row from a benchmark item."""
+    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    return _without(docs, found.where(F.size("hits") > 0))
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of each document, and the text they decode to."""
+    return encode_and_decode(docs, tokenizer_definition())
+
+
+STAGES = [
+    ("quality_rules", keep_good_texts),
+    ("line_dedup", drop_shared_lines),
+    ("near_duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_texts),
+    ("byte_pair_encoding", encode),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``<data_dir>/documents.parquet``; each stage's result is written to the shared folder and read again."""
+    """All stages over ``<data_dir>/documents.parquet``; each result is written to the shared folder and read again."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = new_work_dir(spark, f"corpus-{name}")

@@ -12,6 +12,7 @@ from cumulus.llm.bpe import encode_and_decode
 from cumulus.llm.decontamination import find_benchmark_passages
 from cumulus.llm.language_model import score_texts
 from cumulus.llm.line_dedup import drop_repeated_lines
+from cumulus.llm.passages import repeated_passages
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.quality import judge_quality
 from cumulus.llm.secrets import BASE, find_secrets
@@ -83,6 +84,11 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 
+def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that an earlier document has too: where it stands and which document that is."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files in the shared folder and describes every document as read from them."""
     ensure_checkpoint_dir(spark)
