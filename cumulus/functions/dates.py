@@ -28,3 +28,9 @@ def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Inclusive list of dates, for driving one job run per day."""
     n = (end - start).days
     return [start + dt.timedelta(days=i) for i in range(n + 1)]
+
+
+def between_utc_dates(ts: str, first: dt.date, last: dt.date) -> Column:
+    """Whether a TIMESTAMP column lies on one of these UTC dates, as a range that Parquet readers can skip row groups by."""
+    start, end = (int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 for d in (first, last))
+    return (F.col(ts) >= F.timestamp_micros(F.lit(start))) & (F.col(ts) < F.timestamp_micros(F.lit(end + MICROS_PER_DAY)))

@@ -159,6 +159,16 @@ def slot_arrays_step(prev: DataFrame | None, today: DataFrame, keys: Sequence[st
     return j.select(*cols)
 
 
+def month_slots(month: Column | str, last_day: dt.date) -> Column:
+    """Days from a month's first day to its last day or ``last_day``, whichever is earlier."""
+    return F.datediff(F.least(F.last_day(month), lit_date(last_day)), month) + 1
+
+
+def filled_slots(array: str, slots: Column, fill: int | None = 0) -> Column:
+    """An array with exactly ``slots`` elements; those it does not have hold ``fill``."""
+    return F.transform(F.sequence(F.lit(1), slots), lambda i: F.coalesce(F.try_element_at(F.col(array), i), F.lit(fill).cast("bigint")))
+
+
 def slot_arrays_backfill(daily: DataFrame, keys: Sequence[str], date: str, arrays: dict[str, str],
                          last_day: dt.date, fill: int | None = 0, *, month_col: str = "month_start") -> DataFrame:
     """The month arrays a day-by-day load through ``last_day`` ends with, in one aggregation.
@@ -171,8 +181,7 @@ def slot_arrays_backfill(daily: DataFrame, keys: Sequence[str], date: str, array
            .groupBy(*keys, month_col)
            .agg(*[F.map_from_entries(F.collect_list(F.struct(F.dayofmonth(date), F.col(v).cast("bigint"))))
                   .alias(f"_m_{a}") for a, v in arrays.items()]))
-    n = F.when(F.last_day(month_col) <= lit_date(last_day), F.dayofmonth(F.last_day(month_col))).otherwise(
-        F.datediff(lit_date(last_day), F.col(month_col)) + 1)
+    n = month_slots(F.col(month_col), last_day)
     fill_c = F.lit(fill).cast("bigint")
     cols = [*keys, month_col]
     for a in arrays:

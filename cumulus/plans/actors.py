@@ -41,7 +41,7 @@ def load_actors_year(spark: SparkSession, films: DataFrame, names: DataFrame, ta
     """One yearly run: the snapshot of ``year`` from the stored snapshot of the year before and that
     year's films; rerunning a year replaces its partition."""
     table = SnapshotTable.at(spark, table_path, "current_year", IntegerType())
-    prev = table.read(year - 1)
+    prev = table.read_previous(year, year - 1)
     if prev is not None:
         prev = prev.drop("actor")
     snap = dim.cumulate_grouped_step(prev, films.filter(F.col("year") == year), ["actorid"], year, FILM_FIELDS,

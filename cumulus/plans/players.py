@@ -55,7 +55,7 @@ def load_players_season(spark: SparkSession, seasons: DataFrame, table_path: str
     """One yearly run: the snapshot of ``season`` from the stored snapshot of the season before and
     that season's rows of the validated ``seasons``; rerunning a season replaces its partition."""
     table = SnapshotTable.at(spark, table_path, "current_season", IntegerType())
-    prev = table.read(season - 1)
+    prev = table.read_previous(season, season - 1)
     cur = seasons.filter(F.col("season") == season)
     snap = dim.cumulate_step(prev, cur, KEYS, season, STATIC, SEASON_FIELDS, classify_tiers("pts", POINTS_TIERS),
                              history_col="seasons", tier_col="scoring_class", period_col="current_season")

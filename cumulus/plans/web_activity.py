@@ -1,8 +1,7 @@
 """Web activity over ``web_events``: date lists, bit masks, monthly arrays and growth.
 
-Incremental jobs first stage the hits as a table partitioned by UTC event
-date (as the ingestion job writes it); each daily run then reads only its own
-day's partition and the previous state, and writes one new partition.
+Incremental jobs run once per day: each run reads its own day's hits, by a time
+range that skips the others, and the previous state, and writes one partition.
 Downstream reports use the set-based backfills, which give the same rows in
 one plan.
 """
@@ -15,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from cumulus.functions.dates import date_range, lit_date, utc_date
+from cumulus.functions.dates import between_utc_dates, date_range, lit_date, utc_date
 from cumulus.operators import activity as act
 from cumulus.operators import growth as gr
 from cumulus.operators.validate import array_length_audit
-from cumulus.sources.sinks import partitioned_write, table_load
-from cumulus.sources.snapshots import SnapshotTable
+from cumulus.sources.sinks import table_load
+from cumulus.sources.snapshots import SnapshotTable, UpsertedTable
 from cumulus.sources.tables import read_table
 from cumulus.workspace import new_work_dir
 
@@ -40,36 +39,15 @@ def event_date_bounds(events: DataFrame) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
-_STAGED_HITS: dict[tuple[str, str], "DailyHits"] = {}
+def hits_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """The hits of one UTC date as they are stored now."""
+    return web_events(spark, data_dir).filter(between_utc_dates("event_time", day, day))
 
 
-class DailyHits:
-    """The hits as a table partitioned by UTC event date, read one day (one partition) at a time."""
-
-    def __init__(self, table: DataFrame, first: dt.date, last: dt.date):
-        self.table, self.first, self.last = table, first, last
-
-    def day(self, d: dt.date) -> DataFrame:
-        return self.table.filter(F.col("event_date") == lit_date(d))
-
-    def days(self) -> list[dt.date]:
-        return date_range(self.first, self.last)
-
-
-def daily_hits(spark: SparkSession, data_dir: str) -> DailyHits:
-    """The date-partitioned hits, written once per application and shared by every incremental job.
-
-    Laying the fact table out by date once -- instead of once per job -- is
-    what lets each daily run read only its own partition.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STAGED_HITS:
-        events = web_events(spark, data_dir)
-        first, last = event_date_bounds(events)
-        path = f"{new_work_dir(spark, 'hits_by_date')}/events"
-        partitioned_write(events.withColumn("event_date", utc_date("event_time")), path, ["event_date"])
-        _STAGED_HITS[key] = DailyHits(spark.read.parquet(path), first, last)
-    return _STAGED_HITS[key]
+def event_days(spark: SparkSession, data_dir: str) -> list[dt.date]:
+    """Every date from the earliest to the latest hit, ascending."""
+    first, last = event_date_bounds(web_events(spark, data_dir))
+    return date_range(first, last) if first else []
 
 
 # --- date lists ---------------------------------------------------------------------------
@@ -81,14 +59,14 @@ def load_user_activity_day(spark: SparkSession, data_dir: str, table_path: str,
     and the day's hits; rerunning a day replaces its partition.
     """
     table = SnapshotTable.at(spark, table_path, "date", DateType())
-    prev = table.read(day - dt.timedelta(days=1))
-    table.write(act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["user_id"], day), day)
+    prev = table.read_previous(day, day - dt.timedelta(days=1))
+    table.write(act.datelist_step(prev, hits_of_day(spark, data_dir, day), ["user_id"], day), day)
 
 
 def user_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cumulative snapshots of each user's active dates, one partition per day."""
     path = f"{new_work_dir(spark, 'user_activity_datelist')}/users_cumulated"
-    for d in daily_hits(spark, data_dir).days():
+    for d in event_days(spark, data_dir):
         load_user_activity_day(spark, data_dir, path, d)
     return SnapshotTable.at(spark, path, "date", DateType()).read_all()
 
@@ -131,12 +109,12 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_host_activity_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
-    """One daily run of the host date lists: from the latest stored snapshot, add ``day`` for hosts
-    with hits and add new hosts; the snapshot is stored under ``day``.  A rerun adds nothing twice."""
+    """One daily run of the host date lists: from the latest snapshot before ``day``, add ``day`` for hosts
+    with hits and add new hosts; the snapshot is stored under ``day``.  Rerunning a day leaves it as it was."""
     table = SnapshotTable.at(spark, table_path, "current_date", DateType())
-    latest = table.latest()
+    latest = table.latest_before(day)
     prev = table.read(latest) if latest is not None else None
-    snap = act.datelist_step(prev, daily_hits(spark, data_dir).day(day), ["host"], day,
+    snap = act.datelist_step(prev, hits_of_day(spark, data_dir, day), ["host"], day,
                              dates_col="host_activity_datelist")
     table.write(snap, day)
 
@@ -144,11 +122,11 @@ def load_host_activity_day(spark: SparkSession, data_dir: str, table_path: str,
 def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the host date lists one day at a time; returns the last day's snapshot."""
     path = f"{new_work_dir(spark, 'host_activity_datelist_incremental')}/hosts_cumulated"
-    hits = daily_hits(spark, data_dir)
-    for d in hits.days():
+    days = event_days(spark, data_dir)
+    for d in days:
         load_host_activity_day(spark, data_dir, path, d)
     table = SnapshotTable.at(spark, path, "current_date", DateType())
-    return table.read(hits.last).withColumn("current_date", lit_date(hits.last))
+    return table.read(days[-1]).withColumn("current_date", lit_date(days[-1]))
 
 
 # --- monthly arrays ---------------------------------------------------------------------------
@@ -156,7 +134,7 @@ def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> Da
 def _month_so_far(table: SnapshotTable, day: dt.date) -> DataFrame | None:
     """The stored rows of ``day``'s month as of the day before (None on the month's first day)."""
     prev_day = day - dt.timedelta(days=1)
-    return table.read(prev_day) if prev_day.month == day.month else None
+    return table.read_previous(day, prev_day) if prev_day.month == day.month else None
 
 
 def _month_end_rows(table: SnapshotTable, days: list[dt.date]) -> DataFrame:
@@ -167,26 +145,35 @@ def _month_end_rows(table: SnapshotTable, days: list[dt.date]) -> DataFrame:
     return table.read_all().filter(F.col("ds").isin(sorted(last_of_month.values())))
 
 
+def _upsert_slots(table: UpsertedTable, today: DataFrame, key: str, day: dt.date, arrays: dict[str, str]) -> None:
+    """Writes one day's values into their slot of the month's arrays; keys seen for the first time get a row."""
+    month = day.replace(day=1)
+    stored = table.read(month)
+    before = None if stored is None else stored.select(key, *arrays)
+    table.write(act.slot_arrays_step(before, today, [key], day, arrays, fill=0), month)
+
+
+def _monthly_arrays(table: UpsertedTable, arrays: list[str], last_day: dt.date) -> DataFrame:
+    """All months' rows, every array with one slot per day up to ``last_day``."""
+    slots = act.month_slots(F.col(table.partition_col), last_day)
+    return table.read_all().withColumns({a: act.filled_slots(a, slots) for a in arrays})
+
+
 def load_metric_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
-    """One daily upsert of the monthly metric arrays: every row of the month gets slot
-    ``dayofmonth(day)`` (0 without hits) and new users get a row; stored as version ``day``."""
-    table = SnapshotTable.at(spark, table_path, "ds", DateType())
-    prev = _month_so_far(table, day)
-    today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
+    """One daily upsert of the monthly metric arrays; rerunning a day rewrites its slot and no other."""
+    today = (hits_of_day(spark, data_dir, day).filter(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
-    p = prev.select("user_id", "metric_array") if prev is not None else None
-    out = act.slot_arrays_step(p, today, ["user_id"], day, {"metric_array": "_hits"}, fill=0)
-    table.write(out.select("user_id", F.lit(day.replace(day=1)).cast("date").alias("month_start"),
-                           F.lit("site_hits").alias("metric_name"), "metric_array"), day)
+    _upsert_slots(UpsertedTable(spark, table_path, "month_start"), today, "user_id", day, {"metric_array": "_hits"})
 
 
 def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly per-user daily hit counts, upserted day by day (0 for idle days)."""
     path = f"{new_work_dir(spark, 'user_monthly_metric_arrays')}/array_metrics"
-    days = daily_hits(spark, data_dir).days()
+    days = event_days(spark, data_dir)
     for d in days:
         load_metric_arrays_day(spark, data_dir, path, d)
-    return _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days).drop("ds")
+    return _monthly_arrays(UpsertedTable(spark, path, "month_start"), ["metric_array"], days[-1]).select(
+        "user_id", "month_start", F.lit("site_hits").alias("metric_name"), "metric_array")
 
 
 def monthly_metric_arrays_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +190,7 @@ def load_hit_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day
     """One daily snapshot of the monthly hit arrays (NULL for idle days), from the day before's."""
     table = SnapshotTable.at(spark, table_path, "ds", DateType())
     prev = _month_so_far(table, day)
-    today = (daily_hits(spark, data_dir).day(day).filter(F.col("user_id").isNotNull())
+    today = (hits_of_day(spark, data_dir, day).filter(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
     p = prev.select("user_id", "hit_array", "first_found_date") if prev is not None else None
     found = F.least(F.col("first_found_date") if prev is not None else F.lit(None).cast("date"),
@@ -217,7 +204,7 @@ def load_hit_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day
 def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly per-user hit arrays with NULL for idle days, snapshotted daily."""
     path = f"{new_work_dir(spark, 'user_monthly_hit_arrays')}/monthly_user_site_hits"
-    days = daily_hits(spark, data_dir).days()
+    days = event_days(spark, data_dir)
     for d in days:
         load_hit_arrays_day(spark, data_dir, path, d)
     rows = _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days)
@@ -226,24 +213,20 @@ def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_host_activity_reduced_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily upsert of the per-(month, host) hit and distinct-visitor arrays."""
-    table = SnapshotTable.at(spark, table_path, "ds", DateType())
-    prev = _month_so_far(table, day)
-    today = daily_hits(spark, data_dir).day(day).groupBy("host").agg(
+    today = hits_of_day(spark, data_dir, day).groupBy("host").agg(
         F.count(F.lit(1)).alias("_hits"), F.count_distinct("user_id").alias("_visitors"))
-    p = prev.select("host", "hit_array", "unique_visitors_array") if prev is not None else None
-    out = act.slot_arrays_step(p, today, ["host"], day,
-                               {"hit_array": "_hits", "unique_visitors_array": "_visitors"}, fill=0)
-    table.write(out.select(F.lit(day.replace(day=1)).cast("date").alias("month"), "host", "hit_array",
-                           "unique_visitors_array"), day)
+    _upsert_slots(UpsertedTable(spark, table_path, "month"), today, "host", day,
+                  {"hit_array": "_hits", "unique_visitors_array": "_visitors"})
 
 
 def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (month, host) daily hit and exact distinct-visitor arrays, upserted day by day."""
     path = f"{new_work_dir(spark, 'host_activity_reduced')}/host_activity_reduced"
-    days = daily_hits(spark, data_dir).days()
+    days = event_days(spark, data_dir)
     for d in days:
         load_host_activity_reduced_day(spark, data_dir, path, d)
-    return _month_end_rows(SnapshotTable.at(spark, path, "ds", DateType()), days).drop("ds")
+    return _monthly_arrays(UpsertedTable(spark, path, "month"), ["hit_array", "unique_visitors_array"], days[-1]).select(
+        "month", "host", "hit_array", "unique_visitors_array")
 
 
 def metric_array_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,23 +242,13 @@ def metric_array_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_hits_slot_sums(spark: SparkSession, data_dir: str, ds: dt.date = SLOT_SUMS_PARTITION) -> DataFrame:
     """Totals of the first three daily slots, reading only partition ``ds`` of the hit arrays."""
-    work = new_work_dir(spark, "monthly_hits_slot_sums")
-    ev = web_events(spark, data_dir)
     month = ds.replace(day=1)
-    daily = (ev.filter(F.col("user_id").isNotNull())
-             .withColumn("d", utc_date("event_time"))
-             .filter((F.col("d") >= lit_date(month)) & (F.col("d") <= lit_date(ds)))
-             .groupBy("user_id", "d").agg(F.count(F.lit(1)).alias("hits")))
-    snapshots = None
-    for part in date_range(month, ds):
-        snap = act.slot_arrays_backfill(daily.filter(F.col("d") <= lit_date(part)), ["user_id"], "d",
-                                        {"hit_array": "hits"}, part, fill=None)
-        snap = snap.withColumn("date_partition", lit_date(part))
-        snapshots = snap if snapshots is None else snapshots.unionByName(snap)
-    path = f"{work}/monthly_user_site_hits"
-    partitioned_write(snapshots, path, ["date_partition"])
-    part = spark.read.parquet(path).filter(F.col("date_partition") == lit_date(ds))
-    return act.array_slot_sums(part, ["month_start"], "hit_array", [1, 2, 3],
+    path = f"{new_work_dir(spark, 'monthly_hits_slot_sums')}/monthly_user_site_hits"
+    so_far = web_events(spark, data_dir).filter(between_utc_dates("event_time", month, ds) & F.col("user_id").isNotNull())
+    daily = so_far.groupBy("user_id", utc_date("event_time").alias("d")).agg(F.count(F.lit(1)).alias("hits"))
+    table = SnapshotTable.at(spark, path, "date_partition", DateType())
+    table.write(act.slot_arrays_backfill(daily, ["user_id"], "d", {"hit_array": "hits"}, ds, fill=None), ds)
+    return act.array_slot_sums(table.read(ds), ["month_start"], "hit_array", [1, 2, 3],
                                ["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"])
 
 
@@ -299,17 +272,17 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_growth_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily run of the lifecycle table from the day before's rows and the day's hits."""
     table = SnapshotTable.at(spark, table_path, "date", DateType())
-    prev = table.read(day - dt.timedelta(days=1))
-    table.write(gr.growth_accounting_step(prev, daily_hits(spark, data_dir).day(day), "user_id", day), day)
+    prev = table.read_previous(day, day - dt.timedelta(days=1))
+    table.write(gr.growth_accounting_step(prev, hits_of_day(spark, data_dir, day), "user_id", day), day)
 
 
 def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle table loaded day by day; returns the last day's rows."""
     path = f"{new_work_dir(spark, 'growth_accounting_step')}/users_growth_accounting"
-    hits = daily_hits(spark, data_dir)
-    for d in hits.days():
+    days = event_days(spark, data_dir)
+    for d in days:
         load_growth_day(spark, data_dir, path, d)
-    return SnapshotTable.at(spark, path, "date", DateType()).read(hits.last).withColumn("date", lit_date(hits.last))
+    return SnapshotTable.at(spark, path, "date", DateType()).read(days[-1]).withColumn("date", lit_date(days[-1]))
 
 
 def growth_state_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

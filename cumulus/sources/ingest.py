@@ -38,14 +38,14 @@ def ingest_partitioned(df: DataFrame, target: str, quarantine: str, required: Se
                        ts_col: str = "event_time", date_col: str = "event_date") -> DataFrame:
     """Split ``df`` into valid rows and a quarantine, and write valid rows partitioned by date.
 
-    Rows missing a required column are appended to ``quarantine`` with their reasons.
-    Valid rows get the UTC ``date_col`` of ``ts_col`` and are written with
+    Rows missing a required column go to ``quarantine`` with their reasons, in
+    place of those of an earlier load into it.  Valid rows get the UTC ``date_col`` of ``ts_col`` and are written with
     dynamic partition overwrite, so a rerun replaces only the dates it loads.
     Returns the written table scanned back.
     """
     flagged = df.withColumn("_reasons", missing_reasons(required))
     bad = flagged.filter(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
-    bad.write.mode("append").parquet(quarantine)
+    bad.write.mode("overwrite").parquet(quarantine)
     good = flagged.filter(F.size("_reasons") == 0).drop("_reasons").withColumn(date_col, utc_date(ts_col))
     partitioned_write(good, target, [date_col])
     return df.sparkSession.read.parquet(target).select(*df.columns, date_col)

@@ -9,12 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-PAYLOAD_SCHEMA = StructType([StructField(n, StringType()) for n in
-                             ("url", "referrer", "user_agent", "host", "ip", "headers", "event_time")])
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 MESSAGE_KEYS = ["topic_partition", "msg_offset"]
 
 
@@ -23,6 +20,19 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
 
 
+def json_object(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON object and nothing else; NULL for anything else.
+
+    The parser stops after the first value.  Put in an array and in an object,
+    no text that goes on after its value closes both, so neither is accepted.
+    An object that names a field twice is malformed.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}")))
+    value = F.try_variant_get(in_object, "$.p", "variant")
+    return F.when(in_array.isNotNull() & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
@@ -33,18 +43,18 @@ def parse_hits(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     A payload that is not a JSON object gets ``['malformed_json']`` and NULL
     fields.  Otherwise reasons are missing_event_time (absent, NULL or
     empty), bad_event_time (present but not in the exact form), and
-    missing_host / missing_url / missing_ip (absent, NULL or empty).
+    missing_host / missing_url / missing_ip (absent, empty or not a string).
     Stateless and column-only, so it serves batch and streaming alike.
     """
-    # The payload is parsed once: ``inline`` hands the parsed fields on as columns, which also keeps
+    # The payload is parsed once: ``inline`` hands the parsed value on as a column, which also keeps
     # later filters from being pushed into (and re-running) the JSON parse.
     keep = [c for c in raw.columns if keep_payload or c != "payload"]
-    parsed_once = F.struct(F.json_object_keys("payload").isNotNull().alias("_obj"),
-                           F.from_json("payload", PAYLOAD_SCHEMA).alias("_p"))
-    p = raw.select(*raw.columns, F.inline_outer(F.array(parsed_once)))
-    obj = F.col("_obj")
-    field = {n: F.when(obj, F.col("_p")[n]) for n in ("url", "host", "ip", "referrer", "event_time")}
-    et_text = field["event_time"]
+    p = raw.select(*raw.columns, F.inline_outer(F.array(F.struct(json_object(F.col("payload")).alias("_json")))))
+    obj = F.col("_json").isNotNull()
+    value = {n: F.try_variant_get("_json", f"$.{n}", "variant") for n in ("url", "host", "ip", "referrer", "event_time")}
+    field = {n: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")) for n, v in value.items()}
+    # A time that is not a string is there, but not in the right form.
+    et_text = F.when(F.schema_of_variant(value["event_time"]) != "VOID", F.coalesce(field["event_time"], F.lit("?")))
     parsed = parse_event_time(et_text)
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(_blank(et_text), F.lit("missing_event_time")),

@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of one partition brought together before a partitioned write, so files follow the data's size.
+
+    Spark splits a large partition over several tasks and packs small ones
+    into one; without this every task writes a file into every partition.
+    """
+    return df.hint("rebalance", *by)
+
+
 def table_load(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and scan it back.
 
@@ -15,10 +24,10 @@ def table_load(df: DataFrame, path: str, mode: str = "errorifexists", partition_
     ``append`` adds rows and ``overwrite`` replaces the table.  Reading back
     gives a short lineage for whatever consumes the table next.
     """
-    w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        clustered(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
@@ -27,7 +36,7 @@ def partitioned_write(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
     Partitions of ``path`` that ``df`` does not touch are left as they are.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
@@ -37,16 +46,17 @@ def sorted_write(df: DataFrame, path: str, partition_by: Sequence[str], sort_by:
 
     ``scope="local"`` range-partitions on the sort key (plus the remaining
     columns as tie-breakers, so a hot key still splits over tasks) and sorts
-    within each task; ``scope="global"`` sorts the whole table.  Either way
+    within each task, as many as the data's size calls for unless ``n`` is
+    given; ``scope="global"`` sorts the whole table, likewise.  Either way
     every written file is sorted by ``sort_by``.  ``scope="none"`` writes as is.
     """
     keys = list(sort_by)
+    spread = keys + [c for c in df.columns if c not in keys][:2]
     if scope == "global":
-        out = df.orderBy(*keys)
+        out = df.orderBy(*spread)
     elif scope == "local":
-        spread = keys + [c for c in df.columns if c not in keys][:2]
-        parts = n or df.sparkSession.sparkContext.defaultParallelism
-        out = df.repartitionByRange(parts, *spread).sortWithinPartitions(*keys)
+        ranged = df.repartitionByRange(n, *spread) if n else df.repartitionByRange(*spread)
+        out = ranged.sortWithinPartitions(*keys)
     elif scope == "none":
         out = df
     else:

@@ -16,14 +16,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StructType
 
+from cumulus.sources.files import folder_names
+
 _HANDLES: dict[tuple[str, str], "SnapshotTable"] = {}
 
 
+class MissingPeriod(RuntimeError):
+    """A period cannot be built because the one before it was not loaded."""
+
+
 class SnapshotTable:
     """A Parquet table partitioned by one column, written one partition at a time."""
 
@@ -73,25 +78,70 @@ class SnapshotTable:
         self._schema = self._schema or df.schema
         return df
 
+    def read_previous(self, value, previous) -> DataFrame | None:
+        """The partition ``previous`` that the run of ``value`` builds on; None for the table's first period.
+
+        Starting from nothing although earlier periods are stored would lose
+        their history, so a skipped period stops the run.
+        """
+        if previous not in self._known() and any(p < value for p in self._known()):
+            raise MissingPeriod(f"{self.path}: {self.partition_col}={self._text(value)} builds on {self._text(previous)}, "
+                                "which is not stored; load that first")
+        return self.read(previous)
+
     def _known(self) -> set:
         if self._parts is None:
-            try:
-                files = self.spark.read.parquet(self.path).inputFiles()
-            except AnalysisException:
-                files = []
-            marker = f"/{self.partition_col}="
-            self._parts = {self._value(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+            marker = f"{self.partition_col}="
+            self._parts = {self._value(name.removeprefix(marker)) for name in folder_names(self.spark, self.path)
+                           if name.startswith(marker)}
         return self._parts
 
     def partitions(self) -> list:
         """The stored partition values, ascending."""
         return sorted(self._known())
 
-    def latest(self):
-        parts = self.partitions()
-        return parts[-1] if parts else None
+    def latest_before(self, value):
+        """The last stored partition before ``value``, or None."""
+        return max((p for p in self._known() if p < value), default=None)
 
     def read_all(self) -> DataFrame:
         """Every stored partition, with the partition column appended."""
         df = self.spark.read.option("basePath", self.path).parquet(self.path)
         return df.withColumn(self.partition_col, F.col(self.partition_col).cast(self.partition_type))
+
+
+class UpsertedTable:
+    """A Parquet table whose partitions are updated in place: each update writes the next version of one partition.
+
+    Files are never changed while they are read; readers take a partition's
+    latest complete version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark, self.path, self.partition_col = spark, path.rstrip("/"), partition_col
+
+    def _version(self, value: str) -> int:
+        folder = f"{self.path}/{self.partition_col}={value}"
+        complete = (int(name.removeprefix("version=")) for name in folder_names(self.spark, folder)
+                    if "_SUCCESS" in folder_names(self.spark, f"{folder}/{name}"))
+        return max(complete, default=0)
+
+    def _folder(self, value: str, version: int) -> str:
+        return f"{self.path}/{self.partition_col}={value}/version={version}"
+
+    def read(self, value: dt.date) -> DataFrame | None:
+        """The rows of one partition, or None if it has none yet."""
+        version = self._version(value.isoformat())
+        return self.spark.read.parquet(self._folder(value.isoformat(), version)) if version else None
+
+    def write(self, rows: DataFrame, value: dt.date) -> None:
+        """Replaces one partition; ``rows`` may be made from what ``read`` returned."""
+        text = value.isoformat()
+        rows.drop(self.partition_col).write.mode("overwrite").parquet(self._folder(text, self._version(text) + 1))
+
+    def read_all(self) -> DataFrame:
+        """Every partition's latest version, with the partition column appended."""
+        values = [name.split("=", 1)[1] for name in folder_names(self.spark, self.path) if "=" in name]
+        latest = [self._folder(v, self._version(v)) for v in values]
+        rows = self.spark.read.option("basePath", self.path).parquet(*latest)
+        return rows.drop("version").withColumn(self.partition_col, F.col(self.partition_col).cast("date"))

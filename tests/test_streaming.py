@@ -82,6 +82,18 @@ def test_invalid_messages_go_to_dead_letter(spark):
                        2: (False, ["bad_event_time"]), 3: (False, ["missing_ip"]), 4: (True, [])}
 
 
+def test_payloads_must_be_json_objects_with_string_fields(spark):
+    # Made-up payloads for the test: each differs from a valid one in a single way.
+    good = '{"url": "/", "host": "h", "ip": "1.2.3.4", "event_time": "2023-01-01T00:00:00.000Z"}'
+    payloads = [good, f" {good} ", good + " and more", good + good, good + "," + good, good + "],[" + good, good.replace('"', "'"), "null", "",
+                good.replace('"/"', "7"), good.replace('"h"', "null"), good.replace('"2023-01-01T00:00:00.000Z"', "2023"),
+                good.replace("00Z", "00Z\\n"), good[:-1] + ', "referrer": 5}']
+    raw = spark.createDataFrame([(0, i, T0, None, p) for i, p in enumerate(payloads)], RAW_SCHEMA)
+    bad = ["malformed_json"]
+    assert [r.reasons for r in parse_hits(raw).orderBy("msg_offset").collect()] == [
+        [], [], bad, bad, bad, bad, bad, bad, bad, ["missing_url"], ["missing_host"], ["bad_event_time"], ["bad_event_time"], []]
+
+
 def test_restarts_match_one_run_and_write_each_window_once(spark):
     msgs = random_messages(300, 21)
     root = new_work_dir(spark, "test_restart")
