@@ -57,8 +57,8 @@ class PieceEncoder:
         framed = pc.binary_join_element_wise("", pc.replace_substring(texts, "\n", " \n"), "\n")
         pieces = pc.split_pattern(framed, " ")
         flat = pieces.flatten().dictionary_encode()
-        encoded, odd = self._pieces(flat.dictionary.to_pylist())
-        sizes = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
+        encoded, odd = self._pieces(flat.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
         which = flat.indices.to_numpy()
         own = sizes[which]
         ids = np.frombuffer(b"".join(encoded), dtype="<u4")[ranges((np.cumsum(sizes) - sizes)[which], own)]
@@ -73,19 +73,21 @@ class PieceEncoder:
 
     def _pieces(self, pieces: list[str]) -> tuple[list[bytes], np.ndarray]:
         """The ids of each piece, and which pieces are odd; those have none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         encoded, odd = [*map(self.known.get, pieces)], np.zeros(len(pieces), dtype=bool)
         missing = [i for i, own in enumerate(encoded) if own is None]
         words = [word if (word := pieces[i].rstrip(MARKS))[-1:].isalnum() else pieces[i] for i in missing]
-        new = [*{w for w in words if w not in self.known and not _odd(w)}]
+        new = [w for w in {*words}.difference(self.known) if not _odd(w)]
         self.known.update(zip(new, self.encode([*map(_source, new)])))
         for i, word in zip(missing, words):
-            if _odd(word):
+            own = self.known.get(word)
+            if own is None:
                 encoded[i], odd[i] = b"", True
+            elif word == pieces[i]:
+                encoded[i] = own
             else:
-                encoded[i] = self.known[word] + self._marks(pieces[i][len(word):])
-                self.known[pieces[i]] = encoded[i]
+                encoded[i] = self.known[pieces[i]] = own + self._marks(pieces[i][len(word):])
+        if len(self.known) > REMEMBERED:  # the latest stay, the frequent ones among them
+            self.known = {piece: own for piece, own, o in zip(pieces, encoded, odd) if not o}
         return encoded, odd
 
     def _marks(self, marks: str) -> bytes:

@@ -80,7 +80,7 @@ def _encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceEncoder(lambda texts: (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(
+    return PieceEncoder(lambda texts: (struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(
         texts, add_special_tokens=False)))
 
 
