@@ -18,9 +18,10 @@ from cumulus.functions.dates import between_utc_dates, date_range, lit_date, utc
 from cumulus.operators import activity as act
 from cumulus.operators import growth as gr
 from cumulus.operators.validate import array_length_audit
+from cumulus.sources.ingest import read_declared
 from cumulus.sources.sinks import table_load
 from cumulus.sources.snapshots import SnapshotTable, UpsertedTable
-from cumulus.sources.tables import read_table
+from cumulus.sources.tables import read_table, table_path
 from cumulus.workspace import new_work_dir
 
 BITMASK_AS_OF = dt.date(2023, 3, 31)
@@ -29,7 +30,7 @@ SLOT_SUMS_PARTITION = dt.date(2023, 3, 3)
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_events")
+    return read_declared(spark, table_path(data_dir, "web_events"))
 
 
 def event_date_bounds(events: DataFrame) -> tuple[dt.date, dt.date]:
@@ -129,6 +130,10 @@ def host_activity_datelist_incremental(spark: SparkSession, data_dir: str) -> Da
     return table.read(days[-1]).withColumn("current_date", lit_date(days[-1]))
 
 
+USER_MONTHS = "user_id bigint, metric_array array<bigint>"
+HOST_MONTHS = "host string, hit_array array<bigint>, unique_visitors_array array<bigint>"
+
+
 # --- monthly arrays ---------------------------------------------------------------------------
 
 def _month_so_far(table: SnapshotTable, day: dt.date) -> DataFrame | None:
@@ -163,7 +168,7 @@ def load_metric_arrays_day(spark: SparkSession, data_dir: str, table_path: str,
     """One daily upsert of the monthly metric arrays; rerunning a day rewrites its slot and no other."""
     today = (hits_of_day(spark, data_dir, day).filter(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
-    _upsert_slots(UpsertedTable(spark, table_path, "month_start"), today, "user_id", day, {"metric_array": "_hits"})
+    _upsert_slots(UpsertedTable(spark, table_path, "month_start", USER_MONTHS), today, "user_id", day, {"metric_array": "_hits"})
 
 
 def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,7 @@ def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     days = event_days(spark, data_dir)
     for d in days:
         load_metric_arrays_day(spark, data_dir, path, d)
-    return _monthly_arrays(UpsertedTable(spark, path, "month_start"), ["metric_array"], days[-1]).select(
+    return _monthly_arrays(UpsertedTable(spark, path, "month_start", USER_MONTHS), ["metric_array"], days[-1]).select(
         "user_id", "month_start", F.lit("site_hits").alias("metric_name"), "metric_array")
 
 
@@ -215,7 +220,7 @@ def load_host_activity_reduced_day(spark: SparkSession, data_dir: str, table_pat
     """One daily upsert of the per-(month, host) hit and distinct-visitor arrays."""
     today = hits_of_day(spark, data_dir, day).groupBy("host").agg(
         F.count(F.lit(1)).alias("_hits"), F.count_distinct("user_id").alias("_visitors"))
-    _upsert_slots(UpsertedTable(spark, table_path, "month"), today, "host", day,
+    _upsert_slots(UpsertedTable(spark, table_path, "month", HOST_MONTHS), today, "host", day,
                   {"hit_array": "_hits", "unique_visitors_array": "_visitors"})
 
 
@@ -225,7 +230,7 @@ def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     days = event_days(spark, data_dir)
     for d in days:
         load_host_activity_reduced_day(spark, data_dir, path, d)
-    return _monthly_arrays(UpsertedTable(spark, path, "month"), ["hit_array", "unique_visitors_array"], days[-1]).select(
+    return _monthly_arrays(UpsertedTable(spark, path, "month", HOST_MONTHS), ["hit_array", "unique_visitors_array"], days[-1]).select(
         "month", "host", "hit_array", "unique_visitors_array")
 
 

@@ -117,8 +117,8 @@ class UpsertedTable:
     latest complete version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str):
-        self.spark, self.path, self.partition_col = spark, path.rstrip("/"), partition_col
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, schema: str):
+        self.spark, self.path, self.partition_col, self.schema = spark, path.rstrip("/"), partition_col, schema
 
     def _version(self, value: str) -> int:
         folder = f"{self.path}/{self.partition_col}={value}"
@@ -132,7 +132,7 @@ class UpsertedTable:
     def read(self, value: dt.date) -> DataFrame | None:
         """The rows of one partition, or None if it has none yet."""
         version = self._version(value.isoformat())
-        return self.spark.read.parquet(self._folder(value.isoformat(), version)) if version else None
+        return self.spark.read.schema(self.schema).parquet(self._folder(value.isoformat(), version)) if version else None
 
     def write(self, rows: DataFrame, value: dt.date) -> None:
         """Replaces one partition; ``rows`` may be made from what ``read`` returned."""
