@@ -100,7 +100,7 @@ class LineIndex:
         suspects = self.references
         if self.filters is not None:
             shared = suspects.sparkSession.sparkContext.broadcast(self.filters)
-            suspects = suspects.withColumn("shard", _shard(F.col("line"), self.shards)).mapInPandas(
+            suspects = suspects.withColumn("shard", _shard(F.col("line"), self.shards)).mapInArrow(
                 lambda batches: _known(batches, shared), suspects.schema)
         kept_here = F.col("doc_id").eqNullSafe(F.col("last_doc"))
         return suspects.join(self.repeated, "line").where(~kept_here).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -128,13 +128,15 @@ def _changed_filters(filters: dict[int, CuckooFilter], shards: int, changes: Dat
     return filters | tables
 
 
-def _known(batches: Iterator[pd.DataFrame], shared) -> Iterator[pd.DataFrame]:
+def _known(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """The rows whose lines the filter of their shard knows."""
     for batch in batches:
+        shards, lines = batch.column("shard").to_numpy(), np.array(batch.column("line").to_pylist(), dtype=object)
         known = np.zeros(len(batch), dtype=bool)
-        for shard, rows in batch.groupby("shard").indices.items():
-            if shard in shared.value:
-                known[rows] = shared.value[shard].contains(list(batch.line.iloc[rows]))
-        yield batch.loc[known, ["doc_id", "line"]]
+        for shard in np.intersect1d(shards, [*shared.value]):
+            rows = np.flatnonzero(shards == shard)
+            known[rows] = shared.value[shard].contains(lines[rows].tolist())
+        yield batch.select(["doc_id", "line"]).filter(pa.array(known))
 
 
 def _cut(text: Column, lines: Column, min_chars: int) -> Column:
