@@ -2,40 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.ip import ipv4_to_long
-from cumulus.operators.joins import broadcast_if_small
 
 BIN_BITS = 16
 
 
-def binned_ranges(ranges: DataFrame, bin_bits: int = BIN_BITS) -> DataFrame:
-    """One row per (block, address bin it touches), for an equi-join on the bin.
+def binned_ranges(ranges: DataFrame, fields: Sequence[str], bin_bits: int = BIN_BITS) -> DataFrame:
+    """One row per address bin with the blocks that touch it, the largest ip_from first: (_bin, _blocks).
 
-    With non-overlapping blocks the output has at most
-    ``2**(32 - bin_bits) + blocks`` rows, whatever the block sizes.
+    With non-overlapping blocks there are at most ``2**(32 - bin_bits) +
+    blocks`` of them in all, whatever the block sizes.
     """
-    return ranges.select("*", F.explode(F.sequence(F.shiftright("ip_from", bin_bits),
-                                                   F.shiftright("ip_to", bin_bits))).alias("_bin"))
+    touched = F.sequence(F.shiftright("ip_from", bin_bits), F.shiftright("ip_to", bin_bits))
+    return (ranges.select(F.struct("ip_from", "ip_to", F.struct(*fields).alias("place")).alias("_block"), F.explode(touched).alias("_bin"))
+            .groupBy("_bin").agg(F.sort_array(F.collect_list("_block"), asc=False).alias("_blocks")))
 
 
-def geo_lookup(df: DataFrame, ip_number: str, ranges: DataFrame, fields=("country", "state", "city"),
+def geo_lookup(df: DataFrame, ip_number: str, ranges: DataFrame, fields: Sequence[str] = ("country", "state", "city"),
                bin_bits: int = BIN_BITS) -> DataFrame:
     """Attach the fields of the block with ip_from <= n <= ip_to (largest ip_from) to each row.
 
-    An equi-join on the address bin with a residual range test instead of a
-    nested-loop join.  Rows without a match keep NULL fields.  The binned
-    block table is broadcast when its size is proven small.
+    One plain join on the address bin, which Spark broadcasts if the blocks
+    are few and otherwise splits where one address has very many rows; the
+    block is then picked inside the row.  Rows without a match keep NULL fields.
     """
-    bins = binned_ranges(ranges.select("ip_from", "ip_to", *fields), bin_bits)
-    keys = df.select(ip_number).filter(F.col(ip_number).isNotNull()).distinct()
-    matched = (keys.join(broadcast_if_small(bins), F.shiftright(F.col(ip_number), bin_bits) == F.col("_bin"))
-               .filter((F.col("ip_from") <= F.col(ip_number)) & (F.col(ip_number) <= F.col("ip_to")))
-               .groupBy(ip_number).agg(F.max_by(F.struct(*fields), F.col("ip_from")).alias("_geo")))
-    return df.join(matched, ip_number, "left").select(
-        *df.columns, *[F.col(f"_geo.{f}").alias(f) for f in fields])
+    n = F.col(ip_number)
+    joined = df.withColumn("_bin", F.shiftright(n, bin_bits)).join(binned_ranges(ranges, fields, bin_bits), "_bin", "left")
+    block = F.get(F.filter("_blocks", lambda b: (b["ip_from"] <= n) & (n <= b["ip_to"])), F.lit(0))
+    return joined.withColumn("_geo", block["place"]).select(*df.columns, *[F.col(f"_geo.{f}").alias(f) for f in fields])
 
 
 def geodata_json(country: Column, state: Column, city: Column, matched: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Joins and enrichment: size-checked broadcasts, left and strict enrichment, rollups."""
+"""Joins and enrichment: star joins, left and strict enrichment, rollups."""
 
 from __future__ import annotations
 
@@ -7,30 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def broadcast_star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
+    """Attach dimensions to a fact table; ``dims`` holds (dimension, join keys, join type) triples.
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it provably has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The proof is a bounded count: at most ``max_rows + 1`` rows are counted,
-    so checking a huge table stops early.  Beyond the bound the join falls
-    back to a shuffle (sort-merge) join, and adaptive execution may still
-    broadcast it from runtime statistics.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def broadcast_star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], str]],
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Attach small dimensions to a fact table; each dimension is broadcast if its size allows.
-
-    ``dims`` holds (dimension, join keys, join type) triples.
+    No broadcast is forced: Spark broadcasts a dimension whose measured size
+    is under its threshold, and shuffles the others, splitting busy keys.
     """
     out = fact
     for dim, keys, how in dims:
-        out = out.join(broadcast_if_small(dim, max_rows), list(keys), how)
+        out = out.join(dim, list(keys), how)
     return out
 
 

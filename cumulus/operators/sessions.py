@@ -20,19 +20,37 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
     these bins (at most one per key and gap-length of time, however hot the
     key) are then ordered per key to find the session breaks.
     """
-    gap_us = gap_seconds * 1_000_000
-    bins = (events.groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(gap_us)).alias("_bin"))
-            .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*keys).orderBy("_lo")
-    prev_hi = F.lag("_hi").over(w)
-    brk = F.when(prev_hi.isNull() | ((F.unix_micros("_lo") - F.unix_micros(prev_hi)) > gap_us), 1).otherwise(0)
-    marked = bins.withColumn("_brk", brk).withColumn(
-        "_sid", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (marked.groupBy(*keys, "_sid")
-            .agg(F.min("_lo").alias("session_start"),
-                 (F.max("_hi") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-                 F.sum("_n").cast("bigint").alias("num_events"))
-            .drop("_sid"))
+    return closed_sessions(merge_sessions(session_parts(events, keys, ts, gap_seconds), keys, gap_seconds), gap_seconds)
+
+
+def session_parts(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 300) -> DataFrame:
+    """Events folded into time bins one gap wide: (keys, session_start, last_event, num_events)."""
+    return (events.groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(gap_seconds * 1_000_000)).alias("_bin"))
+            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("last_event"), F.count(F.lit(1)).alias("num_events"))
+            .drop("_bin"))
+
+
+def merge_sessions(parts: DataFrame, keys: Sequence[str], gap_seconds: int = 300) -> DataFrame:
+    """Joins parts of sessions (keys, session_start, last_event, num_events) that lie within the gap of each other.
+
+    Parts may overlap, so stored sessions can be merged with those of messages
+    that came later: such a message lengthens a session, starts one or joins two.
+    """
+    w = Window.partitionBy(*keys).orderBy("session_start", "last_event")
+    before = F.max("last_event").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(before) > gap_seconds * 1_000_000
+    numbered = parts.withColumn("_first", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "_sid", F.sum("_first").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy(*keys, "_sid")
+            .agg(F.min("session_start").alias("session_start"), F.max("last_event").alias("last_event"),
+                 F.sum("num_events").cast("bigint").alias("num_events")).drop("_sid"))
+
+
+def closed_sessions(sessions: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Sessions with their end, one gap after the last event, instead of that event."""
+    keys = [c for c in sessions.columns if c not in ("session_start", "last_event", "num_events")]
+    return sessions.select(*keys, "session_start", (F.col("last_event") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias(
+        "session_end"), "num_events")
 
 
 def session_stats(sessions: DataFrame, by: Sequence[str]) -> DataFrame:

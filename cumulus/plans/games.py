@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.text import number_text
 from cumulus.operators import graph, patterns
 from cumulus.operators.dedupe import dedupe_box_scores, dedupe_by_key, dedupe_games, dedupe_teams
-from cumulus.operators.joins import broadcast_if_small
+from cumulus.operators.joins import broadcast_star_join
 from cumulus.operators.validate import constraint_checks
 from cumulus.sources.sinks import table_load
 from cumulus.sources.tables import read_table
@@ -150,7 +150,7 @@ def game_details_team_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     t = dedupe_teams(read_table(spark, data_dir, "teams")).select(
         "team_id", F.col("nickname").alias("team_nickname"), "arena", "yearfounded")
     d = box_scores(spark, data_dir).select("game_id", "team_id", "player_id", "pts")
-    return d.join(broadcast_if_small(t), "team_id", "left").select(
+    return broadcast_star_join(d, [(t, ["team_id"], "left")]).select(
         "game_id", "team_id", "player_id", "pts", "team_nickname", "arena", "yearfounded")
 
 

@@ -3,7 +3,8 @@
 Stage one (``run_ingest``) consumes raw messages.  Each micro-batch is
 parsed and validated; invalid messages go to a dead-letter table with their
 reasons; valid ones get their arrival watermark, tumbling window and late
-flag, plus geolocation, and are written to the processed-events table.  Every
+flag, plus geolocation if the pipeline has a table of IP ranges, and are
+written to the processed-events table.  Every
 write is keyed by the micro-batch id and overwrites that batch's partition,
 so a batch replayed after a failure rewrites the same rows: the sinks are
 idempotent and the checkpoint makes the stream exactly-once end to end.  A
@@ -15,26 +16,26 @@ Later stages read the processed-events table as a stream:
 * ``run_window_counts`` -- hits per window and key set, append mode: each
   window is written once, when the watermark passes its end; late messages
   were already removed by stage one.
-* ``run_sessions`` -- sessions per (ip, host) with Spark's session windows.
+* ``run_sessions`` -- sessions per (ip, host) and statistics per host, stored
+  after each micro-batch; messages that come late, however late, correct them.
 * ``run_publish`` -- processed events as JSON messages keyed by IP.
 
-``close_windows`` / ``close_sessions`` mark the end of input: windows and
-sessions still open are computed once from the processed table and written
-beside the stream's own output, never duplicating what it already wrote.
+``close_windows`` marks the end of input: the windows still open are counted
+once from the processed table and written beside the stream's own output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from cumulus.operators import geo
-from cumulus.operators.sessions import sessionize
+from cumulus.operators.sessions import closed_sessions, merge_sessions, session_parts, session_stats
+from cumulus.sources.files import folder_names
 from cumulus.sources.raw_hits import parse_hits
 from cumulus.streaming.lateness import arrival_watermarks, flag_late
 
@@ -52,15 +53,14 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "
 class HitStreamPipeline:
     """Checkpoints and tables of one deployment of the pipeline, all under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, ip_ranges: DataFrame, *, delay_seconds: int = 15,
-                 window_seconds: int = 300, session_gap_seconds: int = 300, session_delay_seconds: int = 7200):
+    def __init__(self, spark: SparkSession, root: str, ip_ranges: DataFrame | None = None, *, delay_seconds: int = 15,
+                 window_seconds: int = 300, session_gap_seconds: int = 300):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ip_ranges = ip_ranges
         self.delay_seconds = delay_seconds
         self.window_seconds = window_seconds
         self.session_gap_seconds = session_gap_seconds
-        self.session_delay_seconds = session_delay_seconds
         self.processed = f"{self.root}/tables/processed_events"
         self.dead_letter = f"{self.root}/tables/dead_letter"
         self.progress = f"{self.root}/tables/progress"
@@ -73,19 +73,21 @@ class HitStreamPipeline:
         return f"{self.root}/tables/{name}"
 
     def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(path)
-        except AnalysisException:
+        """The table at ``path``, or None if nothing was written there yet."""
+        if not folder_names(self.spark, path):
             return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    def _before(self, table: str, batch_id: int | None = None) -> DataFrame | None:
+        """What the last batch before ``batch_id`` (by default the last of all) wrote to a table, or None."""
+        batches = [int(name.removeprefix("batch=")) for name in folder_names(self.spark, table) if name.startswith("batch=")]
+        last = max((b for b in batches if batch_id is None or b < batch_id), default=None)
+        return None if last is None else self.spark.read.parquet(f"{table}/batch={last}")
 
     def _carried_max(self, batch_id: int) -> int | None:
-        prog = self._read(self.progress)
-        if prog is None:
-            return None
-        return prog.filter(F.col("batch") < batch_id).agg(F.max("max_event_micros")).first()[0]
+        progress = self._before(self.progress, batch_id)
+        return None if progress is None else progress.first()["max_event_micros"]
 
     def _await(self, query) -> None:
         query.awaitTermination()
@@ -103,7 +105,8 @@ class HitStreamPipeline:
             carried = self._carried_max(batch_id)
             annotated = flag_late(arrival_watermarks(valid, delay_seconds=self.delay_seconds,
                                                      carried_max_micros=carried), size_seconds=self.window_seconds)
-            enriched = geo.geo_enrich(annotated, "ip", self.ip_ranges)
+            enriched = (annotated.withColumn("geodata", F.lit(None).cast("string")) if self.ip_ranges is None
+                        else geo.geo_enrich(annotated, "ip", self.ip_ranges))
             (enriched.select(*[f.name for f in PROCESSED_SCHEMA.fields])
              .write.mode("overwrite").parquet(f"{self.processed}/batch={batch_id}"))
             batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
@@ -146,27 +149,21 @@ class HitStreamPipeline:
         self._await(q)
         return q
 
-    def _close(self, name: str, complete: DataFrame, match: Sequence[str]) -> DataFrame:
-        emitted = self._read(self._sink(name))
-        closing_path = self._sink(name + "_closing")
-        if emitted is None:
-            remaining = complete
-        else:
-            e = emitted.select(*[F.col(c).alias(f"_e_{c}") for c in match])
-            cond = None
-            for c in match:
-                term = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-                cond = term if cond is None else cond & term
-            remaining = complete.join(e, cond, "left_anti")
-        remaining.write.mode("overwrite").parquet(closing_path)
-        closing = self.spark.read.parquet(closing_path)
-        return closing if emitted is None else emitted.unionByName(closing)
-
     def close_windows(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """End of input: write the windows still open once, and return every window."""
-        complete = (self.processed_events().filter(~F.col("late"))
-                    .groupBy("window_start", *keys).agg(F.count(F.lit(1)).alias("num_hits")))
-        return self._close(name, complete, ["window_start", *keys])
+        """End of input: write the windows still open once, and return every window.
+
+        The stream writes windows in the order in which they end, so those
+        after the last one that it wrote are open.
+        """
+        emitted = self._read(self._sink(name))
+        kept = self.processed_events().filter(~F.col("late"))
+        last = None if emitted is None else emitted.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        if last is not None:
+            kept = kept.filter(F.col("window_start") > F.timestamp_micros(F.lit(last)))
+        closing = self._sink(name + "_closing")
+        kept.groupBy("window_start", *keys).agg(F.count(F.lit(1)).alias("num_hits")).write.mode("overwrite").parquet(closing)
+        closed = self.spark.read.parquet(closing)
+        return closed if emitted is None else emitted.unionByName(closed)
 
     def late_messages(self) -> DataFrame:
         """Messages the windowed aggregates dropped, with the watermark they missed."""
@@ -174,29 +171,35 @@ class HitStreamPipeline:
             "topic_partition", "msg_offset", "event_time", "window_start", "watermark")
 
     # -- sessions ----------------------------------------------------------------------------------
+    def _session_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stored sessions merged with the batch's messages, as the sessions after this batch; likewise the statistics."""
+        stored = self._before(self._sink("sessions"), batch_id)
+        came = session_parts(batch, ["ip", "host"], "event_time", self.session_gap_seconds)
+        parts = came if stored is None else stored.unionByName(came)
+        path = f"{self._sink('sessions')}/batch={batch_id}"
+        merge_sessions(parts, ["ip", "host"], self.session_gap_seconds).write.mode("overwrite").parquet(path)
+        session_stats(self.spark.read.parquet(path), ["host"]).write.mode("overwrite").parquet(
+            f"{self._sink('host_session_stats')}/batch={batch_id}")
+
     def run_sessions(self, name: str = "sessions"):
-        """Append sessions per (ip, host) once the watermark closes them."""
-        s = self._processed_stream()
-        agg = (s.withWatermark("event_time", f"{self.session_delay_seconds} seconds")
-               .groupBy(F.session_window("event_time", f"{self.session_gap_seconds} seconds"), "ip", "host")
-               .agg(F.count(F.lit(1)).alias("num_events"))
-               .select("ip", "host", F.col("session_window.start").alias("session_start"),
-                       F.col("session_window.end").alias("session_end"), "num_events"))
-        q = (agg.writeStream.outputMode("append").format("parquet").option("path", self._sink(name))
+        """Bring the stored sessions and host statistics up to date with all processed events.
+
+        Each micro-batch writes a snapshot of its own from the one before, so a
+        batch that is run again after a failure counts nothing twice.
+        """
+        q = (self._processed_stream().writeStream.foreachBatch(self._session_batch)
              .option("checkpointLocation", self._checkpoint(name)).trigger(availableNow=True).start())
         self._await(q)
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                      for p in q.recentProgress for op in p.get("stateOperators", []))
-        if dropped:
-            raise RuntimeError(f"{dropped} messages arrived more than {self.session_delay_seconds} s late and were "
-                               "left out of their sessions; raise session_delay_seconds")
         return q
 
-    def close_sessions(self, name: str = "sessions") -> DataFrame:
-        """End of input: write the sessions still open once, and return every session."""
-        complete = sessionize(self.processed_events(), ["ip", "host"], "event_time", self.session_gap_seconds)
-        return self._close(name, complete.select("ip", "host", "session_start", "session_end", "num_events"),
-                           ["ip", "host", "session_start"])
+    def sessions(self) -> DataFrame | None:
+        """Every session so far, those still open included; None before the first message."""
+        stored = self._before(self._sink("sessions"))
+        return None if stored is None else closed_sessions(stored, self.session_gap_seconds)
+
+    def host_session_stats(self) -> DataFrame | None:
+        """One row per host: sessions, events and events per session so far; None before the first message."""
+        return self._before(self._sink("host_session_stats"))
 
     # -- publishing ----------------------------------------------------------------------------------
     def run_publish(self, name: str = "published", fmt: str = "parquet", **options: str):

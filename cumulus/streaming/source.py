@@ -16,10 +16,13 @@ RAW_SCHEMA = StructType([
 def read_hits_files(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None, fmt: str = "parquet",
                     recursive: bool = True) -> DataFrame:
-    """Messages landing as files in ``folder`` (optionally only names matching ``file_glob``).
+    """Messages landing as files in ``folder``, or one such file (optionally only names matching ``file_glob``).
 
     Files are taken in arrival (modification) order, also from sub-folders
-    when ``recursive``; ``max_files_per_trigger`` bounds each micro-batch.
+    when ``recursive``.  ``max_files_per_trigger`` bounds each micro-batch; use
+    it only where later files hold later messages, as lateness goes by the
+    order of arrival.  Without it, files that are there together are read
+    together.
     """
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:

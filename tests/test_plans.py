@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cumulus.operators.joins import broadcast_if_small
-from cumulus.plans import matches, web_analytics
+from cumulus.operators.joins import broadcast_star_join
+from cumulus.plans import matches, web_activity, web_analytics
+from cumulus.sources.ingest import ingest_partitioned
 from tests.conftest import data_dir
 
 
@@ -25,15 +27,13 @@ def test_bucketed_join_reads_buckets_without_exchange(spark, capsys):
     assert text.count("Bucketed: true") == 3
 
 
-def test_broadcast_only_within_the_bound(spark, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_small_dimensions_are_broadcast_by_size(spark, capsys, tmp_path):
+    spark.range(10).withColumnRenamed("id", "k").write.parquet(f"{tmp_path}/dim")
+    facts, dim = spark.range(1000).withColumn("k", F.col("id") % 10), spark.read.parquet(f"{tmp_path}/dim")
+    assert "BroadcastHashJoin" in plan_text(broadcast_star_join(facts, [(dim, ["k"], "left")]), capsys)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     try:
-        facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-        dim = spark.range(10).withColumnRenamed("id", "k")
-        small = facts.join(broadcast_if_small(dim, max_rows=10), "k")
-        assert "BroadcastHashJoin" in plan_text(small, capsys)
-        large = facts.join(broadcast_if_small(dim, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in plan_text(large, capsys)
+        assert "BroadcastHashJoin" not in plan_text(broadcast_star_join(facts, [(dim, ["k"], "left")]), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -57,20 +57,26 @@ def test_layout_report_counts_rows_per_layout(spark):
     assert all(r.total_bytes > 0 and r.files >= 1 for r in rep.values())
 
 
-def test_ingest_rerun_replaces_only_loaded_dates(spark):
-    out = web_analytics.web_events_ingest(spark, data_dir("sf0.01"))
-    assert out.count() == out.select("event_date").count()
-    assert "event_date" in out.columns
-
-
-def test_daily_runs_read_only_their_partition(spark, capsys):
-    import datetime as dt
-
-    from cumulus.plans.web_activity import daily_hits
-
-    hits = daily_hits(spark, data_dir("sf0.01"))
-    text = plan_text(hits.day(dt.date(2023, 2, 1)), capsys)
-    assert "PartitionFilters: [isnotnull(event_date" in text and "2023-02-01" in text
+def test_loading_twice_leaves_table_and_quarantine_as_they_were(spark, tmp_path):
+    columns = "url string, host string, event_time timestamp"
+    at = lambda day: dt.datetime(2023, 1, day, 12)
+    hits = spark.createDataFrame([(f"/{i}", None if i % 10 == 0 else "h", at(1 + i % 5)) for i in range(400)], columns)
+    paths = f"{tmp_path}/events", f"{tmp_path}/quarantine"
+    load = lambda df: ingest_partitioned(df.repartition(8), *paths, ["url", "host", "event_time"])
+    first = load(hits)
+    assert (first.count(), spark.read.parquet(paths[1]).count()) == (360, 40)
+    assert len(first.inputFiles()) == 5  # one per date: files follow the data, not the tasks
+    again = load(hits)
+    assert (again.count(), spark.read.parquet(paths[1]).count()) == (360, 40)
+    other = load(spark.createDataFrame([("/new", "h", at(2))], columns))
+    assert other.groupBy("event_date").count().where("day(event_date) = 2").first()["count"] == 1
+    assert other.count() == again.where("day(event_date) != 2").count() + 1
+
+
+def test_daily_runs_skip_other_days(spark, capsys):
+    text = plan_text(web_activity.hits_of_day(spark, data_dir("sf0.01"), dt.date(2023, 2, 1)), capsys)
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(event_time,2023-02-01" in pushed and "LessThan(event_time,2023-02-02" in pushed
 
 
 def test_no_cartesian_products_in_pair_edges(spark, capsys):

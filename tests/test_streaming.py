@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
+import shutil
+from pathlib import Path
 
-from pyspark.sql import functions as F
-
+from cumulus.plans import hit_stream
 from cumulus.plans.hit_stream import window_counts_cycle
 from cumulus.sources.raw_hits import parse_hits
 from cumulus.streaming.lateness import arrival_watermarks, flag_late
@@ -97,14 +99,12 @@ def test_payloads_must_be_json_objects_with_string_fields(spark):
 def test_restarts_match_one_run_and_write_each_window_once(spark):
     msgs = random_messages(300, 21)
     root = new_work_dir(spark, "test_restart")
-    ranges = spark.createDataFrame([(0, 10, "X", None, None)], "ip_from bigint, ip_to bigint, country string, "
-                                   "state string, city string")
     landing = f"{root}/landing"
     pieces = [msgs[:80], msgs[80:200], msgs[200:]]
     result = None
     for i, piece in enumerate(pieces):
         spark.createDataFrame(piece, RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/piece-{i}")
-        result = window_counts_cycle(spark, landing, f"{root}/job", ranges, end_of_input=i == len(pieces) - 1)
+        result = window_counts_cycle(spark, landing, f"{root}/job", end_of_input=i == len(pieces) - 1)
     got = sorted((r.window_start, r.host, r.num_hits) for r in result.collect())
     late = brute_force_late(msgs)
     want: dict = {}
@@ -117,14 +117,61 @@ def test_restarts_match_one_run_and_write_each_window_once(spark):
     assert len({(w, h) for w, h, _ in got}) == len(got)
 
 
-def test_stream_sessions_match_batch_and_keep_late_messages(spark):
-    msgs = random_messages(200, 5)
-    root = new_work_dir(spark, "test_sessions")
-    spark.createDataFrame(msgs, RAW_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/piece-0")
-    ranges = spark.createDataFrame([], "ip_from bigint, ip_to bigint, country string, state string, city string")
-    pipe = HitStreamPipeline(spark, f"{root}/job", ranges)
+def test_stream_writes_windows_itself(spark):
+    root = new_work_dir(spark, "test_windows")
+    spark.createDataFrame(random_messages(300, 8), RAW_SCHEMA).coalesce(1).write.parquet(f"{root}/landing")
+    pipe = HitStreamPipeline(spark, f"{root}/job")
     pipe.run_ingest(read_hits_files(spark, f"{root}/landing"))
-    pipe.run_sessions()
-    sessions = pipe.close_sessions()
-    assert sessions.agg(F.sum("num_events")).first()[0] == len(msgs)
-    assert sessions.groupBy("ip", "host", "session_start").count().filter("count > 1").count() == 0
+    pipe.run_window_counts("counts", ["host"])
+    written = {tuple(r) for r in spark.read.parquet(f"{root}/job/tables/counts").collect()}
+    every = {tuple(r) for r in pipe.close_windows("counts", ["host"]).collect()}
+    assert written < every and len(every - written) <= 4  # only the windows at the end of the input were open
+
+
+def brute_force_sessions(msgs, gap=300):
+    times = {}
+    for m in msgs:
+        p = json.loads(m[4])
+        times.setdefault((p["ip"], p["host"]), []).append(dt.datetime.strptime(p["event_time"], "%Y-%m-%dT%H:%M:%S.%fZ"))
+    out = []
+    for key, own in times.items():
+        own.sort()
+        starts = [i for i, t in enumerate(own) if i == 0 or (t - own[i - 1]).total_seconds() > gap]
+        out += [(*key, own[a], own[b - 1] + dt.timedelta(seconds=gap), b - a) for a, b in zip(starts, [*starts[1:], len(own)])]
+    return sorted(out)
+
+
+def test_late_messages_correct_stored_sessions(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    first = random_messages(100, 5) + [message(200, at(600), at(300)), message(201, at(600), at(308)), message(202, at(601), at(600))]
+    late = [message(300, at(900), at(304)), message(301, at(900), at(2)), message(302, at(901), at(450), host="new")]  # hours late
+    root = new_work_dir(spark, "test_sessions")
+    pipe = HitStreamPipeline(spark, f"{root}/job")
+    for i, piece in enumerate((first, late)):
+        spark.createDataFrame(piece, RAW_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/piece-{i}")
+        pipe.run_ingest(read_hits_files(spark, f"{root}/landing"))
+        pipe.run_sessions()
+        expected = brute_force_sessions(first + late * i)
+        assert sorted(tuple(r) for r in pipe.sessions().collect()) == expected
+        stats = {r.host: (r.sessions, r.events) for r in pipe.host_session_stats().collect()}
+        hosts = {s[1] for s in expected}
+        assert stats == {h: (sum(s[1] == h for s in expected), sum(s[4] for s in expected if s[1] == h)) for h in hosts}
+    pipe.run_sessions()  # nothing new
+    assert sorted(tuple(r) for r in pipe.sessions().collect()) == expected
+
+
+def test_streams_read_a_table_of_one_or_several_files(spark, tmp_path):
+    msgs = random_messages(150, 9)
+    table = spark.createDataFrame(msgs, RAW_SCHEMA)
+    ranges = spark.createDataFrame([(0, 2 ** 32 - 1, "X", None, "Y")], "ip_from bigint, ip_to bigint, country string, state string, city string")
+    table.coalesce(1).write.parquet(f"{tmp_path}/file")
+    os.makedirs(f"{tmp_path}/one")
+    shutil.copy(next(Path(f"{tmp_path}/file").glob("part-*")), f"{tmp_path}/one/raw_hits.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/several/raw_hits.parquet")
+    for d in ("one", "several"):
+        ranges.write.parquet(f"{tmp_path}/{d}/ip_ranges.parquet")
+    for job in (hit_stream.hits_stream_processing, hit_stream.host_window_counts_stream, hit_stream.host_referrer_window_counts_stream,
+                hit_stream.late_hits_audit, hit_stream.ip_host_sessions_stream, hit_stream.host_session_stats_stream,
+                hit_stream.processed_hits_publish):
+        one, several = (sorted(map(tuple, job(spark, f"{tmp_path}/{d}").collect()), key=str) for d in ("one", "several"))
+        assert one and one == several, job.__name__
