@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.text import string_map
+from cumulus.workspace import ensure_checkpoint_dir
 
 
 def graph_vertices(df: DataFrame, id_col: str | Column, vertex_type: str,
@@ -49,3 +52,29 @@ def cooccurrence_edges(df: DataFrame, member: str, group: str, side: str, measur
             .agg(F.count_distinct(f"a_{group}").alias(f"num_{group}s"),
                  F.coalesce(F.sum(F.col(f"a_{measure}").cast("double")), F.lit(0.0)).alias("subject_points"),
                  F.coalesce(F.sum(F.col(f"b_{measure}").cast("double")), F.lit(0.0)).alias("object_points")))
+
+
+def separation(members: DataFrame, node: str, group: Sequence[str], start: int) -> DataFrame:
+    """The smallest number of links from ``start`` to every node, two nodes being linked if they share a group.
+
+    Walks outwards one link per round, from the last nodes found through their
+    groups to the nodes not seen before, so links are never listed.  Nodes that
+    no chain reaches have a NULL distance.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    members = members.select(node, *group).distinct().checkpoint()
+    found = members.select(node).distinct().where(F.col(node) == start).withColumn("distance", F.lit(0)).checkpoint()
+    for distance in count(1):
+        groups = members.join(found.where(F.col("distance") == distance - 1), node).select(*group).distinct()
+        new = members.join(groups, list(group)).select(node).distinct().join(found, node, "left_anti").checkpoint()
+        if new.isEmpty():
+            break
+        found = found.unionByName(new.withColumn("distance", F.lit(distance))).checkpoint()
+    return members.select(node).distinct().join(found, node, "left")
+
+
+def partners(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
+    """How many other nodes each node shares a group with: (node, partners); groups are small, as a team's line-up is."""
+    members = members.select(node, *group).distinct()
+    pairs = members.join(members.withColumnRenamed(node, "_other"), list(group)).select(node, "_other").distinct()
+    return pairs.groupBy(node).agg((F.count("*") - 1).alias("partners"))

@@ -195,6 +195,23 @@ def retention_curve(active: DataFrame, key: str, date: str, end: dt.date) -> Dat
                     (F.coalesce(F.col("_active"), F.lit(0)) / F.col("n_rows")).cast("double").alias("pct_active")))
 
 
+def cohort_retention(active: DataFrame, key: str, date: str, end: dt.date) -> DataFrame:
+    """``retention_curve`` for each week of first activity: users who reach an age by ``end``, and those active on that day.
+
+    Users are counted per first day before the ages are spread out, so this
+    takes a row per first day and age, not per user.
+    """
+    seg = activity_segments(active, key, date, end).withColumn("cohort_week", F.trunc("first", "week"))
+    ages = ["cohort_week", "days_since_first_active"]
+    actives = seg.groupBy("cohort_week", F.datediff("active_date", "first").alias("days_since_first_active")).agg(
+        F.count("*").alias("active_users"))
+    firsts = seg.where("active_date = first").groupBy("cohort_week", "first").agg(F.count("*").alias("n"))
+    users = firsts.select("cohort_week", "n", F.explode(F.sequence(F.lit(0), F.datediff(lit_date(end), "first"))).alias(
+        "days_since_first_active")).groupBy(*ages).agg(F.sum("n").alias("users"))
+    came = F.coalesce("active_users", F.lit(0)).cast("bigint")
+    return users.join(actives, ages, "left").select(*ages, "users", came.alias("active_users"), (came / F.col("users")).alias("pct_active"))
+
+
 def active_user_counts(active: DataFrame, key: str, date: str, start: dt.date, end: dt.date,
                        week: int = 7, month: int = 30) -> DataFrame:
     """Daily, weekly and monthly active users for each day of ``[start, end]``.

@@ -53,7 +53,7 @@ def pair_rollup(events: DataFrame, keys: Sequence[str], collect: str) -> DataFra
     """Per key combination: row count and the set of ``collect`` values.
 
     The shared first stage of the per-user and per-device summaries; callers
-    that need both may persist it.  Partial aggregation keeps hot keys cheap.
+    that need both store it.  Partial aggregation keeps hot keys cheap.
     """
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"),
                                      F.collect_set(collect).alias(f"{collect}s"))
@@ -61,12 +61,14 @@ def pair_rollup(events: DataFrame, keys: Sequence[str], collect: str) -> DataFra
 
 def user_device_summary(rollup: DataFrame, user: str, device: str, collect: str) -> DataFrame:
     """Per user: total hits, the busiest device's hits, sorted devices and collected values."""
-    return (rollup.groupBy(user)
-            .agg(F.sum("hits").cast("bigint").alias("total_hits"),
-                 F.max("hits").cast("bigint").alias("max_device_hits"),
-                 F.array_sort(F.collect_set(device)).alias("devices"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"{collect}s")))).alias(f"{collect}s"))
-            .withColumn("n_devices", F.size("devices").cast("int")))
+    totals = rollup.groupBy(user).agg(F.sum("hits").cast("bigint").alias("total_hits"), F.max("hits").cast("bigint").alias("max_device_hits"),
+                                      F.array_sort(F.collect_set(device)).alias("devices"))
+    # Repeated values are merged before they meet in one row.
+    seen = rollup.select(user, F.explode(f"{collect}s").alias("_seen")).distinct().groupBy(user).agg(
+        F.array_sort(F.collect_list("_seen")).alias(f"{collect}s"))
+    none = F.array().cast(rollup.schema[f"{collect}s"].dataType)
+    return totals.join(seen, user, "left").withColumn(f"{collect}s", F.coalesce(f"{collect}s", none)).withColumn(
+        "n_devices", F.size("devices").cast("int"))
 
 
 def device_user_summary(rollup: DataFrame, devices: DataFrame, user: str, device: str) -> DataFrame:

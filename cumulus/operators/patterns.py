@@ -120,6 +120,28 @@ def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return folded.select(*keys, longest.cast("int").alias(out_col), "games")
 
 
+def hits_with_later_ones(events: DataFrame, user: str, ts: str, step: str, target: str, day: Column | None = None) -> DataFrame:
+    """Distinct hits (user, ts, step) with the user's last hit of the day and their last hit on ``target`` that day.
+
+    Instead of a quadratic self-join, both are aggregated per (user, day) and
+    joined back, as ``_last`` and ``_last_target``.
+    """
+    d = day if day is not None else utc_date(ts)
+    hits = events.filter(F.col(user).isNotNull()).select(user, ts, step, d.alias("_day"))
+    per_day = hits.groupBy(user, "_day").agg(
+        F.max(ts).alias("_last"), F.max(F.when(F.col(step) == F.lit(target), F.col(ts))).alias("_last_target"))
+    cands = hits.select(user, ts, step, "_day").distinct()
+    return cands.join(per_day, [user, "_day"])
+
+
+def page_exits_and_conversion(events: DataFrame, user: str, ts: str, step: str, target: str) -> DataFrame:
+    """Per ``step`` value: all hits, those without a later hit of the user that day, and those that later reach ``target``."""
+    hits = hits_with_later_ones(events, user, ts, step, target)
+    counts = hits.groupBy(step).agg(F.count("*").alias("hits"), F.count_if(F.col(ts) == F.col("_last")).alias("exits"),
+                                    F.count_if(F.col(ts) < F.col("_last_target")).alias("conversions"))
+    return counts.withColumn("exit_rate", F.col("exits") / F.col("hits")).withColumn("conversion_rate", F.col("conversions") / F.col("hits"))
+
+
 def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target: str, *,
                       min_hits: int = 100, day: Column | None = None) -> DataFrame:
     """Per ``step`` value: how often a hit is followed the same day by the user reaching ``target``.
@@ -131,12 +153,7 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
     combined, so a hyperactive user stays cheap) and joined back.  Keeps
     steps with a positive rate and more than ``min_hits`` candidates.
     """
-    d = day if day is not None else utc_date(ts)
-    hits = events.filter(F.col(user).isNotNull()).select(user, ts, step, d.alias("_day"))
-    per_day = hits.groupBy(user, "_day").agg(
-        F.max(ts).alias("_last"), F.max(F.when(F.col(step) == F.lit(target), F.col(ts))).alias("_last_target"))
-    cands = hits.select(user, ts, step, "_day").distinct()
-    j = cands.join(per_day, [user, "_day"]).filter(F.col(ts) < F.col("_last"))
+    j = hits_with_later_ones(events, user, ts, step, target, day).filter(F.col(ts) < F.col("_last"))
     converted = F.coalesce(F.col(ts) < F.col("_last_target"), F.lit(False))
     out = (j.groupBy(step)
            .agg(F.count(F.lit(1)).alias("hits"), F.avg(F.when(converted, 1.0).otherwise(0.0)).alias("conversion_rate")))

@@ -132,7 +132,7 @@ def team_best_90_game_stretch(spark: SparkSession, data_dir: str, n: int = 90) -
     sides = g.select("game_id", "game_date_est", F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), (F.col("home_team_wins") == 1).alias("win")),
         F.struct(F.col("visitor_team_id").alias("team_id"), (F.col("home_team_wins") == 0).alias("win")))))
-    return patterns.best_rolling_stretch(sides, ["team_id"], _game_order(), F.col("win"), n)
+    return patterns.best_rolling_stretch(sides.where("team_id IS NOT NULL"), ["team_id"], _game_order(), F.col("win"), n)
 
 
 def player_longest_scoring_streak(spark: SparkSession, data_dir: str, min_points: float = 10.0) -> DataFrame:
@@ -170,3 +170,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def player_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teammate links between each player and the one with the most games, and each player's number of teammates."""
+    details, team = read_table(spark, data_dir, "game_details").select("player_id", "game_id", "team_id"), ["game_id", "team_id"]
+    most = details.groupBy("player_id").agg(F.count_distinct("game_id").alias("n")).orderBy(F.desc("n"), "player_id").first()
+    far = graph.separation(details, "player_id", team, most["player_id"] if most else -1)
+    return far.join(graph.partners(details, "player_id", team), "player_id").select(
+        "player_id", "distance", F.col("partners").alias("teammates"))

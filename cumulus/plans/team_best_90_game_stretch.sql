@@ -10,5 +10,5 @@ sides AS (
   SELECT visitor_team_id, game_date_est, game_id, CAST(home_team_wins = 0 AS INTEGER)
   FROM g WHERE home_team_wins IS NOT NULL),
 r AS (SELECT team_id, sum(win) OVER (PARTITION BY team_id ORDER BY game_date_est ASC NULLS LAST, game_id
-                                     ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS s FROM sides)
+                                     ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS s FROM sides WHERE team_id IS NOT NULL)
 SELECT team_id, max(s)::INTEGER AS max_wins_90, count(*) AS games FROM r GROUP BY team_id

@@ -302,6 +302,12 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.retention_curve(active, "user_id", "d", last)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention by cohort: of users who first came in the same week, the share active on each later day."""
+    active, _, last = _active_days(spark, data_dir)
+    return gr.cohort_retention(active, "user_id", "d", last)
+
+
 def active_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """DAU, WAU (7 days) and MAU (30 days) for every date of the event span."""
     active, first, last = _active_days(spark, data_dir)

@@ -62,20 +62,25 @@ def events_device_enrich_strict(spark: SparkSession, data_dir: str, default_refe
                       "url", "event_time")
 
 
+def user_and_device_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Summaries per user and per device, both from one stored rollup of the hits per (user, device)."""
+    rollup = table_load(joins.pair_rollup(web_events(spark, data_dir), ["user_id", "device_id"], "host"),
+                        f"{new_work_dir(spark, 'user_device_rollup')}/pairs")
+    users = joins.user_device_summary(rollup.filter(F.col("user_id").isNotNull()), "user_id", "device_id", "host").select(
+        "user_id", "total_hits", "max_device_hits", "devices", "hosts", "n_devices")
+    devices = distinct_devices(spark, data_dir).select("device_id", "device_type").distinct()
+    return users, joins.device_user_summary(rollup, devices, "user_id", "device_id").select(
+        "device_id", "device_type", "users", "n_users", "hits")
+
+
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: total hits, busiest device's hits, sorted devices and hosts."""
-    ev = web_events(spark, data_dir).filter(F.col("user_id").isNotNull())
-    rollup = joins.pair_rollup(ev, ["user_id", "device_id"], "host")
-    return joins.user_device_summary(rollup, "user_id", "device_id", "host").select(
-        "user_id", "total_hits", "max_device_hits", "devices", "hosts", "n_devices")
+    return user_and_device_summaries(spark, data_dir)[0]
 
 
 def device_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (device, device type): the sorted users seen on it and its hits."""
-    rollup = joins.pair_rollup(web_events(spark, data_dir), ["user_id", "device_id"], "host")
-    dev = distinct_devices(spark, data_dir).select("device_id", "device_type").distinct()
-    return joins.device_user_summary(rollup, dev, "user_id", "device_id").select(
-        "device_id", "device_type", "users", "n_users", "hits")
+    return user_and_device_summaries(spark, data_dir)[1]
 
 
 def url_funnel_conversion(spark: SparkSession, data_dir: str, target: str = CONVERSION_URL,
@@ -85,6 +90,11 @@ def url_funnel_conversion(spark: SparkSession, data_dir: str, target: str = CONV
                                       min_hits=min_hits).select("url", "hits", "conversion_rate")
 
 
+def page_exits_and_conversion(spark: SparkSession, data_dir: str, target: str = CONVERSION_URL) -> DataFrame:
+    """Per URL: all hits, how many end a user's day and how many lead to ``target`` the same day."""
+    return patterns.page_exits_and_conversion(web_events(spark, data_dir), "user_id", "event_time", "url", target)
+
+
 def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits by (OS, device, browser) and by each alone, labelled, written as the dashboard table."""
     work = new_work_dir(spark, "device_grouping_sets_dashboard")

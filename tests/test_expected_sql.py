@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from cumulus.plans import (actors, experiments, games, hit_stream, matches, players, raw_hits, expected_sql,
+from cumulus.plans import (actors, experiments, games, hit_stream, matches, players, raw_hits, expected_sql, shop,
                            web_activity, web_analytics)
 from cumulus.operators.validate import ContractViolation
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-MODULES = [players, actors, games, matches, web_activity, web_analytics, experiments, raw_hits, hit_stream]
+MODULES = [shop, players, actors, games, matches, web_activity, web_analytics, experiments, raw_hits, hit_stream]
 SQL = expected_sql()
 EXACT = sorted(n for n in SQL if any(hasattr(m, n) for m in MODULES))
 
