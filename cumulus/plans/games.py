@@ -101,14 +101,16 @@ PERFORMANCE_SETS = {
 
 
 def game_performance_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points, games and wins by (player, team), (player, season) and team in one table."""
-    j = _details_with_games(spark, data_dir)
-    out = patterns.grouping_sets(j, PERFORMANCE_SETS, [
-        F.coalesce(F.sum(F.col("pts").cast("double")), F.lit(0.0)).alias("total_points"),
-        F.count_distinct("game_id").alias("games_played"),
-        F.count_distinct(F.when(F.col("won"), F.col("game_id"))).alias("wins")])
-    return out.select("aggregation_level", "player_id", "team_id", "season", "total_points",
-                      "games_played", "wins")
+    """Points, games and wins by (player, team), (player, season) and team in one table.
+
+    Rows are first summed per group and game, so games are then counted as
+    rows, without distinct counts that would copy every row once more each.
+    """
+    per_game = patterns.grouping_sets(_details_with_games(spark, data_dir), {k: [*v, "game_id"] for k, v in PERFORMANCE_SETS.items()},
+                                      [F.sum(F.col("pts").cast("double")).alias("pts"), F.max("won").alias("won")])
+    return per_game.groupBy("aggregation_level", "player_id", "team_id", "season").agg(
+        F.coalesce(F.sum("pts"), F.lit(0.0)).alias("total_points"), F.count("*").alias("games_played"),
+        F.count_if("won").alias("wins"))
 
 
 def grouping_set_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
