@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        # The default of 2,000 new objects would have Python's garbage collector walk the lists of pieces over and over.
+        gc.set_threshold(1_000_000)
         self.encode = encode
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
