@@ -54,13 +54,18 @@ class BackoffAutomaton:
     Absolute discounting: a context gives every symbol that follows it its
     count less ``DISCOUNT``, and shares what is left in proportion to the
     next shorter context; the shortest shares it evenly over all symbols.
+
+    With ``followers``, how many symbols follow each n-gram, the n-grams can
+    be only those of the words to be scored; ``ROOT`` and ``START_GRAM`` are
+    then among them.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        length, code = grams >> LENGTH_BITS, grams & (1 << LENGTH_BITS) - 1
-        tokens = counts[(length == 1) & np.isin(code, (WORD_END[0], TEXT_END[0]))].sum()
-        grams = np.concatenate(([ROOT, START_GRAM], grams))
-        counts = np.concatenate(([counts[length == 1].sum(), tokens], counts))
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, followers: np.ndarray | None = None):
+        if followers is None:
+            length, code = grams >> LENGTH_BITS, grams & (1 << LENGTH_BITS) - 1
+            tokens = counts[(length == 1) & np.isin(code, (WORD_END[0], TEXT_END[0]))].sum()
+            grams = np.concatenate(([ROOT, START_GRAM], grams))
+            counts = np.concatenate(([counts[length == 1].sum(), tokens], counts))
         by_gram = np.argsort(grams)
         self.grams, counts = grams[by_gram], counts[by_gram]
         length, code = self.grams >> LENGTH_BITS, self.grams & (1 << LENGTH_BITS) - 1
@@ -71,7 +76,8 @@ class BackoffAutomaton:
 
         arcs = np.flatnonzero((self.grams != ROOT) & (self.grams != START_GRAM))
         direct = (counts[arcs] - DISCOUNT) / counts[context[arcs]]
-        backoff = 1 - np.bincount(context[arcs], direct, minlength=len(self.grams))
+        followers = np.bincount(context[arcs], minlength=len(self.grams)) if followers is None else followers[by_gram]
+        backoff = np.where(followers > 0, DISCOUNT * followers / np.maximum(counts, 1), 1.0)
         chance = np.zeros(len(self.grams))
         for n in range(1, ORDER + 1):  # a context's probabilities build on those of the shorter one
             own = length[arcs] == n

@@ -21,15 +21,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.backoff_automaton import DISCOUNT, TEXT_END, BackoffAutomaton, count_grams
+from cumulus.llm.backoff_automaton import DISCOUNT, LENGTH_BITS, ROOT, START_GRAM, TEXT_END, BackoffAutomaton, count_grams
 from cumulus.workspace import new_work_dir
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 32 << 20
-#: N-grams rarer than this share of all symbols are left to shorter ones.  So there are a million of each length at
-#: most, whatever the corpus, and the model can be sent to every task.
-RAREST = 1e-6
+#: Words that are counted together, and words that are spelled together, with the n-grams that they need.
 WORDS_TOGETHER = 500_000
+SHARD_WORDS = 50_000
 
 BLOCK = "words array<binary>, trained array<long>, doc_ids array<{}>, held_out array<boolean>, sizes array<int>, places binary"
 
@@ -80,17 +79,42 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def train(words: DataFrame) -> BackoffAutomaton:
-    """The spelling of a table's words: (word), each counted once."""
+def letter_grams(words: DataFrame) -> DataFrame:
+    """All n-grams of a table's words, each word counted once: (gram, n, followers), with the empty one and the start mark."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _in_parts(batches):
             found, sums = count_grams(part.column("word").to_pylist(), np.ones(len(part), dtype=np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)], ["gram", "n"])
 
-    total = words.agg(F.sum(F.length("word") + 1)).first()[0] or 0
     counted = words.select("word").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = counted.where(F.col("n") >= RAREST * total).toArrow()
-    return BackoffAutomaton(kept.column("gram").to_numpy(), kept.column("n").to_numpy())
+    code = F.col("gram").bitwiseAND((1 << LENGTH_BITS) - 1)
+    context = F.shiftleft(F.shiftright("gram", LENGTH_BITS) - 1, LENGTH_BITS) + F.shiftright(code, 8)
+    contexts = counted.groupBy(context.alias("gram")).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    return counted.join(contexts, "gram", "full").select(
+        "gram", F.coalesce("n", "total").alias("n"), F.coalesce("followers", F.lit(0)).alias("followers"))
+
+
+def _needed_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, words in zip(batch.column("shard").to_pylist(), batch.column("words")):
+            grams = np.concatenate(([ROOT, START_GRAM], count_grams(words.as_py(), np.ones(len(words), dtype=np.int64))[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), shard)), pa.array(grams)], ["needed_by", "gram"])
+
+
+def _spell(shard: pd.DataFrame, grams: pd.DataFrame) -> pd.DataFrame:
+    columns = [grams[c].to_numpy() for c in ("gram", "n", "followers")]
+    model = BackoffAutomaton(*columns[:None if len(grams) else 2])
+    parts = [pd.DataFrame({"word": s.words, "n": s.counts, "spelled": model.score(list(s.words))}) for s in shard.itertuples()]
+    return pd.concat(parts)
+
+
+def spell(counts: DataFrame, grams: DataFrame, shards: int) -> DataFrame:
+    """Words (word, n) with the log10 probability of their spelling: each shard of words gets the n-grams it has."""
+    shard = F.pmod(F.xxhash64("word"), F.lit(shards)).alias("shard")
+    sharded = counts.groupBy(shard).agg(F.collect_list(F.struct("word", "n")).alias("w")).select(
+        "shard", F.col("w.word").alias("words"), F.col("w.n").alias("counts"))
+    needed = sharded.select("shard", "words").mapInArrow(_needed_grams, "needed_by long, gram long").join(grams, "gram")
+    return sharded.groupBy("shard").cogroup(needed.groupBy("needed_by")).applyInPandas(_spell, "word binary, n long, spelled double")
 
 
 def _per_document(blocks: pd.DataFrame, words: pd.DataFrame, unseen: float) -> pd.DataFrame:
@@ -132,14 +156,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     blocks = stored(rows.mapInArrow(_code_blocks, BLOCK.format(kind)).withColumn("block", F.monotonically_increasing_id()), "blocks")
     counts = stored(blocks.select(F.inline(F.arrays_zip("words", "trained"))).groupBy(F.col("words").alias("word")).agg(
         F.sum("trained").alias("n")), "counts")
-    model = spark.sparkContext.broadcast(train(counts.where("n > 0")))
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _in_parts(batches):
-            scores = pa.array(model.value.score(part.column("word").to_pylist()))
-            yield from part.append_column("spelled", scores).to_batches(max_chunksize=100_000)
-
-    vocabulary = stored(counts.mapInArrow(spelled, "word binary, n long, spelled double"), "vocabulary")
+    grams = stored(letter_grams(counts.where("n > 0")), "letter-grams")
+    vocabulary = stored(spell(counts, grams, 1 + counts.count() // SHARD_WORDS), "vocabulary")
     tokens, distinct, spelled_known = vocabulary.where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
     left = DISCOUNT * distinct / tokens if tokens else 1.0

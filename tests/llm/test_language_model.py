@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.llm.backoff_automaton import DISCOUNT, ORDER, SYMBOLS, BackoffAutomaton, count_grams
-from cumulus.llm.language_model import score_texts
+from cumulus.llm.language_model import letter_grams, score_texts, spell
 from tests.llm.texts import documents, prose
 
 
@@ -48,6 +48,17 @@ def test_automaton_gives_the_smoothed_probabilities():
         assert sum(chance(s, context, followers) for s in symbols) == pytest.approx(1)
 
 
+def test_rare_letter_grams_count_in_a_large_vocabulary(spark):
+    words = spark.range(150_000).select(F.encode(F.format_string("w%07d", F.col("id") * 7919 % 9999991), "utf-8").alias("word"), F.lit(1).cast("long").alias("n"))
+    words = words.unionByName(spark.createDataFrame([(b"qxjzkv", 1), (b"qxjzkvv", 0)], "word binary, n long"))
+    trained = [bytes(r.word) for r in words.where("n > 0").collect()]
+    model = BackoffAutomaton(*count_grams(trained, np.ones(len(trained), dtype=np.int64)))
+    grams = letter_grams(words.where("n > 0"))
+    assert grams.count() == len(model.grams)
+    found = spell(words, grams, 7).where("word like 'qx%' or word like '%77%'").collect()
+    assert [r.spelled for r in found] == pytest.approx(model.score([bytes(r.word) for r in found]))
+
+
 def test_scores_of_documents(spark):
     texts = {i: prose(i, 60, vocabulary=80) + f" Only{i}" for i in range(60)} | {60: None, 61: "", 62: "ZEBRA zebra\x0bzebra"}
     held = F.col("doc_id") % 4 == 1
