@@ -1,10 +1,13 @@
 """Scores of texts under a language model that is trained on part of the same corpus.
 
+A text is read from left to right, and each word's probability depends on the
+word before it.  A pair of words that training texts have is an arc of the
+automaton; where there is none, it fails to the state without a last word, and
+from there, for words never seen, to their letters.
+
 Texts are coded in blocks: a block has its distinct words once, and its texts
-as places in that list.  So counts and scores travel per word and block, not
-per word and text, and no task needs the whole vocabulary.  The model reads
-words by their letters and gives unseen ones their due; its n-grams do not
-span words, so a word has one score wherever it stands.
+as places in that list.  So counts and scores travel per word or pair and
+block, not per text, and no task needs the whole vocabulary or all pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +33,12 @@ BLOCK_BYTES = 32 << 20
 #: Words that are counted together, and words that are spelled together, with the n-grams that they need.
 WORDS_TOGETHER = 500_000
 SHARD_WORDS = 50_000
+#: Words of text whose pairs are counted in one task.
+SHARD_PAIRS = 4_000_000
+#: How many occurrences of the word before the word's own frequency weighs as much as.
+PRIOR = 200
 
-BLOCK = "words array<binary>, trained array<long>, doc_ids array<{}>, held_out array<boolean>, sizes array<int>, places binary"
+BLOCK = "words array<binary>, trained array<long>, doc_ids array<{}>, held_out array<boolean>, sizes array<int>, places binary, digests binary"
 
 
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +53,8 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    "trained": pa.array([np.bincount(codes[learns], minlength=len(place))], pa.list_(pa.int64())),
                    "doc_ids": pa.array([ids], pa.list_(id_type)), "held_out": pa.array([held], pa.list_(pa.bool_())),
                    "sizes": pa.array([sizes], pa.list_(pa.int32())),
-                   "places": pa.array([zstandard.compress(codes.tobytes(), 1)], pa.binary())}
+                   "places": pa.array([zstandard.compress(codes.tobytes(), 1)], pa.binary()),
+                   "digests": pa.array([b"".join(map(xxhash.xxh3_64_digest, place))], pa.binary())}
         return pa.RecordBatch.from_pydict(columns)
 
     (place, places, sizes, ids, held), size = start(), 0
@@ -117,32 +126,88 @@ def spell(counts: DataFrame, grams: DataFrame, shards: int) -> DataFrame:
     return sharded.groupBy("shard").cogroup(needed.groupBy("needed_by")).applyInPandas(_spell, "word binary, n long, spelled double")
 
 
-def _per_document(blocks: pd.DataFrame, words: pd.DataFrame, unseen: float) -> pd.DataFrame:
-    """Sums of the words' values over each document of a block."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all first bytes together, then all second ones, and so on."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _pairs(places: np.ndarray, digests: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of a block's distinct word pairs in order, and which of them each word makes with the one before.
+
+    Before a text's first word stands the end of another text.
+    """
+    words = np.frombuffer(digests, dtype="<u8")
+    before = words * np.uint64(0x9E3779B97F4A7C15)
+    return np.unique(before[np.roll(places, 1)] + words[places], return_inverse=True)
+
+
+def _places(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype=np.int32)
+
+
+def count_pairs(blocks: DataFrame, shards: int) -> DataFrame:
+    """How often training texts have the word pairs of each block: (block, shard, counts), in the order of ``_pairs``."""
+    edges = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            pairs, which = _pairs(_places(block["places"]), block["digests"])
+            learns = np.repeat(~np.array(block["held_out"]), block["sizes"])
+            trained = np.bincount(which[learns], minlength=len(pairs))
+            cuts = np.searchsorted(pairs, edges)
+            parts = [*zip(np.split(pairs, cuts), np.split(trained, cuts))]
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([block["block"]] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int32()),
+                "pairs": pa.array([_pack(np.diff(own, prepend=np.uint64(0))) for own, _ in parts], pa.binary()),
+                "trained": pa.array([_pack(n) for _, n in parts], pa.binary())})
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = [np.cumsum(_unpack(p), dtype=np.uint64) for p in rows.pairs]
+        _, which = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = np.bincount(which, np.concatenate([_unpack(n) for n in rows.trained]))[which]
+        counts = np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])
+        return pd.DataFrame({"block": rows.block, "shard": rows.shard, "counts": [_pack(n) for n in counts]})
+
+    return blocks.select("block", "held_out", "sizes", "places", "digests").mapInArrow(
+        found, "block long, shard int, pairs binary, trained binary").groupBy("shard").applyInPandas(
+            total, "block long, shard int, counts binary")
+
+
+def _per_document(rows: pd.DataFrame, words: pd.DataFrame, unseen: float) -> pd.DataFrame:
+    """Sums of the words' values over each document of a block, which comes with the counts of its pairs."""
     words = words.sort_values("place")
-    known = (words.n > 0).to_numpy()
-    values = {"n_known": known.astype("int64"), "count_score": np.log10(words.n.to_numpy() + 1),
-              "score": np.where(known, words.score, unseen), "spelled_score": words.score.to_numpy()}
-    parts = [pd.DataFrame(columns=["id", "held_out", "n_tokens", *values])]
-    for block in blocks.itertuples():
-        places = np.frombuffer(zstandard.decompress(block.places), dtype=np.int32)
-        starts = np.cumsum(block.sizes) - block.sizes
-        parts.append(pd.DataFrame({"id": block.doc_ids, "held_out": block.held_out, "n_tokens": block.sizes}
-                                  | {name: np.add.reduceat(value[places], starts) for name, value in values.items()}))
-    return pd.concat(parts[-len(blocks):])
+    n, alone = words.n.to_numpy(), words.score.to_numpy()
+    block = next(rows[rows.shard.isna()].itertuples())
+    places = _places(block.places)
+    counts = np.concatenate([_unpack(c) for c in rows[rows.shard.notna()].sort_values("shard").counts])
+    together = counts[_pairs(places, block.digests)[1]]
+    before = n[np.roll(places, 1)] + PRIOR
+    fails = np.log10(PRIOR / before)
+    seen = np.log10(together / before + 10 ** (fails + alone[places]), where=together > 0, out=fails + alone[places])
+    known = n[places] > 0
+    values = {"n_known": known.astype("int64"), "count_score": np.log10(n + 1)[places], "score": seen,
+              "unspelled_score": np.where(known, seen, fails + unseen)}
+    starts = np.cumsum(block.sizes) - block.sizes
+    return pd.DataFrame({"id": block.doc_ids, "held_out": block.held_out, "n_tokens": block.sizes}
+                        | {name: np.add.reduceat(value, starts) for name, value in values.items()})
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with its log10 probability: (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, spelled_score).
+    """Every document with its log10 probability: (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, unspelled_score).
 
     Trains on the documents for which ``held_out`` is false or null.  Tokens
     are words (white space apart, A-Z in lower case) and one end per text;
     ``n_known`` of them occur in training texts.  ``base_score`` is that of
-    single-word counts plus one.  ``score`` is the model's; to both, any
-    unseen word is the same event.  ``spelled_score`` also has which unseen
-    word it is, which tells names from noise.  Null and empty texts have their
-    end only; repeated rows each count and come back; other columns are
-    ignored.
+    single-word counts plus one, to which any unseen word is the same event.
+    ``score`` is the model's and also has which unseen word it is, which tells
+    names from noise; ``unspelled_score`` leaves that out, to compare with
+    ``base_score``.  Null and empty texts have their end only; repeated rows
+    each count and come back; other columns are ignored.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
@@ -168,10 +233,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # The parts of the vocabulary that each block needs, by their place in its list.
     needed = blocks.select("block", F.posexplode("words").alias("place", "word")).join(
         vocabulary.select("word", "n", score.alias("score")), "word").select(F.col("block").alias("needed_by"), "place", "n", "score")
-    sums = blocks.select("block", "doc_ids", "held_out", "sizes", "places").groupBy("block").cogroup(
+    read = blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
+    pairs = count_pairs(blocks, 1 + read // SHARD_PAIRS)
+    sums = blocks.drop("words", "trained").unionByName(pairs, allowMissingColumns=True).groupBy("block").cogroup(
         needed.groupBy("needed_by")).applyInPandas(
             lambda own, words: _per_document(own, words, unseen),
-            f"id {kind}, held_out boolean, n_tokens long, n_known long, count_score double, score double, spelled_score double")
+            f"id {kind}, held_out boolean, n_tokens long, n_known long, count_score double, score double, unspelled_score double")
     base = F.col("count_score") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
     return sums.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                       base.alias("base_score"), "score", "spelled_score")
+                       base.alias("base_score"), "score", "unspelled_score")

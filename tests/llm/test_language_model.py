@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.llm.backoff_automaton import DISCOUNT, ORDER, SYMBOLS, BackoffAutomaton, count_grams
-from cumulus.llm.language_model import letter_grams, score_texts, spell
+from cumulus.llm.language_model import PRIOR, letter_grams, score_texts, spell
 from tests.llm.texts import documents, prose
 
 
@@ -65,6 +65,7 @@ def test_scores_of_documents(spark):
     docs = documents(spark, texts).repartition(3).withColumn("score", F.lit("clash"))
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in texts.items()}
     counts = Counter(w for i, own in tokens.items() if i % 4 != 1 for w in own)
+    pairs = Counter(p for i, own in tokens.items() if i % 4 != 1 for p in zip([b"\n", *own], own))
     size = counts.total() + len(counts) + 1
     found = {r.doc_id: r for r in score_texts(docs, held).collect()}
     assert found.keys() == texts.keys()
@@ -72,14 +73,23 @@ def test_scores_of_documents(spark):
     left = DISCOUNT * len(counts) / counts.total()
     spelled = lambda w: left * 10 ** model.score([w])[0]
     unseen = left - sum(map(spelled, counts))
-    word_score = lambda w: math.log10((counts[w] - DISCOUNT) / counts.total() + spelled(w) if w in counts else unseen)
+    alone = lambda w: (counts[w] - DISCOUNT) / counts.total() + spelled(w) if w in counts else spelled(w)
+    after = lambda v, w, chance: math.log10((pairs[v, w] + PRIOR * chance) / (counts[v] + PRIOR))
     for i, own in tokens.items():
         row = found[i]
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (
             i % 4 == 1, len(own), sum(w in counts for w in own), counts.total())
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in own))
-        assert row.score == pytest.approx(sum(map(word_score, own)))
-        assert row.spelled_score == pytest.approx(sum(word_score(w) if w in counts else math.log10(spelled(w)) for w in own))
+        steps = [*zip([b"\n", *own], own)]
+        assert row.score == pytest.approx(sum(after(v, w, alone(w)) for v, w in steps))
+        assert row.unspelled_score == pytest.approx(sum(after(v, w, alone(w) if w in counts else unseen) for v, w in steps))
+
+
+def test_order_of_words_counts(spark):
+    texts = {i: "the old dog sleeps under a tall tree" for i in range(50)} | {98: "tree tall a under sleeps dog old the", 99: "the old dog sleeps under a tall tree"}
+    found = {r.doc_id: r for r in score_texts(documents(spark, texts).repartition(4), F.col("doc_id") > 90).collect()}
+    assert found[99].base_score == pytest.approx(found[98].base_score)
+    assert found[99].score > found[98].score + 1
 
 
 def test_predicts_held_out_texts_better_than_word_counts(spark):
@@ -87,7 +97,7 @@ def test_predicts_held_out_texts_better_than_word_counts(spark):
     parts = ["the", "ion", "ed", "er", "st", "an", "re", "on", "ing", "ea"]
     word = lambda: "".join(pick.choice(parts) for _ in range(min(5, 1 + int(pick.expovariate(0.6)))))
     docs = documents(spark, [" ".join(word() for _ in range(100)) for _ in range(80)])
-    scores = score_texts(docs, F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    scores = score_texts(docs, F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("unspelled_score"), F.sum("base_score")).first()
     assert scores[0] > scores[1]
 
 
@@ -95,4 +105,4 @@ def test_nothing_to_learn_from(spark):
     assert score_texts(documents(spark, ["x"]).limit(0), F.lit(False)).collect() == []
     row = score_texts(documents(spark, ["x"]), F.lit(True)).first()
     assert (row.train_tokens, row.n_known, row.base_score) == (0, 0, 0)
-    assert row.score == pytest.approx(0, abs=1e-6) and row.spelled_score == pytest.approx(-3 * math.log10(SYMBOLS))
+    assert row.unspelled_score == pytest.approx(0, abs=1e-6) and row.score == pytest.approx(-3 * math.log10(SYMBOLS))
