@@ -45,18 +45,16 @@ class CuckooFilter:
         """Adds each digest once more; inserting one twice takes two deletions to undo."""
         pick = random.Random(len(digests))
         for mark, bucket, other in zip(*self._places(digests)):
+            if self.table[bucket].all():
+                bucket = other
             for _ in range(MOVES):
                 free = np.flatnonzero(self.table[bucket] == 0)
-                if not len(free):
-                    bucket, other = other, bucket
-                    free = np.flatnonzero(self.table[bucket] == 0)
                 if len(free):
                     self.table[bucket, free[0]] = mark
                     break
                 slot = pick.randrange(SLOTS)
                 self.table[bucket, slot], mark = mark, self.table[bucket, slot]
-                other = self._other(bucket, mark)
-                bucket, other = other, bucket
+                bucket = self._other(bucket, mark)
             else:
                 raise OverflowError("the filter is full; build a larger one from the exact table")
 

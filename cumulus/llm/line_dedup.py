@@ -73,7 +73,7 @@ class LineIndex:
         index = cls(references, repeated, None, shards, min_docs, min_chars)
         if shards * CuckooFilter.for_keys(2 * SHARD_LINES).table.nbytes > BROADCAST_BYTES:
             return index
-        return replace(index, filters=_changed_filters({}, shards, repeated.select("line", F.lit(True).alias("added"))))
+        return replace(index, filters=_changed_filters({}, shards, repeated.select("line", F.lit(True).alias("added")), repeated))
 
     def updated(self, added: DataFrame | None = None, removed: DataFrame | None = None, **columns: str) -> LineIndex:
         """The index with the documents of ``added``, and without those whose ids are in ``removed.doc_id``.
@@ -92,7 +92,7 @@ class LineIndex:
         if filters is not None:
             came = repeated.join(self.repeated, "line", "left_anti").select("line", F.lit(True).alias("added"))
             went = self.repeated.join(repeated, "line", "left_anti").select("line", F.lit(False).alias("added"))
-            filters = _changed_filters(filters, self.shards, came.unionByName(went))
+            filters = _changed_filters(filters, self.shards, came.unionByName(went), repeated)
         return replace(self, references=references, repeated=repeated, filters=filters)
 
     def dropped(self) -> DataFrame:
@@ -111,21 +111,50 @@ def _counts(references: DataFrame, min_docs: int) -> DataFrame:
         F.col("n_docs") >= min_docs)
 
 
-def _changed_filters(filters: dict[int, CuckooFilter], shards: int, changes: DataFrame) -> dict[int, CuckooFilter]:
-    """Each shard's filter with its changes (line, added), made in one task per shard; their total size is bounded."""
+def _filter_of(lines: list[bytes]) -> CuckooFilter:
+    """A new filter with the lines, as large as they need."""
+    size = max(2 * len(lines), 1000)
+    while True:
+        made = CuckooFilter.for_keys(size)
+        try:
+            made.insert(lines)
+            return made
+        except OverflowError:
+            size *= 2
+
+
+def _changed_filters(filters: dict[int, CuckooFilter], shards: int, changes: DataFrame,
+                     repeated: DataFrame) -> dict[int, CuckooFilter] | None:
+    """Each shard's filter with its changes (line, added), made in one task per shard.
+
+    A filter that gets full is made anew, and larger, from all its lines in
+    ``repeated``.  None if all together become too large to broadcast.
+    """
     shared = changes.sparkSession.sparkContext.broadcast(filters)
 
     def change(key: tuple[int], lines: pd.DataFrame) -> pd.DataFrame:
         own = shared.value.get(key[0]) or CuckooFilter.for_keys(2 * SHARD_LINES if shards > 1 else max(len(lines), 1000))
         own = CuckooFilter(own.table.copy())
         own.delete(list(lines.line[~lines.added]))
-        own.insert(list(lines.line[lines.added]))
+        try:
+            own.insert(list(lines.line[lines.added]))
+        except OverflowError:
+            return pd.DataFrame({"shard": [key[0]], "buckets": [None]})
         return pd.DataFrame({"shard": [key[0]], "buckets": [own.table.tobytes()]})
 
-    changed = changes.withColumn("shard", _shard(F.col("line"), shards)).groupBy("shard").applyInPandas(
-        change, "shard int, buckets binary").collect()
-    tables = {r["shard"]: CuckooFilter(np.frombuffer(r["buckets"], dtype=np.uint16).reshape(-1, 4)) for r in changed}
-    return filters | tables
+    def make(key: tuple[int], lines: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"shard": [key[0]], "buckets": [_filter_of(list(lines.line)).table.tobytes()]})
+
+    def by_shard(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("shard", _shard(F.col("line"), shards))
+
+    changed = {r["shard"]: r["buckets"] for r in by_shard(changes).groupBy("shard").applyInPandas(change, "shard int, buckets binary").collect()}
+    full = [shard for shard, buckets in changed.items() if buckets is None]
+    if full:
+        again = by_shard(repeated.select("line")).where(F.col("shard").isin(full))
+        changed |= {r["shard"]: r["buckets"] for r in again.groupBy("shard").applyInPandas(make, "shard int, buckets binary").collect()}
+    made = filters | {shard: CuckooFilter(np.frombuffer(buckets, dtype=np.uint16).reshape(-1, 4)) for shard, buckets in changed.items()}
+    return made if sum(f.table.nbytes for f in made.values()) <= BROADCAST_BYTES else None
 
 
 def _known(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:

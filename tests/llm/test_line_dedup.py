@@ -41,6 +41,23 @@ def test_filter_deletes_what_it_inserted():
     assert not cuckoo.table.any()
 
 
+def test_filter_takes_nine_tenths_of_its_slots():
+    pick = random.Random(2)
+    cuckoo = CuckooFilter.for_keys(8192)
+    digests = [pick.randbytes(16) for _ in range(cuckoo.table.size * 9 // 10)]
+    cuckoo.insert(digests)
+    assert cuckoo.contains(digests).all()
+
+
+def test_index_outgrows_its_first_filter(spark):
+    texts = lambda first, n: {first + i: "\n".join(f"line number {first + k}" for k in range(n)) for i in range(2)}
+    index = LineIndex.build(documents(spark, texts(0, 10)), min_docs=2, min_chars=5)
+    size = index.filters[0].table.size
+    grown = index.updated(added=documents(spark, texts(100, 2 * size)))
+    assert grown.filters[0].table.size > size
+    assert {r.doc_id: len(r.lines) for r in grown.dropped().collect()} == {0: 10, 100: 2 * size}
+
+
 def test_same_as_comparing_all_lines(spark):
     texts = some_texts(2) | {50: None, 51: "", 52: "shared line 1 é\n" * 3}
     docs = documents(spark, texts)
