@@ -2,7 +2,8 @@
 
 Quality rules and decontamination drop documents, line dedup cuts texts, near-
 duplicate search keeps one document per group, and the last stage encodes what
-is left.
+is left.  Rows are told apart by a number of their own, as ids can be missing
+or occur twice.
 """
 
 from __future__ import annotations
@@ -20,28 +21,45 @@ from cumulus.sources.tables import read_table
 from cumulus.workspace import new_work_dir
 
 
+#: Column with each row's number, in the order of the ids; it stays until the texts are encoded.
+ROW = "corpus_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with row numbers, stored so that every later read has the same ones."""
+    if ROW in docs.columns:
+        return docs
+    path = new_work_dir(spark, "corpus-rows")
+    docs.orderBy("doc_id").withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    docs = _numbered(spark, docs)
+    return _without(docs, judge_quality(docs, id_col=ROW).where("not kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long lines that five or more have; each such line stays in one of them."""
-    return drop_repeated_lines(docs, min_docs=5, min_chars=40).withColumn("n_chars", F.length("text").cast("long"))
+    docs = _numbered(spark, docs)
+    return drop_repeated_lines(docs, min_docs=5, min_chars=40, id_col=ROW).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs, shingle=3).where("doc_id != component_id"))
+    docs = _numbered(spark, docs)
+    return _without(docs, near_duplicates(docs, shingle=3, id_col=ROW).where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that have no ten words in a row from a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    docs = _numbered(spark, docs)
+    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), window=10, id_col=ROW)
     return _without(docs, found.where(F.size("hits") > 0))
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.texts import documents, prose
+from tests.llm.texts import SCHEMA, documents, prose
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -16,3 +16,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept.keys() == set(range(40)) - {7}
     assert [i for i, text in kept.items() if shared in text] == [39]
     assert kept[0] == texts[0].replace(f"\n{shared}", "")
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    item = prose(900, 30, 3000)
+    good = {i: prose(i, 120, 3000) for i in range(20)}
+    rows = [*good.items(), *good.items(), (3, "buy now " * 50), (None, "buy now " * 50), (None, good[5]), (None, prose(50, 120, 3000)),
+            (4, f"{prose(51, 90, 3000)} {item}"), (None, f"{prose(52, 90, 3000)} {item}")]
+    docs = spark.createDataFrame([(i, t, "en", "site") for i, t in rows], SCHEMA)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert sorted(r.text for r in docs.collect()) == sorted([*good.values(), prose(50, 120, 3000)])
