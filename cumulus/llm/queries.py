@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from cumulus.llm.bpe import encode_and_decode
 from cumulus.llm.decontamination import find_benchmark_passages
 from cumulus.llm.language_model import score_texts
 from cumulus.llm.line_dedup import drop_repeated_lines
+from cumulus.llm.merkle import fold, joined_proof, manifest, row_digest
 from cumulus.llm.passages import repeated_passages
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.quality import judge_quality
@@ -113,3 +115,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of the others; a seventh is held out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash-tree manifest of the documents by language, and whether it notices that a third of them changed.
+
+    The change is only in the check: where 3 divides the CRC of the id, the
+    proof starts from the digest of the row with its text in lower case.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", row_digest([F.col(c) for c in columns]).alias("leaf"),
+        F.when(changed, row_digest([*map(F.col, columns[:-1]), lowered])).alias("changed_leaf"))
+    return manifest(rows, "leaf", "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(joined_proof(F.col("proof")), 256).alias("proof_sha256"),
+        fold(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
