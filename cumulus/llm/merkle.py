@@ -77,12 +77,11 @@ def _levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _proofs(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """Every leaf's (tree, place, width) and proof, and its tree's other columns in ``roots``, which has (tree, proof, ...).
+    """Every leaf's (tree, place, width) and proof, and its tree's other columns in ``roots``, (tree, place, width, proof, ...).
 
     A proof is an array of (left, right), the siblings' digests on either
     side, from the leaf up.  The proof of a root is where those below it go on.
     """
-    roots = roots.withColumns({"place": F.lit(0).cast("long"), "width": F.lit(1).cast("long")})
     above = roots
     for level in reversed(levels):
         own = level.select(F.struct("place", "width", "left", "right").alias("own"), "tree", *_parent())
@@ -123,7 +122,7 @@ def manifest(rows: DataFrame, digest: str, group: str, order: str) -> DataFrame:
     n_trees = F.lit(roots.count()).cast("long")
     upper, top = _levels(roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), n_trees.alias("width"), "digest"))
     none = F.array().cast("array<struct<left:string,right:string>>")
-    ends = _proofs(upper, top.select("tree", F.col("digest").alias("root"), none.alias("proof"))).where(
+    ends = _proofs(upper, top.select("tree", "place", "width", F.col("digest").alias("root"), none.alias("proof"))).where(
         F.col("width") == n_trees).select(F.col("place").alias("tree"), "root", "proof").checkpoint()
-    proofs = _proofs(levels, roots.select("tree", F.col("digest").alias("subroot")).join(ends, "tree"))
+    proofs = _proofs(levels, roots.select("tree", "place", "width", F.col("digest").alias("subroot")).join(ends, "tree"))
     return leaves.join(proofs, ["tree", "place", "width"]).select("kept.*", "subroot", "root", "proof")

@@ -17,6 +17,7 @@ from cumulus.llm.merkle import fold, joined_proof, manifest, row_digest
 from cumulus.llm.passages import repeated_passages
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.quality import judge_quality
+from cumulus.llm.ranked_search import rank_documents
 from cumulus.llm.secrets import BASE, find_secrets
 from cumulus.llm.simhash import near_duplicates
 from cumulus.llm.spans import joined
@@ -132,3 +133,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(rows, "leaf", "lang", "doc_id").select(
         "doc_id", "leaf", "subroot", "root", F.sha2(joined_proof(F.col("proof")), 256).alias("proof_sha256"),
         fold(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
