@@ -14,6 +14,7 @@ from cumulus.llm.decontamination import find_benchmark_passages
 from cumulus.llm.language_model import score_texts
 from cumulus.llm.line_dedup import drop_repeated_lines
 from cumulus.llm.merkle import fold, joined_proof, manifest, row_digest
+from cumulus.llm.nearest import nearest_neighbours
 from cumulus.llm.passages import repeated_passages
 from cumulus.llm.personal_data import STANDALONE, find_personal_data
 from cumulus.llm.quality import judge_quality
@@ -138,3 +139,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, among all others, of every fiftieth."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
