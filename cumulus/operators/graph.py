@@ -74,7 +74,10 @@ def separation(members: DataFrame, node: str, group: Sequence[str], start: int)
 
 
 def partners(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
-    """How many other nodes each node shares a group with: (node, partners); groups are small, as a team's line-up is."""
+    """How many other nodes each node shares a group with: (node, partners); groups are small, as a team's line-up is.
+
+    Nodes that are in no group, or only in one without a name, are absent.
+    """
     members = members.select(node, *group).distinct()
     pairs = members.join(members.withColumnRenamed(node, "_other"), list(group)).select(node, "_other").distinct()
     return pairs.groupBy(node).agg((F.count("*") - 1).alias("partners"))

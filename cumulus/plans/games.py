@@ -177,7 +177,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammate links between each player and the one with the most games, and each player's number of teammates."""
     details, team = read_table(spark, data_dir, "game_details").select("player_id", "game_id", "team_id"), ["game_id", "team_id"]
+    details = details.where("player_id IS NOT NULL")
     most = details.groupBy("player_id").agg(F.count_distinct("game_id").alias("n")).orderBy(F.desc("n"), "player_id").first()
     far = graph.separation(details, "player_id", team, most["player_id"] if most else -1)
-    return far.join(graph.partners(details, "player_id", team), "player_id").select(
-        "player_id", "distance", F.col("partners").alias("teammates"))
+    return far.join(graph.partners(details, "player_id", team), "player_id", "left").select(
+        "player_id", "distance", F.coalesce("partners", F.lit(0)).cast("long").alias("teammates"))

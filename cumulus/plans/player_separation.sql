@@ -1,5 +1,5 @@
 -- Breadth-first search over the links between players of one game and team.
-WITH RECURSIVE m AS (SELECT DISTINCT player_id, game_id, team_id FROM game_details),
+WITH RECURSIVE m AS (SELECT DISTINCT player_id, game_id, team_id FROM game_details WHERE player_id IS NOT NULL),
 link AS (SELECT DISTINCT a.player_id AS a, b.player_id AS b FROM m a JOIN m b USING (game_id, team_id) WHERE a.player_id <> b.player_id),
 start AS (SELECT player_id FROM m GROUP BY 1 ORDER BY count(DISTINCT game_id) DESC, player_id LIMIT 1),
 walk(player_id, distance) AS (SELECT player_id, 0 FROM start UNION

@@ -15,6 +15,7 @@ from cumulus.operators.geo import geo_enrich
 from cumulus.operators.lookup import lookup_enrich
 from cumulus.operators.sessions import sessionize
 from cumulus.operators.validate import constraint_checks
+from cumulus.plans import games
 from cumulus.sources.sinks import keyed_upsert
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -288,3 +289,10 @@ def test_star_join_broadcasts_small_dimensions_and_keeps_facts(spark):
     strict = enrich_inner(facts, dim_k, "k", ["k"], defaults={"ref": "unknown"},
                           transforms={"name": F.upper("name")})
     assert sorted((r.k, r.name, r.ref) for r in strict.collect()) == [(1, "ONE", "unknown"), (2, "TWO", "r")]
+
+
+def test_players_without_a_game_or_team_have_no_teammates(spark, tmp_path):
+    rows = [(1, 10, 5), (1, 11, 5), (2, 10, 5), (2, 10, 5), (3, None, 5), (4, 10, None), (5, 10, None), (6, 12, 5)]
+    spark.createDataFrame(rows, "player_id long, game_id long, team_id long").write.parquet(f"{tmp_path}/game_details.parquet")
+    found = games.player_separation(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1), (2, 1, 1), (3, None, 0), (4, None, 0), (5, None, 0), (6, None, 0)]
