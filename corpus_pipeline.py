@@ -2,12 +2,13 @@
 
 Quality rules and decontamination drop documents, line dedup cuts texts, near-
 duplicate search keeps one document per group, and the last stage encodes what
-is left.  Rows are told apart by a number of their own, as ids can be missing
-or occur twice.
+is left.  Ids can be missing or occur twice, so a row is told apart by where it
+is stored.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,46 +22,55 @@ from cumulus.sources.tables import read_table
 from cumulus.workspace import new_work_dir
 
 
-#: Column with each row's number, in the order of the ids; it stays until the texts are encoded.
-ROW = "corpus_row"
+def _identified(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that tells rows apart, by id and then by file and place in it, and that column's name.
 
-
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with row numbers, stored so that every later read has the same ones."""
-    if ROW in docs.columns:
-        return docs
-    path = new_work_dir(spark, "corpus-rows")
-    docs.orderBy("doc_id").withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
+    Documents that do not come straight from files are stored first.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(name, F.struct("doc_id", F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place"))), name
+    except AnalysisException:
+        path = new_work_dir(spark, "corpus-documents")
+        docs.write.parquet(path)
+        return _identified(spark, spark.read.parquet(path))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    docs = _numbered(spark, docs)
-    return _without(docs, judge_quality(docs, id_col=ROW).where("not kept"))
+    rows, row = _identified(spark, docs)
+    bad = judge_quality(rows, id_col=row).where("not kept").select(row)
+    return rows.join(bad, row, "left_anti").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the long lines that five or more have; each such line stays in one of them."""
-    docs = _numbered(spark, docs)
-    return drop_repeated_lines(docs, min_docs=5, min_chars=40, id_col=ROW).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the long lines that five or more have; each such line stays in the one with the largest id."""
+    rows, row = _identified(spark, docs)
+    cut = drop_repeated_lines(rows, min_docs=5, min_chars=40, id_col=row).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    docs = _numbered(spark, docs)
-    return _without(docs, near_duplicates(docs, shingle=3, id_col=ROW).where(F.col(ROW) != F.col("component_id")))
+    """One document of each group of near duplicates: the one with most text, then with the smallest id.
+
+    So where copies shared a line that the stage before left in one of them,
+    that one stays.
+    """
+    rows, row = _identified(spark, docs)
+    filled = F.length(F.translate(F.coalesce("text", F.lit("")), " \t\r\n", ""))
+    groups = near_duplicates(rows, shingle=3, id_col=row).join(rows.select(row, (-filled).alias("size")), row)
+    best = groups.groupBy("component_id").agg(F.min(F.struct("size", row)).alias("best")).select(f"best.{row}")
+    return rows.join(best, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that have no ten words in a row from a benchmark item."""
-    docs = _numbered(spark, docs)
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), window=10, id_col=ROW)
-    return _without(docs, found.where(F.size("hits") > 0))
+    rows, row = _identified(spark, docs)
+    found = find_benchmark_passages(rows, read_table(spark, data_dir, "benchmark"), window=10, id_col=row)
+    return rows.join(found.where(F.size("hits") > 0).select(row), row, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
