@@ -57,6 +57,21 @@ def _digit_run(least: int, most: int) -> str:
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
+#: Length of account numbers by country, as in the public registry of their formats.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _account_number(length: int, countries: str) -> str:
+    """Groups of four, maybe with spaces between them; the length tells where the number ends and the next word begins."""
+    fours, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+IBAN = f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_account_number(*kind) for kind in IBAN_LENGTHS.items())})(?![A-Za-z0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 STANDALONE = (
@@ -67,8 +82,7 @@ STANDALONE = (
 )
 #: Of these only spans with a score of at least ``LIMIT`` count; a telling word nearby adds ``CONTEXT_SCORE``.
 SCORED = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod97, 0.6,
-         "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", IBAN, mod97, 0.6, "iban|account|bank|konto|compte|cuenta"),
     Kind("short_card", _digit_run(13, 15), _luhn, 0.3, "card|visa|amex|credit|debit|payment"),
     Kind("social_security", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), 0.3, r"\bssn\b|social security"),

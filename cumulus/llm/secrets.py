@@ -33,11 +33,15 @@ BASE = (
     Kind("access", "AKIA[A-Z0-9]+", 0, 16),
     Kind("hex", "[0-9a-f]{32,}", 0, 32),
 )
-#: Formats that services document for their own tokens, and the first line of a private key.
+#: A private key up to its last line if it is there.  Line breaks can be written out, as in JSON, and header lines can come first.
+BREAK = r"(?:\s|\\[nr])"
+PRIVATE_KEY = (rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----{BREAK}*+(?:[A-Z][A-Za-z-]{{1,40}}:[^\n\\]{{0,200}}+{BREAK}++)*+"
+               r"(?:[A-Za-z0-9+/=\s]++|\\[nr])*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?")
+#: Formats that services document for their own tokens, and private keys.
 SERVICE = (
     Kind("service_token", r"(?<![A-Za-z0-9])(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}"
          r"|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})", 0, 15),
-    Kind("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\s]*", 0, 60),
+    Kind("private_key", PRIVATE_KEY, 0, 60),
 )
 KINDS = BASE + SERVICE
 #: A value that this many owners have is an example that was copied around.

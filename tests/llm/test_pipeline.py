@@ -29,3 +29,32 @@ def test_missing_and_repeated_ids(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     assert sorted(r.text for r in docs.collect()) == sorted([*good.values(), prose(50, 120, 3000)])
+
+
+def run_stages(spark, docs, folder):
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+        assert docs.columns == columns
+    return docs
+
+
+def test_columns_with_any_name_and_empty_tables(spark, tmp_path):
+    spark.createDataFrame([(1, prose(900, 30, 3000))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, {i: prose(i, 120, 3000) for i in range(12)}).selectExpr(
+        "*", "length(text) AS n_chars", "7 AS corpus_row", "7 AS row", "7 AS component_id", "7 AS kept", "7 AS _metadata", "7 AS hits", "7 AS size")
+    (tmp_path / "named").mkdir(), (tmp_path / "none").mkdir()
+    for name in ("named", "none"):
+        spark.read.parquet(f"{tmp_path}/benchmark.parquet").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    assert run_stages(spark, docs, tmp_path / "named").count() == 12
+    assert run_stages(spark, docs.limit(0), tmp_path / "none").count() == 0
+
+
+def test_a_line_that_copies_share_stays_in_one_text(spark, tmp_path):
+    line = "https://example.org/one-address-that-all-copies-have"
+    words = prose(1, 900, 3000).replace(" ", "\n")  # lines too short to count
+    texts = {i: f"{words}\n{line}" for i in range(5)} | {9: words}
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = run_stages(spark, documents(spark, texts), tmp_path).collect()
+    assert [r.text for r in kept] == [texts[0]]
