@@ -150,14 +150,6 @@ def _month_end_rows(table: SnapshotTable, days: list[dt.date]) -> DataFrame:
     return table.read_all().filter(F.col("ds").isin(sorted(last_of_month.values())))
 
 
-def _upsert_slots(table: UpsertedTable, today: DataFrame, key: str, day: dt.date, arrays: dict[str, str]) -> None:
-    """Writes one day's values into their slot of the month's arrays; keys seen for the first time get a row."""
-    month = day.replace(day=1)
-    stored = table.read(month)
-    before = None if stored is None else stored.select(key, *arrays)
-    table.write(act.slot_arrays_step(before, today, [key], day, arrays, fill=0), month)
-
-
 def _monthly_arrays(table: UpsertedTable, arrays: list[str], last_day: dt.date) -> DataFrame:
     """All months' rows, every array with one slot per day up to ``last_day``."""
     slots = act.month_slots(F.col(table.partition_col), last_day)
@@ -167,8 +159,8 @@ def _monthly_arrays(table: UpsertedTable, arrays: list[str], last_day: dt.date)
 def load_metric_arrays_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily upsert of the monthly metric arrays; rerunning a day rewrites its slot and no other."""
     today = (hits_of_day(spark, data_dir, day).filter(F.col("user_id").isNotNull())
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("_hits")))
-    _upsert_slots(UpsertedTable(spark, table_path, "month_start", USER_MONTHS), today, "user_id", day, {"metric_array": "_hits"})
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("metric_array")))
+    UpsertedTable(spark, table_path, "month_start", USER_MONTHS).write_day(today, day)
 
 
 def user_monthly_metric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +211,8 @@ def user_monthly_hit_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_host_activity_reduced_day(spark: SparkSession, data_dir: str, table_path: str, day: dt.date) -> None:
     """One daily upsert of the per-(month, host) hit and distinct-visitor arrays."""
     today = hits_of_day(spark, data_dir, day).groupBy("host").agg(
-        F.count(F.lit(1)).alias("_hits"), F.count_distinct("user_id").alias("_visitors"))
-    _upsert_slots(UpsertedTable(spark, table_path, "month", HOST_MONTHS), today, "host", day,
-                  {"hit_array": "_hits", "unique_visitors_array": "_visitors"})
+        F.count(F.lit(1)).alias("hit_array"), F.count_distinct("user_id").alias("unique_visitors_array"))
+    UpsertedTable(spark, table_path, "month", HOST_MONTHS).write_day(today, day)
 
 
 def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:

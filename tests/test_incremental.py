@@ -11,6 +11,7 @@ from cumulus.plans import web_activity as wa
 from cumulus.sources.ingest import WEB_EVENTS_SCHEMA
 from cumulus.sources.snapshots import MissingPeriod, SnapshotTable, UpsertedTable
 from tests.conftest import data_dir
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 DAYS = [dt.date(2023, 1, 30) + dt.timedelta(days=i) for i in range(4)]
@@ -65,6 +66,41 @@ def test_rerunning_a_day_rewrites_its_slot(spark, tmp_path):
     assert {r.month.month: (r.hit_array[-2:], r.unique_visitors_array[-2:]) for r in by_host.collect()} == {1: ([1, 1], [1, 1]), 2: ([4, 1], [3, 1])}
 
 
+def test_packed_months_and_days_that_are_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertedTable, "UNPACKED_DAYS", 2)
+    table = UpsertedTable(spark, str(tmp_path), "month", "host string, hits array<bigint>")
+    write = lambda day, **values: table.write_day(spark.createDataFrame(
+        [(None if h == "none" else h, n) for h, n in values.items()], "host string, hits bigint"), dt.date(2023, 1, day))
+    rows = lambda: {r.host: r.hits for r in table.read_all().collect()}
+    write(1, a=1, b=2)
+    write(3, a=3, none=5)
+    assert rows() == {"a": [1, 0, 3], "b": [2, 0, 0], None: [0, 0, 5]}
+    write(4, b=4)  # packs the month
+    write(3, a=7)  # these hits are gone from the day: those without a host
+    assert rows() == {"a": [1, 0, 7, 0], "b": [2, 0, 0, 4], None: [0, 0, 0, 0]}
+    for day in (2, 5, 6):
+        write(day, c=day)
+    assert rows() == {"a": [1, 0, 7, 0, 0, 0], "b": [2, 0, 0, 4, 0, 0], "c": [0, 2, 0, 0, 5, 6], None: [0] * 6}
+
+
+def test_a_run_that_dies_leaves_the_version_before(spark, tmp_path):
+    stop = F.udf(lambda n: n if n < 900 else 1 // 0, "long")
+    table = SnapshotTable(spark, f"{tmp_path}/snapshots", "date", DateType())
+    table.write(spark.range(10), DAYS[0])
+    upserted = UpsertedTable(spark, f"{tmp_path}/upserted", "month", "id bigint, n array<bigint>")
+    upserted.write_day(spark.range(3).withColumn("n", F.lit(4).cast("long")), DAYS[0])
+    dying = spark.range(1000).repartition(4).select(stop("id").alias("id"), F.lit(1).cast("long").alias("n"))
+    for write in (lambda: table.write(dying.select("id"), DAYS[0]), lambda: upserted.write_day(dying, DAYS[0])):
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            write()
+    later = SnapshotTable(spark, f"{tmp_path}/snapshots", "date", DateType())
+    assert later.read(DAYS[0]).count() == 10 and later.read_all().count() == 10
+    assert {r.id: sum(r.n) for r in upserted.read_all().collect()} == {0: 4, 1: 4, 2: 4}
+    for size in (5, 6, 7):
+        later.write(spark.range(size), DAYS[0])
+        assert later.read_all().count() == size
+
+
 def test_experiment_windows_do_not_depend_on_the_time_zone(spark):
     d = data_dir("sf0.01")
     results = lambda: [sorted(map(tuple, job(spark, d).collect())) for job in (
