@@ -23,7 +23,7 @@ def ingested_pipeline(spark: SparkSession, data_dir: str, label: str, with_place
     """A fresh pipeline that has consumed every ``raw_hits`` message, with their locations if asked for."""
     ranges = read_table(spark, data_dir, "ip_ranges") if with_places else None
     pipe = HitStreamPipeline(spark, new_work_dir(spark, label), ranges)
-    pipe.run_ingest(read_hits_files(spark, table_path(data_dir, "raw_hits")))
+    pipe.ingest_backlog(table_path(data_dir, "raw_hits"))
     return pipe
 
 
@@ -45,12 +45,10 @@ def host_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_referrer_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per (host, referrer) in five-minute windows.
 
-    The counts per host are kept beside them: one read of the source feeds
-    both, each with its own sink and checkpoint.
+    The counts per host are kept beside them, from the same aggregation.
     """
     pipe = ingested_pipeline(spark, data_dir, "host_referrer_window_counts_stream")
-    pipe.run_window_counts("host_window_counts", HOST_KEYS)
-    pipe.run_window_counts("host_referrer_window_counts", HOST_REFERRER_KEYS)
+    pipe.run_window_fanout("host_referrer_window_counts", HOST_REFERRER_KEYS, {"host_window_counts": HOST_KEYS})
     return pipe.close_windows("host_referrer_window_counts", HOST_REFERRER_KEYS).select(
         "window_start", "host", "referrer", "num_hits")
 

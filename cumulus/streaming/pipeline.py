@@ -1,23 +1,25 @@
 """The hit topic's streaming pipeline.
 
-Stage one (``run_ingest``) consumes raw messages.  Each micro-batch is
-parsed and validated; invalid messages go to a dead-letter table with their
-reasons; valid ones get their arrival watermark, tumbling window and late
-flag, plus geolocation if the pipeline has a table of IP ranges, and are
-written to the processed-events table.  Every
-write is keyed by the micro-batch id and overwrites that batch's partition,
-so a batch replayed after a failure rewrites the same rows: the sinks are
-idempotent and the checkpoint makes the stream exactly-once end to end.  A
-tiny progress table carries the largest event time seen across batches, so
-watermarks continue across micro-batches and restarts.
+Stage one (``run_ingest``) consumes raw messages.  Each micro-batch is parsed
+and validated once, into a table of its own, which keeps the payloads and
+reasons of invalid messages as dead letters.  Valid ones get their arrival
+watermark, tumbling window and late flag, plus geolocation if the pipeline has
+a table of IP ranges, and go to the processed-events table.  Every write is
+keyed by the micro-batch id and overwrites that batch's partition, so a batch
+replayed after a failure rewrites the same rows: the sinks are idempotent and
+the checkpoint makes the stream exactly-once end to end.  A tiny progress table
+carries the largest event time seen across batches, so watermarks continue
+across micro-batches and restarts.  ``ingest_backlog`` takes in messages that
+have piled up, in batches of limited size and in the order of their arrival.
 
 Later stages read the processed-events table as a stream:
 
 * ``run_window_counts`` -- hits per window and key set, append mode: each
   window is written once, when the watermark passes its end; late messages
   were already removed by stage one.
-* ``run_sessions`` -- sessions per (ip, host) and statistics per host, stored
-  after each micro-batch; messages that come late, however late, correct them.
+* ``run_window_fanout`` -- the same for several key sets from one aggregation.
+* ``run_sessions`` -- sessions per (ip, host); a micro-batch stores those that it
+  changed, and messages that come late, however late, correct them.
 * ``run_publish`` -- processed events as JSON messages keyed by IP.
 
 ``close_windows`` marks the end of input: the windows still open are counted
@@ -28,16 +30,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from cumulus.functions.dates import utc_date
 from cumulus.operators import geo
 from cumulus.operators.sessions import closed_sessions, merge_sessions, session_parts, session_stats
-from cumulus.sources.files import folder_names
+from cumulus.sources.files import complete_versions, folder_names
 from cumulus.sources.raw_hits import parse_hits
 from cumulus.streaming.lateness import arrival_watermarks, flag_late
+from cumulus.streaming.source import read_hits_files
 
 PROCESSED_SCHEMA = StructType([
     StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType()),
@@ -47,6 +51,10 @@ PROCESSED_SCHEMA = StructType([
     StructField("watermark", TimestampType()), StructField("window_start", TimestampType()),
     StructField("late", BooleanType()), StructField("geodata", StringType()),
 ])
+#: Messages of a backlog that are taken in together.
+BACKLOG_BATCH = 20_000_000
+#: Every so many micro-batches, the days that one touches are stored whole, so that readers need no older changes.
+PACK_SESSIONS = 20
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
@@ -62,7 +70,7 @@ class HitStreamPipeline:
         self.window_seconds = window_seconds
         self.session_gap_seconds = session_gap_seconds
         self.processed = f"{self.root}/tables/processed_events"
-        self.dead_letter = f"{self.root}/tables/dead_letter"
+        self.parsed = f"{self.root}/tables/parsed_messages"
         self.progress = f"{self.root}/tables/progress"
 
     # -- helpers ---------------------------------------------------------------------------------
@@ -96,25 +104,21 @@ class HitStreamPipeline:
 
     # -- stage one: ingest -------------------------------------------------------------------------
     def _ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_hits(batch, keep_payload=True).persist()
-        try:
-            (parsed.filter(~F.col("is_valid"))
-             .select("topic_partition", "msg_offset", "kafka_ts", "msg_key", "payload", "reasons")
-             .write.mode("overwrite").parquet(f"{self.dead_letter}/batch={batch_id}"))
-            valid = parsed.filter(F.col("is_valid")).drop("payload", "reasons", "is_valid")
-            carried = self._carried_max(batch_id)
-            annotated = flag_late(arrival_watermarks(valid, delay_seconds=self.delay_seconds,
-                                                     carried_max_micros=carried), size_seconds=self.window_seconds)
-            enriched = (annotated.withColumn("geodata", F.lit(None).cast("string")) if self.ip_ranges is None
-                        else geo.geo_enrich(annotated, "ip", self.ip_ranges))
-            (enriched.select(*[f.name for f in PROCESSED_SCHEMA.fields])
-             .write.mode("overwrite").parquet(f"{self.processed}/batch={batch_id}"))
-            batch_max = valid.agg(F.max(F.unix_micros("event_time"))).first()[0]
-            known = [m for m in (batch_max, carried) if m is not None]
-            self.spark.createDataFrame([(max(known) if known else None,)], "max_event_micros bigint") \
-                .write.mode("overwrite").parquet(f"{self.progress}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        valid, latest, path = F.col("is_valid"), Observation(), f"{self.parsed}/batch={batch_id}"
+        (parse_hits(batch, keep_payload=True).withColumn("payload", F.when(~valid, F.col("payload")))
+         .observe(latest, F.max(F.when(valid, F.unix_micros("event_time"))).alias("micros"))
+         .write.mode("overwrite").parquet(path))
+        carried = self._carried_max(batch_id)
+        messages = self.spark.read.parquet(path).filter(valid).drop("payload", "reasons", "is_valid")
+        annotated = flag_late(arrival_watermarks(messages, delay_seconds=self.delay_seconds, carried_max_micros=carried),
+                              size_seconds=self.window_seconds)
+        enriched = (annotated.withColumn("geodata", F.lit(None).cast("string")) if self.ip_ranges is None
+                    else geo.geo_enrich(annotated, "ip", self.ip_ranges))
+        (enriched.select(*[f.name for f in PROCESSED_SCHEMA.fields])
+         .write.mode("overwrite").parquet(f"{self.processed}/batch={batch_id}"))
+        known = [m for m in (latest.get["micros"], carried) if m is not None]
+        self.spark.createDataFrame([(max(known, default=None),)], "max_event_micros bigint") \
+            .write.mode("overwrite").parquet(f"{self.progress}/batch={batch_id}")
 
     def run_ingest(self, source: DataFrame, name: str = "ingest"):
         """Consume everything available from ``source`` (a raw-message stream), then stop."""
@@ -123,6 +127,33 @@ class HitStreamPipeline:
         self._await(q)
         return q
 
+    def ingest_backlog(self, path: str, max_messages: int = BACKLOG_BATCH) -> None:
+        """Consume the table of messages at ``path`` in the order of their arrival, so many at a time.
+
+        Whole seconds of arrival stay together, so a batch can be larger by
+        one second's messages.  A backlog that is one batch is read in place;
+        otherwise each batch is copied to the pipeline's landing folder when
+        its turn comes.  Run again after a failure, it goes on where it was.
+        """
+        messages = self.spark.read.parquet(path)
+        second = F.date_trunc("second", "kafka_ts")
+        upto = F.sum("n").over(Window.orderBy("second"))
+        starts = [r["start"] for r in (
+            messages.groupBy(second.alias("second")).agg(F.count(F.lit(1)).alias("n"))
+            .select("second", F.floor((upto - F.col("n")) / max_messages).alias("part"))
+            .groupBy("part").agg(F.unix_micros(F.min("second")).alias("start")).orderBy("part").collect())]
+        if len(starts) < 2:
+            self.run_ingest(read_hits_files(self.spark, path))
+            return
+        landing, arrival = f"{self.root}/landing", F.unix_micros("kafka_ts")
+        landed = complete_versions(self.spark, landing, "part=")
+        for part, (start, end) in enumerate(zip(starts, [*starts[1:], None])):
+            if part not in landed:
+                own = arrival >= start if end is None else (arrival >= start) & (arrival < end)
+                own = own if part else own | arrival.isNull()
+                messages.filter(own).write.mode("overwrite").parquet(f"{landing}/part={part}")
+            self.run_ingest(read_hits_files(self.spark, landing))
+
     def processed_events(self) -> DataFrame:
         """The processed-events table (valid messages with watermark, window, late flag, geodata)."""
         df = self._read(self.processed, StructType([*PROCESSED_SCHEMA.fields, StructField("batch", LongType())]))
@@ -131,20 +162,44 @@ class HitStreamPipeline:
         return df.drop("batch")
 
     def dead_letters(self) -> DataFrame | None:
-        return self._read(self.dead_letter)
+        """Invalid messages with their payloads and reasons; None before the first batch."""
+        parsed = self._read(self.parsed)
+        return None if parsed is None else parsed.filter("NOT is_valid").select(
+            "topic_partition", "msg_offset", "kafka_ts", "msg_key", "payload", "reasons")
 
     def _processed_stream(self) -> DataFrame:
         return self.spark.readStream.schema(PROCESSED_SCHEMA).parquet(self.processed)
 
     # -- stage two: windows --------------------------------------------------------------------------
+    def _window_counts(self, keys: Sequence[str]) -> DataFrame:
+        s = self._processed_stream().filter(~F.col("late"))
+        return (s.withWatermark("event_time", f"{self.delay_seconds} seconds")
+                .groupBy(F.window("event_time", f"{self.window_seconds} seconds"), *keys)
+                .agg(F.count(F.lit(1)).alias("num_hits"))
+                .select(F.col("window.start").alias("window_start"), *keys, "num_hits"))
+
     def run_window_counts(self, name: str, keys: Sequence[str]):
         """Append each (window, keys) count once the watermark has passed the window."""
-        s = self._processed_stream().filter(~F.col("late"))
-        agg = (s.withWatermark("event_time", f"{self.delay_seconds} seconds")
-               .groupBy(F.window("event_time", f"{self.window_seconds} seconds"), *keys)
-               .agg(F.count(F.lit(1)).alias("num_hits"))
-               .select(F.col("window.start").alias("window_start"), *keys, "num_hits"))
-        q = (agg.writeStream.outputMode("append").format("parquet").option("path", self._sink(name))
+        q = (self._window_counts(keys).writeStream.outputMode("append").format("parquet").option("path", self._sink(name))
+             .option("checkpointLocation", self._checkpoint(name)).trigger(availableNow=True).start())
+        self._await(q)
+        return q
+
+    def run_window_fanout(self, name: str, keys: Sequence[str], coarser: dict[str, Sequence[str]]):
+        """As ``run_window_counts``, and the counts for fewer of the keys under their own names, all from one read.
+
+        A window's counts are all written in the same micro-batch, so the
+        coarser ones are sums over that batch.
+        """
+        def write(batch: DataFrame, batch_id: int) -> None:
+            finest = f"{self._sink(name)}/batch={batch_id}"
+            batch.write.mode("overwrite").parquet(finest)
+            counts = self.spark.read.parquet(finest)
+            for other, fewer in coarser.items():
+                counts.groupBy("window_start", *fewer).agg(F.sum("num_hits").alias("num_hits")).write.mode("overwrite").parquet(
+                    f"{self._sink(other)}/batch={batch_id}")
+
+        q = (self._window_counts(keys).writeStream.outputMode("append").foreachBatch(write)
              .option("checkpointLocation", self._checkpoint(name)).trigger(availableNow=True).start())
         self._await(q)
         return q
@@ -163,7 +218,7 @@ class HitStreamPipeline:
         closing = self._sink(name + "_closing")
         kept.groupBy("window_start", *keys).agg(F.count(F.lit(1)).alias("num_hits")).write.mode("overwrite").parquet(closing)
         closed = self.spark.read.parquet(closing)
-        return closed if emitted is None else emitted.unionByName(closed)
+        return closed if emitted is None else emitted.drop("batch").unionByName(closed)
 
     def late_messages(self) -> DataFrame:
         """Messages the windowed aggregates dropped, with the watermark they missed."""
@@ -171,21 +226,45 @@ class HitStreamPipeline:
             "topic_partition", "msg_offset", "event_time", "window_start", "watermark")
 
     # -- sessions ----------------------------------------------------------------------------------
+    def _stored_sessions(self, days: list[str] | None = None, before: int | None = None) -> DataFrame | None:
+        """The last stored sessions of every (day, ip, host), of some days or all: (day, ip, host, session_start, ...)."""
+        root, folders = self._sink("sessions"), []
+        for day in days if days is not None else [name.removeprefix("day=") for name in folder_names(self.spark, root) if name.startswith("day=")]:
+            batches = [int(name.removeprefix("batch=")) for name in folder_names(self.spark, f"{root}/day={day}")]
+            batches = [b for b in batches if before is None or b < before]
+            whole = max((b for b in batches if b % PACK_SESSIONS == 0), default=0)
+            folders += [f"{root}/day={day}/batch={b}" for b in batches if b >= whole]
+        if not folders:
+            return None
+        rows = self.spark.read.option("basePath", root).parquet(*folders)
+        latest = rows.groupBy(F.col("day").cast("string").alias("day"), "ip", "host").agg(F.max_by("sessions", "batch").alias("sessions"))
+        return latest.select("day", "ip", "host", F.inline("sessions"))
+
     def _session_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stored sessions merged with the batch's messages, as the sessions after this batch; likewise the statistics."""
-        stored = self._before(self._sink("sessions"), batch_id)
-        came = session_parts(batch, ["ip", "host"], "event_time", self.session_gap_seconds)
-        parts = came if stored is None else stored.unionByName(came)
-        path = f"{self._sink('sessions')}/batch={batch_id}"
-        merge_sessions(parts, ["ip", "host"], self.session_gap_seconds).write.mode("overwrite").parquet(path)
-        session_stats(self.spark.read.parquet(path), ["host"]).write.mode("overwrite").parquet(
-            f"{self._sink('host_session_stats')}/batch={batch_id}")
+        """Merges the batch's messages into the stored sessions of the same day, ip and host, and stores those again.
+
+        A day's sessions end with the day; readers join what continues.  So a
+        batch reads only the days of its messages, and a key has only as many
+        sessions in a row as fit into a day.
+        """
+        day, keys = utc_date("session_start").cast("string"), ["day", "ip", "host"]
+        came = session_parts(batch, ["ip", "host"], "event_time", self.session_gap_seconds).withColumn("day", day)
+        stored = self._stored_sessions([r["day"] for r in came.select("day").distinct().collect()], batch_id)
+        if stored is not None:
+            if batch_id % PACK_SESSIONS:
+                changed = came.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+                stored = stored.join(changed, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+            came = came.unionByName(stored)
+        (merge_sessions(came, keys, self.session_gap_seconds)
+         .groupBy(*keys).agg(F.collect_list(F.struct("session_start", "last_event", "num_events")).alias("sessions"))
+         .withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(self._sink("sessions")))
 
     def run_sessions(self, name: str = "sessions"):
-        """Bring the stored sessions and host statistics up to date with all processed events.
+        """Bring the stored sessions up to date with all processed events.
 
-        Each micro-batch writes a snapshot of its own from the one before, so a
-        batch that is run again after a failure counts nothing twice.
+        A micro-batch starts from what those before it stored, so one that is
+        run again after a failure counts nothing twice.
         """
         q = (self._processed_stream().writeStream.foreachBatch(self._session_batch)
              .option("checkpointLocation", self._checkpoint(name)).trigger(availableNow=True).start())
@@ -194,12 +273,14 @@ class HitStreamPipeline:
 
     def sessions(self) -> DataFrame | None:
         """Every session so far, those still open included; None before the first message."""
-        stored = self._before(self._sink("sessions"))
-        return None if stored is None else closed_sessions(stored, self.session_gap_seconds)
+        stored = self._stored_sessions()
+        return None if stored is None else closed_sessions(
+            merge_sessions(stored.drop("day"), ["ip", "host"], self.session_gap_seconds), self.session_gap_seconds)
 
     def host_session_stats(self) -> DataFrame | None:
         """One row per host: sessions, events and events per session so far; None before the first message."""
-        return self._before(self._sink("host_session_stats"))
+        sessions = self.sessions()
+        return None if sessions is None else session_stats(sessions, ["host"])
 
     # -- publishing ----------------------------------------------------------------------------------
     def run_publish(self, name: str = "published", fmt: str = "parquet", **options: str):

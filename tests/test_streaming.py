@@ -12,6 +12,7 @@ from pathlib import Path
 from cumulus.plans import hit_stream
 from cumulus.plans.hit_stream import window_counts_cycle
 from cumulus.sources.raw_hits import parse_hits
+from cumulus.streaming import pipeline
 from cumulus.streaming.lateness import arrival_watermarks, flag_late
 from cumulus.streaming.pipeline import HitStreamPipeline
 from cumulus.streaming.source import RAW_SCHEMA, read_hits_files
@@ -160,6 +161,45 @@ def test_late_messages_correct_stored_sessions(spark):
     assert sorted(tuple(r) for r in pipe.sessions().collect()) == expected
 
 
+def test_a_backlog_in_many_batches_gives_the_same_rows(spark, tmp_path):
+    msgs = random_messages(400, 31)
+    random.Random(1).shuffle(msgs)
+    table = f"{tmp_path}/hits"
+    spark.createDataFrame(msgs + [(0, 900, T0, None, "[broken")], RAW_SCHEMA).repartition(5).write.parquet(table)
+    results = []
+    for limit in (10_000, 60):
+        pipe = HitStreamPipeline(spark, f"{tmp_path}/job-{limit}")
+        pipe.ingest_backlog(table, limit)
+        pipe.ingest_backlog(table, limit)  # nothing new
+        pipe.run_window_fanout("fine", ["host", "ip"], {"coarse": ["host"]})
+        pipe.run_sessions()
+        tables = [pipe.processed_events(), pipe.late_messages(), pipe.dead_letters(), pipe.sessions(), pipe.host_session_stats(),
+                  pipe.close_windows("fine", ["host", "ip"]), pipe.close_windows("coarse", ["host"])]
+        results.append([sorted(map(tuple, t.collect()), key=str) for t in tables])
+    assert len(os.listdir(f"{tmp_path}/job-60/landing")) == 7
+    assert results[0] == results[1] and all(results[0])
+    late = {offset for offset, (is_late, *_) in brute_force_late(msgs).items() if is_late}
+    assert {r[1] for r in results[1][1]} == late
+
+
+def test_a_batch_stores_only_the_sessions_that_it_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipeline, "PACK_SESSIONS", 4)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    pipe, every = HitStreamPipeline(spark, f"{tmp_path}/job"), []
+    pieces = [[message(i, at(i), at(i), ip=f"10.0.0.{i % 50}") for i in range(100)], [message(200, at(1439), at(1439)), message(201, at(1442), at(1442))],
+              *([message(300 + i, at(2000 + i), at(3 + 300 * i), ip="10.0.0.3")] for i in range(4))]
+    for i, piece in enumerate(pieces):
+        every += piece
+        spark.createDataFrame(piece, RAW_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing/piece-{i}")
+        pipe.run_ingest(read_hits_files(spark, f"{tmp_path}/landing"))
+        pipe.run_sessions()
+        assert sorted(tuple(r) for r in pipe.sessions().collect()) == brute_force_sessions(every)
+    stored = spark.read.parquet(f"{tmp_path}/job/tables/sessions").groupBy("day", "batch").count().collect()
+    assert sorted((str(r.day), r.batch, r["count"]) for r in stored) == [
+        ("2023-01-01", 0, 50), ("2023-01-01", 1, 1), ("2023-01-01", 2, 1), ("2023-01-01", 3, 1), ("2023-01-01", 4, 50), ("2023-01-01", 5, 1),
+        ("2023-01-02", 1, 1)]
+
+
 def test_streams_read_a_table_of_one_or_several_files(spark, tmp_path):
     msgs = random_messages(150, 9)
     table = spark.createDataFrame(msgs, RAW_SCHEMA)
