@@ -12,6 +12,7 @@ block, not per text, and no task needs the whole vocabulary or all pairs.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.backoff_automaton import DISCOUNT, LENGTH_BITS, ROOT, START_GRAM, TEXT_END, BackoffAutomaton, count_grams
@@ -197,6 +198,12 @@ def _per_document(rows: pd.DataFrame, words: pd.DataFrame, unseen: float) -> pd.
                         | {name: np.add.reduceat(value, starts) for name, value in values.items()})
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Has Spark delete the shuffle files of finished jobs, which it does when their plans are collected as garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its log10 probability: (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, unspelled_score).
 
@@ -215,6 +222,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     folder = new_work_dir(spark, "language-model")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
+        _free_shuffles(spark)
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -234,7 +242,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     needed = blocks.select("block", F.posexplode("words").alias("place", "word")).join(
         vocabulary.select("word", "n", score.alias("score")), "word").select(F.col("block").alias("needed_by"), "place", "n", "score")
     read = blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
-    pairs = count_pairs(blocks, 1 + read // SHARD_PAIRS)
+    pairs = stored(count_pairs(blocks, 1 + read // SHARD_PAIRS), "pairs")
+    _free_shuffles(spark)
     sums = blocks.drop("words", "trained").unionByName(pairs, allowMissingColumns=True).groupBy("block").cogroup(
         needed.groupBy("needed_by")).applyInPandas(
             lambda own, words: _per_document(own, words, unseen),
