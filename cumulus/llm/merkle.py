@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from cumulus.workspace import ensure_checkpoint_dir
 
 ARITY = 8
-#: A node: its tree, its number in its level, how many nodes that level has, and its digest.
-NODE = ("tree", "place", "width", "digest")
 
 
 def row_digest(columns: Sequence[Column]) -> Column:
@@ -29,6 +27,11 @@ def row_digest(columns: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text)), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Digests, which tables hold as bytes, as they are hashed and shown."""
+    return F.lower(F.hex(digests))
+
+
 def _numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """``rows`` with tree, place and width: their group's rank, their rank in the group and its size.
 
@@ -56,50 +59,57 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
     start, slot = F.col("of") - F.col("of") % ARITY, (F.col("of") + F.col("shift")) % ARITY
     shifts = F.explode(F.array(*map(F.lit, range(1, ARITY)))).alias("shift")
     wanted = nodes.select("tree", "width", F.col("place").alias("of"), shifts).withColumn("place", start + slot).where("place < width")
-    found = wanted.select("tree", "place", "of").join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy("tree", F.col("of").alias("place")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("siblings"))
-    side = lambda keep: F.concat_ws("", F.transform(F.filter("siblings", keep), lambda s: s["digest"]))
+    found = wanted.select("tree", "place", "of").join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy(
+        "tree", F.col("of").alias("place")).agg(F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("siblings"))
+    side = lambda keep: F.aggregate(F.filter(F.coalesce("siblings", F.array()), keep), F.lit(b""), lambda all_, s: F.concat(all_, s["digest"]))
     return nodes.join(found, ["tree", "place"], "left").select(
         *nodes.columns, side(lambda s: s["place"] < F.col("place")).alias("left"), side(lambda s: s["place"] > F.col("place")).alias("right"))
 
 
 def _levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The levels of all trees from the leaves up, with siblings, and the trees' roots; a lone leaf is its tree's root."""
+    """The levels of all trees from the leaves up, with siblings, and the trees' roots: (tree, place, width, digest).
+
+    A node has its tree, its number in its level, how many nodes that level
+    has, and its digest; the leaves keep their other columns.  A lone leaf is
+    its tree's root and in no level.
+    """
     width = leaves.agg(F.max("width")).first()[0] or 0
-    levels, nodes, roots = [], leaves.select(*NODE), []
+    levels, nodes, roots = [], leaves, []
     while width > 1:
-        roots.append(nodes.where("width = 1"))
+        roots.append(nodes.where("width = 1").select("tree", "place", "width", "digest"))
         levels.append(_with_siblings(nodes.where("width > 1")).checkpoint())
-        nodes = levels[-1].where(F.col("place") % ARITY == 0).select(
-            "tree", *_parent(), F.sha2(F.concat("left", "digest", "right"), 256).alias("digest"))
+        digests = F.concat(_text(F.col("left")), _text(F.col("digest")), _text(F.col("right")))
+        nodes = levels[-1].where(F.col("place") % ARITY == 0).select("tree", *_parent(), F.unhex(F.sha2(digests, 256)).alias("digest"))
         width = -(-width // ARITY)
-    return levels, reduce(DataFrame.unionByName, roots, nodes)
+    return levels, reduce(DataFrame.unionByName, roots, nodes.select("tree", "place", "width", "digest"))
 
 
-def _proofs(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """Every leaf's (tree, place, width) and proof, and its tree's other columns in ``roots``, (tree, place, width, proof, ...).
+def _proofs(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame) -> DataFrame:
+    """The leaves with their proofs and what else ``roots``, (tree, place, width, proof, ...), has about their trees.
 
     A proof is an array of (left, right), the siblings' digests on either
     side, from the leaf up.  The proof of a root is where those below it go on.
     """
+    about = [c for c in roots.columns if c not in ("tree", "place", "width", "proof")]
+    proof = F.concat(F.array(F.struct("own.left", "own.right")), "proof").alias("proof")
     above = roots
     for level in reversed(levels):
-        own = level.select(F.struct("place", "width", "left", "right").alias("own"), "tree", *_parent())
-        below = own.join(above, ["tree", "place", "width"]).withColumns({
-            "place": F.col("own.place"), "width": F.col("own.width"),
-            "proof": F.concat(F.array(F.struct("own.left", "own.right")), "proof")})
-        above = below.select(roots.columns).unionByName(roots)  # trees that end below here start with their roots
-    return above
+        own = level.select(F.struct(*(c for c in level.columns if c != "tree")).alias("own"), "tree", *_parent())
+        kept = ["tree", *(f"own.{c}" for c in level.columns if c not in ("tree", "left", "right", "digest")), proof, *about]
+        below = own.join(above, ["tree", "place", "width"]).select(kept)
+        above = below if level is levels[0] else below.unionByName(roots)  # trees that end below start with their roots
+    lone = leaves.where("width = 1").drop("digest").join(roots, ["tree", "place", "width"])
+    return above.unionByName(lone) if levels else lone
 
 
 def joined_proof(proof: Column) -> Column:
     """All digests of a proof in a row, from the leaf up and from left to right."""
-    return F.array_join(F.transform(proof, lambda at: F.concat(at["left"], at["right"])), "")
+    return F.array_join(F.transform(proof, lambda at: F.concat(_text(at["left"]), _text(at["right"]))), "")
 
 
 def fold(digest: Column, proof: Column) -> Column:
     """The root that a leaf's digest and its proof lead to."""
-    return F.aggregate(proof, digest, lambda own, at: F.sha2(F.concat(at["left"], own, at["right"]), 256))
+    return F.aggregate(proof, digest, lambda own, at: F.sha2(F.concat(_text(at["left"]), own, _text(at["right"])), 256))
 
 
 def manifest(rows: DataFrame, digest: str, group: str, order: str) -> DataFrame:
@@ -115,14 +125,14 @@ def manifest(rows: DataFrame, digest: str, group: str, order: str) -> DataFrame:
     """
     ensure_checkpoint_dir(rows.sparkSession)
     stored = rows.select(F.struct(*rows.columns).alias("kept"), F.col(group).alias("name"), F.col(order).alias("order"),
-                         F.col(digest).alias("digest")).checkpoint()
-    leaves = _numbered(stored, "name", ["order", "digest"]).checkpoint()
+                         F.unhex(digest).alias("digest")).checkpoint()
+    leaves = _numbered(stored, "name", ["order", "digest"]).drop("name", "order").checkpoint()
     levels, roots = _levels(leaves)
     roots = roots.checkpoint()
-    n_trees = F.lit(roots.count()).cast("long")
-    upper, top = _levels(roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), n_trees.alias("width"), "digest"))
-    none = F.array().cast("array<struct<left:string,right:string>>")
-    ends = _proofs(upper, top.select("tree", "place", "width", F.col("digest").alias("root"), none.alias("proof"))).where(
-        F.col("width") == n_trees).select(F.col("place").alias("tree"), "root", "proof").checkpoint()
-    proofs = _proofs(levels, roots.select("tree", "place", "width", F.col("digest").alias("subroot")).join(ends, "tree"))
-    return leaves.join(proofs, ["tree", "place", "width"]).select("kept.*", "subroot", "root", "proof")
+    tops = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(roots.count()).cast("long").alias("width"), "digest")
+    upper, top = _levels(tops)
+    none = F.array().cast("array<struct<left:binary,right:binary>>").alias("proof")
+    ends = _proofs(tops, upper, top.select("tree", "place", "width", _text(F.col("digest")).alias("root"), none))
+    ends = ends.select(F.col("place").alias("tree"), "root", "proof").checkpoint()
+    proofs = _proofs(leaves, levels, roots.select("tree", "place", "width", _text(F.col("digest")).alias("subroot")).join(ends, "tree"))
+    return proofs.select("kept.*", "subroot", "root", "proof")
