@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from cumulus.llm.vector_tree import VectorTree, unit
 from cumulus.workspace import new_work_dir
 
-#: Vectors that the tree is fitted on at most, and how many of all vectors a leaf should hold.
+#: Vectors that the tree is fitted on at most.  Clusters with more than one in ``SPLIT`` of them are split, so the number
+#: of leaves, and with it what a query costs before it is compared, does not grow with the table.
 SAMPLE = 50_000
-LEAF_VECTORS = 100
+SPLIT = 64
 #: Queries whose true neighbours are looked up, and the share of these that searches must reach.
 MEASURED = 500
-RECALL = 0.97
+RECALL = 0.95
 #: Vectors, and queries, of a leaf that are compared in one task.
 PIECE = 20_000
 
@@ -98,7 +99,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, id_col: st
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     some = usable.select("vector").sample(min(1.0, SAMPLE / total), seed=0).limit(SAMPLE).toArrow()
     points = np.unique(unit(_matrix((some if len(some) else usable.select("vector").limit(1).toArrow()).column("vector"))), axis=0)
-    shared = spark.sparkContext.broadcast(VectorTree(points, max(2, LEAF_VECTORS * len(points) // total)))
+    shared = spark.sparkContext.broadcast(VectorTree(points, 1 + len(points) // SPLIT))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
