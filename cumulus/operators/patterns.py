@@ -69,10 +69,25 @@ def top_per_level(df: DataFrame, level: str, measure: str, tie_breaks: Sequence[
 
 
 def best_rolling_stretch(df: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: Column,
-                         n: int = 90, *, out_col: str = "max_wins_90") -> DataFrame:
-    """Most flagged rows in any ``n`` consecutive rows per key (shorter leading stretches count)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    rolled = df.withColumn("_run", F.sum(flag.cast("int")).over(w))
+                         n: int = 90, *, chunk: Column, piece: int = 10_000, out_col: str = "max_wins_90") -> DataFrame:
+    """Most flagged rows in any ``n`` consecutive rows per key (shorter leading stretches count).
+
+    No task orders all rows of a key.  Rows are numbered per ``chunk``, a value
+    that rises along ``order``, and then cut into pieces of equal length.  A
+    piece also gets the ``n - 1`` rows before it, which its first stretches
+    need.  Rows with a null key are left out.
+    """
+    piece = max(piece, n)
+    numbered = df.select(*keys, flag.cast("int").alias("_flag"), chunk.alias("_chunk"), F.row_number().over(
+        Window.partitionBy(*keys, chunk).orderBy(*order)).alias("_nth"))
+    sizes = numbered.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.withColumn("_before", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_chunk")) - F.col("_size"))
+    placed = numbered.join(starts, [*keys, "_chunk"]).withColumn("_at", F.col("_before") + F.col("_nth") - 1)
+    own = F.floor(F.col("_at") / piece)
+    also = F.floor((F.col("_at") + n - 1) / piece)  # the next piece, for the last rows of one
+    copied = placed.select(*keys, "_flag", "_at", own.alias("_own"), F.explode(F.array_distinct(F.array(own, also))).alias("_piece"))
+    w = Window.partitionBy(*keys, "_piece").orderBy("_at").rowsBetween(1 - n, 0)
+    rolled = copied.withColumn("_run", F.sum("_flag").over(w)).where(F.col("_piece") == F.col("_own"))
     return rolled.groupBy(*keys).agg(F.max("_run").cast("int").alias(out_col),
                                      F.count(F.lit(1)).alias("games"))
 

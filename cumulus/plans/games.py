@@ -128,13 +128,18 @@ def _game_order() -> list[Column]:
     return [F.col("game_date_est").asc_nulls_last(), F.col("game_id").asc()]
 
 
+def _game_year() -> Column:
+    """Calendar year of a game; those without a date come last, as in the order of games."""
+    return F.coalesce(F.year("game_date_est"), F.lit(9999))
+
+
 def team_best_90_game_stretch(spark: SparkSession, data_dir: str, n: int = 90) -> DataFrame:
     """For every team, the most wins in any run of ``n`` consecutive games."""
     g = games(spark, data_dir).filter(F.col("home_team_wins").isNotNull())
     sides = g.select("game_id", "game_date_est", F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), (F.col("home_team_wins") == 1).alias("win")),
         F.struct(F.col("visitor_team_id").alias("team_id"), (F.col("home_team_wins") == 0).alias("win")))))
-    return patterns.best_rolling_stretch(sides.where("team_id IS NOT NULL"), ["team_id"], _game_order(), F.col("win"), n)
+    return patterns.best_rolling_stretch(sides.where("team_id IS NOT NULL"), ["team_id"], _game_order(), F.col("win"), n, chunk=_game_year())
 
 
 def player_longest_scoring_streak(spark: SparkSession, data_dir: str, min_points: float = 10.0) -> DataFrame:
@@ -143,8 +148,7 @@ def player_longest_scoring_streak(spark: SparkSession, data_dir: str, min_points
     # A player listed for two teams in one game has two rows there; team_id orders them.  Runs are
     # measured per calendar year (undated games last) and joined up per player.
     order = [*_game_order(), F.col("team_id").asc()]
-    year = F.coalesce(F.year("game_date_est"), F.lit(9999))
-    return patterns.longest_streak(j, ["player_id"], order, F.col("pts") > F.lit(min_points), chunk=year)
+    return patterns.longest_streak(j, ["player_id"], order, F.col("pts") > F.lit(min_points), chunk=_game_year())
 
 
 def game_details_team_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -296,3 +296,16 @@ def test_players_without_a_game_or_team_have_no_teammates(spark, tmp_path):
     spark.createDataFrame(rows, "player_id long, game_id long, team_id long").write.parquet(f"{tmp_path}/game_details.parquet")
     found = games.player_separation(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == [(1, 0, 1), (2, 1, 1), (3, None, 0), (4, None, 0), (5, None, 0), (6, None, 0)]
+
+
+def test_best_stretch_over_pieces_matches_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(team, i, rng.random() < 0.5) for team, size in (("a", 230), ("b", 3), ("c", 21), ("d", 20)) for i in range(size)]
+    expected = {t: max(sum(w for _, _, w in own[max(0, i - 6):i + 1]) for i in range(len(own)))
+                for t in "abcd" for own in [[r for r in rows if r[0] == t]]}
+    rng.shuffle(rows)
+    games_played = spark.createDataFrame([*rows, (None, 1, True)], "team string, nth int, win boolean")
+    for piece in (7, 10, 10_000):
+        found = patterns.best_rolling_stretch(games_played, ["team"], [F.col("nth")], F.col("win"), 7, chunk=F.floor(F.col("nth") / 13), piece=piece)
+        assert {r.team: r.max_wins_90 for r in found.collect()} == expected
+        assert {r.team: r.games for r in found.collect()} == {"a": 230, "b": 3, "c": 21, "d": 20}
