@@ -30,7 +30,7 @@ from cumulus.llm.backoff_automaton import DISCOUNT, LENGTH_BITS, ROOT, START_GRA
 from cumulus.workspace import new_work_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 20 << 20
 #: Words that are counted together, and words that are spelled together, with the n-grams that they need.
 WORDS_TOGETHER = 500_000
 SHARD_WORDS = 50_000
