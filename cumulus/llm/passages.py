@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across or within documents, found by content-defined chunks.
 
 A rolling gear hash over the last sixteen bytes decides at which spaces a
 text is cut.  The cuts depend on nearby text only, so a passage is cut alike
-wherever it stands, and text inserted before it shifts nothing.  Chunks are
-compared by digest; neighbouring repeated chunks make up a passage.
+wherever it stands, and text inserted before it shifts nothing.  What is
+compared, by digest, are windows: neighbouring chunks that together have as many
+words as a passage needs, so short phrases that many texts share don't count.
 """
 
 from __future__ import annotations
@@ -15,11 +16,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from cumulus.workspace import new_work_dir
 
 #: Words in a chunk on average.
 CHUNK_WORDS = 4
 #: A random number for each byte.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(256)], dtype=np.uint16)
+#: Any odd number; the digest of a window is a polynomial in it, of its chunks' digests.
+BASE = 0x9E3779B97F4A7C15
+#: Rows without an id get numbers from here on, and ids are above all of these.
+NO_ID, FIRST_ID = -(1 << 63), -(1 << 62)
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
@@ -53,38 +61,74 @@ def chunks(text: bytes) -> Iterator[tuple[int, int, int, int]]:
         yield chars_a, chars_b, words, xxhash.xxh3_64_intdigest(text[a:b])
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def windows(text: bytes, min_words: int) -> np.ndarray:
+    """The shortest run of chunks with ``min_words`` from each chunk on, while there is one.
+
+    A column each: start and end in code points, the number of the first word
+    and of the one after the last, digest, and whether the text has had it before.
+    """
+    start, end, words, digest = np.array([*chunks(text)], dtype=np.uint64).reshape(-1, 4).T
+    after = np.cumsum(words)
+    word = after - words
+    last = np.searchsorted(after, word + np.uint64(min_words))
+    last = last[last < len(after)]
+    n = len(last)
+    power = np.cumprod(np.full(len(after), BASE, dtype=np.uint64))
+    inverse = np.cumprod(np.full(len(after), pow(BASE, -1, 1 << 64), dtype=np.uint64))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(digest * inverse)))
+    whole = (sums[last + 1] - sums[:n]) * power[:n]
+    again = np.ones(n, dtype=np.uint64)
+    again[np.unique(whole, return_index=True)[1]] = 0
+    return np.stack((start[:n], end[last], word[:n], after[last], whole, again))
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in range(0, len(batch), 500):
             rows = batch.slice(part, 500)
-            found = [[*chunks(t.as_py() or b"")] for t in rows.column("text")]
-            of = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            place = [i for f in found for i in range(len(f))]
-            start, end, words, digest = np.array([c for f in found for c in f], dtype=np.uint64).reshape(-1, 4).T
+            found = [windows(t.as_py() or b"", min_words) for t in rows.column("text")]
+            sizes = [f.shape[1] for f in found]
+            place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+            *positions, digest, again = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(pa.array(of)), pa.array(place, pa.int32()), *(pa.array(x.astype(np.int32)) for x in (start, end, words)),
-                 pa.array(digest.view(np.int64) if digest.flags.c_contiguous else digest.copy().view(np.int64))],
-                ["id", "place", "start", "end", "words", "digest"])
+                [rows.column("key").take(pa.array(np.repeat(np.arange(len(found)), sizes))), pa.array(place),
+                 *(pa.array(x.astype(np.int32)) for x in positions), pa.array(digest.view(np.int64)), pa.array(again.astype(bool))],
+                ["key", "place", "start", "end", "word", "after", "digest", "again"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 15, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages that an earlier document has too: (id_col, start, end, n_words, first_id).
-
-    A passage is a run of neighbouring chunks, ``min_words`` long or more,
-    each found in a document with a smaller id; ``first_id`` is the first
-    document that has the passage's rarest chunk.  Removing all passages leaves every text once.  The ends of a
-    repeated text up to its first and last cut, four words each on average,
-    are not counted.  Positions are code points, ends exclusive.  Null and
-    empty texts have no chunks; rows with equal ids count as one document,
-    and rows without an id are left out.
+    """Passages that stand earlier too, in a document before or in the same one: (id_col, start, end, n_words, first_id).
+
+    A passage has ``min_words`` or more, all in the same order and with the
+    same white space as in the document ``first_id``, the first that has it.
+    Where parts of a longer repeat come from different documents, each part is
+    a passage of its own; these can overlap.  Removing all passages leaves
+    every text once.  The ends of a repeated text, about seven words each, are
+    not counted, as no window of chunks reaches them.  Positions are code
+    points, ends exclusive.
+
+    Ids are integers and documents are compared in their order.  Rows without
+    an id come first, each a document of its own; rows with equal ids count as
+    one document.  Null and empty texts have no passages.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        _chunk_rows, f"id {kind}, place int, start int, end int, words int, digest long")
-    first = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    repeated = found.join(first, "digest").where("id > first_id")
-    by_document = Window.partitionBy("id").orderBy("place")
-    runs = repeated.repartition("id").dropDuplicates(["id", "place"]).withColumn("run", F.col("place") - F.row_number().over(by_document))
-    return runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-                                         F.max("first_id").alias("first_id")).where(F.col("n_words") >= min_words).select(
-        F.col("id").alias(id_col), "start", "end", "n_words", "first_id")
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        raise TypeError(f"{id_col} must hold integers")
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
+    key = F.coalesce(F.col(id_col).cast("long"), F.monotonically_increasing_id() + F.lit(NO_ID))
+    docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
+        lambda batches: _window_rows(batches, min_words),
+        "key long, place int, start int, end int, word int, after int, digest long, again boolean").write.option(
+        "compression", "zstd").parquet(path)
+    found = spark.read.parquet(path)
+    first = found.where("not again").groupBy("digest").agg(F.min("key").alias("source"), F.max("key").alias("last")).where(
+        "source < last").select("digest", "source")
+    where = F.struct("source", "start", "end", "word", "after").alias("at")
+    elsewhere = found.drop("again").join(first, "digest").where("key > source").select("key", "place", where)
+    within = found.where("again").withColumn("source", F.col("key")).select("key", "place", where)
+    repeated = elsewhere.unionByName(within).groupBy("key", "place").agg(F.min("at").alias("at")).select("key", "place", "at.*")
+    run = F.col("place") - F.row_number().over(Window.partitionBy("key", "source").orderBy("place"))
+    passages = repeated.withColumn("run", run).groupBy("key", "source", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("after") - F.min("word")).alias("n_words"))
+    kind = docs.schema[id_col].dataType
+    known = lambda c: F.when(F.col(c) >= FIRST_ID, F.col(c)).cast(kind)
+    return passages.select(known("key").alias(id_col), "start", "end", "n_words", known("source").alias("first_id"))
