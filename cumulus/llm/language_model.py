@@ -152,18 +152,19 @@ def _places(packed: bytes) -> np.ndarray:
 
 
 def count_pairs(blocks: DataFrame, shards: int) -> DataFrame:
-    """How often training texts have the word pairs of each block: (block, shard, counts), in the order of ``_pairs``."""
-    edges = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
+    """How often training texts have the word pairs of each block: (block, shard, counts), in the order of ``_pairs``.
 
+    A block has rows only for shards with some of its pairs, so there are never more rows than pairs.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
             pairs, which = _pairs(_places(block["places"]), block["digests"])
             learns = np.repeat(~np.array(block["held_out"]), block["sizes"])
             trained = np.bincount(which[learns], minlength=len(pairs))
-            cuts = np.searchsorted(pairs, edges)
-            parts = [*zip(np.split(pairs, cuts), np.split(trained, cuts))]
+            own_shards, starts = np.unique((pairs >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+            parts = [*zip(np.split(pairs, starts[1:]), np.split(trained, starts[1:]))]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block["block"]] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int32()),
+                "block": pa.array([block["block"]] * len(parts), pa.int64()), "shard": pa.array(own_shards.astype(np.int32)),
                 "pairs": pa.array([_pack(np.diff(own, prepend=np.uint64(0))) for own, _ in parts], pa.binary()),
                 "trained": pa.array([_pack(n) for _, n in parts], pa.binary())})
 
