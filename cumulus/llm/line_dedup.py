@@ -1,30 +1,33 @@
 """Lines that many documents share, removed from all but one; documents can be added and withdrawn later.
 
 An exact table holds which document has which line, by the line's digest.
-From it come the reference counts, and from these a set of cuckoo filters,
-one per shard of digests, with the lines that are in too many documents.  The
-filters are small enough to send to every task, so of all lines only those
-that a filter knows are shuffled to be compared with the exact counts.
+From it come the reference counts, and from these a table of cuckoo filters,
+one per shard of digests, with the lines that are in too many documents.  Each
+line is sent to the filter of its shard, and only those that it knows are
+compared with the exact counts.  An update counts anew only the lines of the
+documents that come or go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.cuckoo import CuckooFilter
+from cumulus.llm.cuckoo import SLOTS, CuckooFilter
 from cumulus.workspace import ensure_checkpoint_dir
 
-#: Lines per filter, and the most that all filters may take for a broadcast; beyond it every line is compared exactly.
+#: Repeated lines per filter, and lines that are looked up in one together.
 SHARD_LINES = 100_000
-BROADCAST_BYTES = 64 << 20
+LINES_TOGETHER = 500_000
+FILTERS = "shard int, buckets binary"
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -49,8 +52,8 @@ def line_references(docs: DataFrame, min_chars: int, id_col: str = "doc_id", tex
         scan, f"doc_id {kind}, line binary")
 
 
-def _shard(line: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(line), F.lit(shards)).cast("int")
+def _by_shard(lines: DataFrame, shards: int) -> DataFrame:
+    return lines.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class LineIndex:
 
     references: DataFrame  # (doc_id, line): the exact table
     repeated: DataFrame  # (line, n_docs, last_doc)
-    filters: dict[int, CuckooFilter] | None  # by shard; None if they would be too large to broadcast
+    filters: DataFrame  # (shard, buckets)
     shards: int
     min_docs: int
     min_chars: int
@@ -70,38 +73,53 @@ class LineIndex:
         references = line_references(docs, min_chars, **columns).checkpoint()
         repeated = _counts(references, min_docs).checkpoint()
         shards = 1 + repeated.count() // SHARD_LINES
-        index = cls(references, repeated, None, shards, min_docs, min_chars)
-        if shards * CuckooFilter.for_keys(2 * SHARD_LINES).table.nbytes > BROADCAST_BYTES:
-            return index
-        return replace(index, filters=_changed_filters({}, shards, repeated.select("line", F.lit(True).alias("added")), repeated))
+        return cls(references, repeated, _new_filters(_by_shard(repeated, shards)).checkpoint(), shards, min_docs, min_chars)
 
     def updated(self, added: DataFrame | None = None, removed: DataFrame | None = None, **columns: str) -> LineIndex:
         """The index with the documents of ``added``, and without those whose ids are in ``removed.doc_id``.
 
-        Lines that cross the limit either way are inserted into or deleted
-        from the filters; the others' filters stay as they are.
+        Only lines of these documents are counted anew; those that cross the
+        limit either way are inserted into or deleted from the filters.  The
+        table of references is not written again: use ``compacted`` after many updates.
         """
-        references = self.references
+        references, touched = self.references, []
         if removed is not None:
-            references = references.join(removed.select("doc_id").distinct(), "doc_id", "left_anti")
+            gone = removed.select("doc_id").distinct()
+            touched.append(references.join(gone, "doc_id", "left_semi").select("line"))
+            references = references.join(gone, "doc_id", "left_anti")
         if added is not None:
-            references = references.unionByName(line_references(added, self.min_chars, **columns))
-        references = references.checkpoint()
-        repeated = _counts(references, self.min_docs).checkpoint()
-        filters = self.filters
-        if filters is not None:
-            came = repeated.join(self.repeated, "line", "left_anti").select("line", F.lit(True).alias("added"))
-            went = self.repeated.join(repeated, "line", "left_anti").select("line", F.lit(False).alias("added"))
-            filters = _changed_filters(filters, self.shards, came.unionByName(went), repeated)
-        return replace(self, references=references, repeated=repeated, filters=filters)
+            new = line_references(added, self.min_chars, **columns).checkpoint()
+            touched.append(new.select("line"))
+            references = references.unionByName(new)
+        if not touched:
+            return self
+        lines = reduce(DataFrame.union, touched).distinct().checkpoint()
+        now = _counts(references.join(lines, "line", "left_semi"), self.min_docs).checkpoint()
+        before = self.repeated.join(lines, "line", "left_semi")
+        repeated = self.repeated.join(lines, "line", "left_anti").unionByName(now).checkpoint()
+        shards = 1 + repeated.count() // SHARD_LINES
+        if shards > 4 * self.shards:
+            filters = _new_filters(_by_shard(repeated, shards)).checkpoint()
+        else:
+            shards = self.shards
+            came = now.join(before, "line", "left_anti").select("line", F.lit(True).alias("added"))
+            went = before.join(now, "line", "left_anti").select("line", F.lit(False).alias("added"))
+            filters = _changed_filters(self.filters, _by_shard(came.unionByName(went), shards), _by_shard(repeated, shards))
+        return replace(self, references=references, repeated=repeated, filters=filters, shards=shards)
+
+    def compacted(self) -> LineIndex:
+        """The same index with its references in one table again."""
+        return replace(self, references=self.references.checkpoint())
 
     def dropped(self) -> DataFrame:
         """The lines that each document loses: (doc_id, lines), an array of digests; documents that lose none are absent."""
-        suspects = self.references
-        if self.filters is not None:
-            shared = suspects.sparkSession.sparkContext.broadcast(self.filters)
-            suspects = suspects.withColumn("shard", _shard(F.col("line"), self.shards)).mapInArrow(
-                lambda batches: _known(batches, shared), suspects.schema)
+        lines = _by_shard(self.references, self.shards)
+        # A filter goes to as many tasks as its lines need, however often one of them occurs.
+        parts = lines.groupBy("shard").agg((1 + F.floor(F.count("*") / LINES_TOGETHER)).alias("parts"))
+        dealt = lines.join(parts, "shard").withColumn("part", F.pmod(F.monotonically_increasing_id(), F.col("parts")))
+        filters = self.filters.join(parts, "shard").select("shard", "buckets", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+        suspects = dealt.select("doc_id", "line", "shard", "part").groupBy("shard", "part").cogroup(
+            filters.groupBy("shard", "part")).applyInArrow(_known, self.references.schema)
         kept_here = F.col("doc_id").eqNullSafe(F.col("last_doc"))
         return suspects.join(self.repeated, "line").where(~kept_here).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
@@ -123,49 +141,44 @@ def _filter_of(lines: list[bytes]) -> CuckooFilter:
             size *= 2
 
 
-def _changed_filters(filters: dict[int, CuckooFilter], shards: int, changes: DataFrame,
-                     repeated: DataFrame) -> dict[int, CuckooFilter] | None:
-    """Each shard's filter with its changes (line, added), made in one task per shard.
+def _stored_filter(buckets: bytes) -> CuckooFilter:
+    return CuckooFilter(np.frombuffer(buckets, dtype=np.uint16).reshape(-1, SLOTS).copy())
 
-    A filter that gets full is made anew, and larger, from all its lines in
-    ``repeated``.  None if all together become too large to broadcast.
-    """
-    shared = changes.sparkSession.sparkContext.broadcast(filters)
 
-    def change(key: tuple[int], lines: pd.DataFrame) -> pd.DataFrame:
-        own = shared.value.get(key[0]) or CuckooFilter.for_keys(2 * SHARD_LINES if shards > 1 else max(len(lines), 1000))
-        own = CuckooFilter(own.table.copy())
-        own.delete(list(lines.line[~lines.added]))
-        try:
-            own.insert(list(lines.line[lines.added]))
-        except OverflowError:
-            return pd.DataFrame({"shard": [key[0]], "buckets": [None]})
-        return pd.DataFrame({"shard": [key[0]], "buckets": [own.table.tobytes()]})
+def _filter_row(shard: int, buckets: bytes | None) -> pa.Table:
+    return pa.table({"shard": pa.array([shard], pa.int32()), "buckets": pa.array([buckets], pa.binary())})
 
-    def make(key: tuple[int], lines: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"shard": [key[0]], "buckets": [_filter_of(list(lines.line)).table.tobytes()]})
 
-    def by_shard(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("shard", _shard(F.col("line"), shards))
+def _new_filters(lines: DataFrame) -> DataFrame:
+    """A filter for each shard of (line, shard)."""
+    return lines.select("line", "shard").groupBy("shard").applyInArrow(
+        lambda key, own: _filter_row(key[0].as_py(), _filter_of(own["line"].to_pylist()).table.tobytes()), FILTERS)
+
+
+def _changed_filters(filters: DataFrame, changes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each shard's filter with its changes (line, added, shard); one that gets full is made anew from ``repeated``."""
+    def change(key: tuple[pa.Scalar], old: pa.Table, lines: pa.Table) -> pa.Table:
+        if not len(old):
+            return _filter_row(key[0].as_py(), None)
+        own, added = _stored_filter(old["buckets"][0].as_py()), lines["added"]
+        try:
+            own.delete(lines["line"].filter(pc.invert(added)).to_pylist())
+            own.insert(lines["line"].filter(added).to_pylist())
+        except OverflowError:
+            return _filter_row(key[0].as_py(), None)
+        return _filter_row(key[0].as_py(), own.table.tobytes())
 
-    changed = {r["shard"]: r["buckets"] for r in by_shard(changes).groupBy("shard").applyInPandas(change, "shard int, buckets binary").collect()}
-    full = [shard for shard, buckets in changed.items() if buckets is None]
-    if full:
-        again = by_shard(repeated.select("line")).where(F.col("shard").isin(full))
-        changed |= {r["shard"]: r["buckets"] for r in again.groupBy("shard").applyInPandas(make, "shard int, buckets binary").collect()}
-    made = filters | {shard: CuckooFilter(np.frombuffer(buckets, dtype=np.uint16).reshape(-1, 4)) for shard, buckets in changed.items()}
-    return made if sum(f.table.nbytes for f in made.values()) <= BROADCAST_BYTES else None
+    changed = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(change, FILTERS).checkpoint()
+    full = changed.where("buckets is null").select("shard")
+    return changed.where("buckets is not null").unionByName(_new_filters(repeated.join(full, "shard", "left_semi"))).checkpoint()
 
 
-def _known(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+def _known(key: tuple[pa.Scalar, ...], lines: pa.Table, filters: pa.Table) -> pa.Table:
     """The rows whose lines the filter of their shard knows."""
-    for batch in batches:
-        shards, lines = batch.column("shard").to_numpy(), np.array(batch.column("line").to_pylist(), dtype=object)
-        known = np.zeros(len(batch), dtype=bool)
-        for shard in np.intersect1d(shards, [*shared.value]):
-            rows = np.flatnonzero(shards == shard)
-            known[rows] = shared.value[shard].contains(lines[rows].tolist())
-        yield batch.select(["doc_id", "line"]).filter(pa.array(known))
+    rows = lines.select(["doc_id", "line"])
+    if not len(rows) or not len(filters):
+        return rows.slice(0, 0)
+    return rows.filter(pa.array(_stored_filter(filters["buckets"][0].as_py()).contains(rows["line"].to_pylist())))
 
 
 def _cut(text: Column, lines: Column, min_chars: int) -> Column:

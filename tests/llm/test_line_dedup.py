@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from cumulus.llm import line_dedup
 from cumulus.llm.cuckoo import CuckooFilter
 from cumulus.llm.line_dedup import LineIndex, drop_repeated_lines
 from tests.llm.texts import documents
@@ -52,9 +55,10 @@ def test_filter_takes_nine_tenths_of_its_slots():
 def test_index_outgrows_its_first_filter(spark):
     texts = lambda first, n: {first + i: "\n".join(f"line number {first + k}" for k in range(n)) for i in range(2)}
     index = LineIndex.build(documents(spark, texts(0, 10)), min_docs=2, min_chars=5)
-    size = index.filters[0].table.size
+    slots = lambda index: index.filters.select(F.length("buckets") / 2).first()[0]
+    size = int(slots(index))
     grown = index.updated(added=documents(spark, texts(100, 2 * size)))
-    assert grown.filters[0].table.size > size
+    assert slots(grown) > size
     assert {r.doc_id: len(r.lines) for r in grown.dropped().collect()} == {0: 10, 100: 2 * size}
 
 
@@ -77,3 +81,23 @@ def test_withdrawn_documents_leave_no_trace(spark):
     assert lines(grown) == lines(LineIndex.build(documents(spark, old | new), 5, 14))
     back = grown.updated(removed=documents(spark, new))
     assert lines(back) == lines(built)
+    assert lines(back.compacted()) == lines(built)
+    assert built.updated() is built
+
+
+def test_many_shards_and_a_line_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 5)
+    monkeypatch.setattr(line_dedup, "LINES_TOGETHER", 20)
+    texts = {i: f"{t}\nstands everywhere" for i, t in some_texts(6).items()}
+    built = LineIndex.build(documents(spark, texts), 5, 14)
+    assert built.shards > 2
+    rows = drop_repeated_lines(documents(spark, texts), min_docs=5, min_chars=14).collect()
+    assert {r.doc_id: r.text for r in rows} == expected(texts, 5, 14)
+
+
+def test_update_leaves_other_lines_alone(spark):
+    built = LineIndex.build(documents(spark, some_texts(7)), 5, 14)
+    grown = built.updated(added=documents(spark, {500: "Shared line 3 é"}))
+    counts = lambda index: {bytes(r.line): r.n_docs for r in index.repeated.collect()}
+    old, new = counts(built), counts(grown)
+    assert {k for k in new if new[k] != old.get(k)} == {line_dedup.line_key("Shared line 3 é".encode(), 14)}
