@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cumulus.llm.steps import free_shuffles, stored
 from cumulus.workspace import new_work_dir
 
 #: Words in a chunk on average.
@@ -64,8 +65,8 @@ def chunks(text: bytes) -> Iterator[tuple[int, int, int, int]]:
 def windows(text: bytes, min_words: int) -> np.ndarray:
     """The shortest run of chunks with ``min_words`` from each chunk on, while there is one.
 
-    A column each: start and end in code points, the number of the first word
-    and of the one after the last, digest, and whether the text has had it before.
+    A column each: start and length in code points, number of the first word,
+    words, digest, and whether the text has had it before.
     """
     start, end, words, digest = np.array([*chunks(text)], dtype=np.uint64).reshape(-1, 4).T
     after = np.cumsum(words)
@@ -79,7 +80,7 @@ def windows(text: bytes, min_words: int) -> np.ndarray:
     whole = (sums[last + 1] - sums[:n]) * power[:n]
     again = np.ones(n, dtype=np.uint64)
     again[np.unique(whole, return_index=True)[1]] = 0
-    return np.stack((start[:n], end[last], word[:n], after[last], whole, again))
+    return np.stack((start[:n], end[last] - start[:n], word[:n], after[last] - word[:n], whole, again))
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -88,12 +89,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
             rows = batch.slice(part, 500)
             found = [windows(t.as_py() or b"", min_words) for t in rows.column("text")]
             sizes = [f.shape[1] for f in found]
-            place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
             *positions, digest, again = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("key").take(pa.array(np.repeat(np.arange(len(found)), sizes))), pa.array(place),
+                [rows.column("key").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
                  *(pa.array(x.astype(np.int32)) for x in positions), pa.array(digest.view(np.int64)), pa.array(again.astype(bool))],
-                ["key", "place", "start", "end", "word", "after", "digest", "again"])
+                ["key", "start", "length", "word", "words", "digest", "again"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 15, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,20 +115,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 15, id_col: str = "doc_i
         raise TypeError(f"{id_col} must hold integers")
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
     key = F.coalesce(F.col(id_col).cast("long"), F.monotonically_increasing_id() + F.lit(NO_ID))
-    docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
+    found = stored(docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
         lambda batches: _window_rows(batches, min_words),
-        "key long, place int, start int, end int, word int, after int, digest long, again boolean").write.option(
-        "compression", "zstd").parquet(path)
-    found = spark.read.parquet(path)
-    first = found.where("not again").groupBy("digest").agg(F.min("key").alias("source"), F.max("key").alias("last")).where(
-        "source < last").select("digest", "source")
-    where = F.struct("source", "start", "end", "word", "after").alias("at")
-    elsewhere = found.drop("again").join(first, "digest").where("key > source").select("key", "place", where)
-    within = found.where("again").withColumn("source", F.col("key")).select("key", "place", where)
-    repeated = elsewhere.unionByName(within).groupBy("key", "place").agg(F.min("at").alias("at")).select("key", "place", "at.*")
-    run = F.col("place") - F.row_number().over(Window.partitionBy("key", "source").orderBy("place"))
-    passages = repeated.withColumn("run", run).groupBy("key", "source", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("after") - F.min("word")).alias("n_words"))
+        "key long, start int, length int, word int, words int, digest long, again boolean"), f"{path}/windows")
+    first = stored(found.where("not again").groupBy("digest").agg(F.min("key").alias("source"), F.max("key").alias("last")).where(
+        "source < last").select("digest", "source"), f"{path}/first")
+    free_shuffles(spark)
+    window = F.struct("source", "start", "length", "words").alias("window")
+    elsewhere = found.drop("again").join(first, "digest").where("key > source").select("key", "word", window)
+    within = found.where("again").withColumn("source", F.col("key")).select("key", "word", window)
+    repeated = elsewhere.unionByName(within).groupBy("key", "word").agg(F.min("window").alias("window")).select("key", "word", "window.*")
+    # Windows of one source that overlap make up a passage.
+    in_order = Window.partitionBy("key", "source").orderBy("word")
+    reached = F.max(F.col("word") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = repeated.withColumn("apart", F.when(F.col("word") < reached, 0).otherwise(1)).withColumn(
+        "run", F.sum("apart").over(in_order)).groupBy("key", "source", "run").agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
+        (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("n_words"))
     kind = docs.schema[id_col].dataType
     known = lambda c: F.when(F.col(c) >= FIRST_ID, F.col(c)).cast(kind)
     return passages.select(known("key").alias(id_col), "start", "end", "n_words", known("source").alias("first_id"))
