@@ -12,7 +12,6 @@ block, not per text, and no task needs the whole vocabulary or all pairs.
 
 from __future__ import annotations
 
-import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,10 +22,11 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.backoff_automaton import DISCOUNT, LENGTH_BITS, ROOT, START_GRAM, TEXT_END, BackoffAutomaton, count_grams
+from cumulus.llm.steps import free_shuffles, stored
 from cumulus.workspace import new_work_dir
 
 #: Bytes of text in a block.
@@ -199,12 +199,6 @@ def _per_document(rows: pd.DataFrame, words: pd.DataFrame, unseen: float) -> pd.
                         | {name: np.add.reduceat(value, starts) for name, value in values.items()})
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Has Spark delete the shuffle files of finished jobs, which it does when their plans are collected as garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its log10 probability: (id_col, held_out, n_tokens, n_known, train_tokens, base_score, score, unspelled_score).
 
@@ -222,16 +216,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     folder = new_work_dir(spark, "language-model")
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        _free_shuffles(spark)
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    blocks = stored(rows.mapInArrow(_code_blocks, BLOCK.format(kind)).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = stored(rows.mapInArrow(_code_blocks, BLOCK.format(kind)).withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
     counts = stored(blocks.select(F.inline(F.arrays_zip("words", "trained"))).groupBy(F.col("words").alias("word")).agg(
-        F.sum("trained").alias("n")), "counts")
-    grams = stored(letter_grams(counts.where("n > 0")), "letter-grams")
-    vocabulary = stored(spell(counts, grams, 1 + counts.count() // SHARD_WORDS), "vocabulary")
+        F.sum("trained").alias("n")), f"{folder}/counts")
+    grams = stored(letter_grams(counts.where("n > 0")), f"{folder}/letter-grams")
+    vocabulary = stored(spell(counts, grams, 1 + counts.count() // SHARD_WORDS), f"{folder}/vocabulary")
     tokens, distinct, spelled_known = vocabulary.where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
     left = DISCOUNT * distinct / tokens if tokens else 1.0
@@ -243,8 +232,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     needed = blocks.select("block", F.posexplode("words").alias("place", "word")).join(
         vocabulary.select("word", "n", score.alias("score")), "word").select(F.col("block").alias("needed_by"), "place", "n", "score")
     read = blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
-    pairs = stored(count_pairs(blocks, 1 + read // SHARD_PAIRS), "pairs")
-    _free_shuffles(spark)
+    pairs = stored(count_pairs(blocks, 1 + read // SHARD_PAIRS), f"{folder}/pairs")
+    free_shuffles(spark)
     sums = blocks.drop("words", "trained").unionByName(pairs, allowMissingColumns=True).groupBy("block").cogroup(
         needed.groupBy("needed_by")).applyInPandas(
             lambda own, words: _per_document(own, words, unseen),
